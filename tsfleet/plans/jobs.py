@@ -474,3 +474,33 @@ def latest_outlook(outlook: DataFrame) -> DataFrame:
 
 
 __all__ = ["Window"]
+
+
+# ---------------------------------------------------------------- incremental ingest
+
+
+def upsert_hourly_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the hourly feed into the clean table in 30-day arrival batches (resumable)."""
+    from tsfleet.streaming import upsert
+
+    state = run_folder(spark, "hourly_upsert")
+    raw = inputs.raw(spark, root, "air_hourly")
+    return upsert.upsert_in_batches(spark, raw, state, batch_days=30).select(*CLEAN_HOURLY_COLUMNS)
+
+
+def stream_hourly_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the hourly feed into the clean table with a checkpoint; the table once drained."""
+    from tsfleet.streaming import hourly
+
+    state = run_folder(spark, "hourly_stream")
+    src = hourly.hourly_stream(spark, root, "air_hourly.parquet")
+    return hourly.run_clean_hourly_stream(spark, src, state).select(*CLEAN_HOURLY_COLUMNS)
+
+
+def stream_daily_rollup_watermark(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming daily PM_CENTRO mean per area, records more than 48 hours late dropped."""
+    from tsfleet.streaming import hourly
+
+    state = run_folder(spark, "daily_stream")
+    src = hourly.hourly_stream(spark, root, "air_hourly.parquet")
+    return hourly.run_daily_rollup_stream(spark, src, state)
