@@ -1,0 +1,234 @@
+"""Batched exact ARMA likelihoods and lock-step optimisers.
+
+Many likelihoods of the same data are evaluated in one Kalman pass: the
+candidates (different parameters, and different sample prefixes for the
+expanding training windows of walk-forward folds) form the leading axis of
+the filter arrays, so NumPy's per-call overhead is paid once per time step
+for all of them. Several Nelder-Mead searches (one per fold, per order, per
+start) run as generators in lock step, and their requested points are
+evaluated together.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+
+LOG_2PI = math.log(2.0 * math.pi)
+
+
+def _systems(phis: np.ndarray, thetas: np.ndarray):
+    """Stacked companion matrices T (K, r, r) and R vectors (K, r) for padded coefficients."""
+    K, p = phis.shape
+    q = thetas.shape[1]
+    r = max(p, q + 1, 1)
+    T = np.zeros((K, r, r))
+    T[:, :p, 0] = phis
+    if r > 1:
+        T[:, np.arange(r - 1), np.arange(1, r)] = 1.0
+    R = np.zeros((K, r))
+    R[:, 0] = 1.0
+    R[:, 1 : q + 1] = thetas
+    return T, R
+
+
+def batched_filter(W: np.ndarray, phis: np.ndarray, thetas: np.ndarray, nobs: np.ndarray, tol: float = 1e-9):
+    """Innovations v (K, n, m) and variances F (K, n) of W's columns under K ARMA candidates.
+
+    Rows at or beyond a candidate's ``nobs`` are computed but must be ignored by the caller.
+    Returns None entries for candidates whose initial covariance cannot be formed.
+    """
+    W = np.asarray(W, dtype=float)
+    n, m = W.shape
+    K = phis.shape[0]
+    T, R = _systems(phis, thetas)
+    r = T.shape[1]
+    Q = R[:, :, None] * R[:, None, :]
+    A = np.eye(r * r)[None] - np.einsum("kij,kab->kiajb", T, T).reshape(K, r * r, r * r)
+    ok = np.ones(K, dtype=bool)
+    try:
+        P = np.linalg.solve(A, Q.reshape(K, r * r, 1)).reshape(K, r, r)
+    except np.linalg.LinAlgError:
+        P = np.zeros((K, r, r))
+        for k in range(K):
+            try:
+                P[k] = np.linalg.solve(A[k], Q[k].ravel()).reshape(r, r)
+            except np.linalg.LinAlgError:
+                ok[k] = False
+                P[k] = np.eye(r)
+    P = (P + np.transpose(P, (0, 2, 1))) / 2.0
+    bad = ~np.isfinite(P).all(axis=(1, 2)) | (P[:, 0, 0] <= 0)
+    ok &= ~bad
+    P[bad] = np.eye(r)
+    v = np.empty((K, n, m))
+    F = np.ones((K, n))
+    last = int(np.max(nobs)) if len(nobs) else 0
+    # Candidates run through the exact filter until their innovation variance
+    # reaches its limit; from then on each one's remaining innovations come
+    # from the steady-state recursion (a convolution), and it leaves the loop.
+    active = np.arange(K)
+    a = np.zeros((K, r, m))
+    Ta, Qa = T, Q
+    for t in range(last):
+        if not len(active):
+            break
+        fa = P[:, 0, 0]
+        v[active, t, :] = W[t][None, :] - a[:, 0, :]
+        F[active, t] = fa
+        ga = np.einsum("kij,kj->ki", Ta, P[:, :, 0]) / fa[:, None]
+        a = np.einsum("kij,kjm->kim", Ta, a) + ga[:, :, None] * v[active, t, None, :]
+        P = np.einsum("kij,kjl,kml->kim", Ta, P, Ta) + Qa - ga[:, :, None] * ga[:, None, :] * fa[:, None, None]
+        if t + 1 >= r and t + 1 < last:
+            done = np.abs(P[:, 0, 0] - 1.0) < tol
+            if done.any():
+                idx = active[done]
+                v[idx, t + 1 : last, :] = _steady(W[:last], v[idx, :last, :], t + 1, phis[idx], thetas[idx])
+                keep = ~done
+                active, a, P, Ta, Qa = active[keep], a[keep], P[keep], Ta[keep], Qa[keep]
+    return v, F, ok
+
+
+def _steady(W, v, t, phis, thetas):
+    """Innovations for rows t.. once the filter is in its steady state, for a batch of candidates.
+
+    v_s = c_s - sum theta_j v_{s-j} with c_s = w_s - sum phi_i w_{s-i}. The AR part is a
+    vectorised difference; the MA recursion is solved in the frequency domain
+    (division by theta on an FFT grid long enough for its impulse response to die out),
+    after folding the known innovations before row t into the first values of c.
+    """
+    K = phis.shape[0]
+    n, m = W.shape
+    L = n - t
+    p, q = phis.shape[1], thetas.shape[1]
+    c = np.broadcast_to(W[t:], (K, L, m)).copy()
+    for i in range(1, p + 1):
+        c -= phis[:, i - 1, None, None] * W[t - i : n - i][None]
+    for j in range(1, q + 1):
+        for s in range(min(j, L)):
+            c[:, s, :] -= thetas[:, j - 1, None] * v[:, t + s - j, :]
+    if q == 0 or not np.any(thetas):
+        return c
+    # The impulse response of 1/theta decays at least as fast as the filter converged
+    # (theta^(2t) below the tolerance by row t), so 4t rows past the block suffice.
+    N = 64
+    while N < L + 4 * t + 64:
+        N *= 2
+    poly = np.zeros((K, q + 1))
+    poly[:, 0] = 1.0
+    poly[:, 1:] = thetas
+    spec = np.fft.rfft(poly, N, axis=1)
+    out = np.fft.irfft(np.fft.rfft(c, N, axis=1) / spec[:, :, None], N, axis=1)
+    return out[:, :L, :]
+
+
+def concentrated_loglik(W: np.ndarray, phis, thetas, nobs) -> tuple[np.ndarray, list]:
+    """Log-likelihood with GLS coefficients (columns 1.. of W) and sigma2 concentrated out, per candidate."""
+    v, F, ok = batched_filter(W, phis, thetas, nobs)
+    K = phis.shape[0]
+    ll = np.full(K, -np.inf)
+    extras = [None] * K
+    for k in range(K):
+        if not ok[k]:
+            continue
+        n = int(nobs[k])
+        if n < 2 or not np.all(F[k, :n] > 0) or not np.all(np.isfinite(v[k, :n])):
+            continue
+        w = 1.0 / np.sqrt(F[k, :n])
+        vy = v[k, :n, 0] * w
+        if W.shape[1] > 1:
+            VX = v[k, :n, 1:] * w[:, None]
+            try:
+                beta, *_ = np.linalg.lstsq(VX, vy, rcond=None)
+            except np.linalg.LinAlgError:
+                continue
+            e = vy - VX @ beta
+        else:
+            beta = np.zeros(0)
+            e = vy
+        ssq = float(e @ e)
+        if not np.isfinite(ssq) or ssq <= 0:
+            continue
+        s2 = ssq / n
+        ll[k] = -0.5 * n * (LOG_2PI + 1.0 + math.log(s2)) - 0.5 * float(np.sum(np.log(F[k, :n])))
+        extras[k] = (beta, s2)
+    return ll, extras
+
+
+def nelder_mead_steps(x0, step=0.3, max_iter=400, xtol=1e-6, ftol=1e-9):
+    """Nelder-Mead as a generator: yields lists of points, receives their values, returns (x, f)."""
+    x0 = np.asarray(x0, dtype=float)
+    n = len(x0)
+    if n == 0:
+        f = yield [x0]
+        return x0, f[0]
+    simplex = [x0]
+    for i in range(n):
+        x = x0.copy()
+        x[i] += step
+        simplex.append(x)
+    simplex = np.array(simplex)
+    fvals = np.array((yield list(simplex)), dtype=float)
+    for _ in range(max_iter):
+        order = np.argsort(fvals)
+        simplex, fvals = simplex[order], fvals[order]
+        if np.max(np.abs(simplex[1:] - simplex[0])) < xtol and np.max(np.abs(fvals[1:] - fvals[0])) < ftol:
+            break
+        centroid = simplex[:-1].mean(axis=0)
+        xr = centroid + (centroid - simplex[-1])
+        xe = centroid + 2.0 * (centroid - simplex[-1])
+        xc_out = centroid + 0.5 * (xr - centroid)
+        xc_in = centroid + 0.5 * (simplex[-1] - centroid)
+        fr, fe, fco, fci = (yield [xr, xe, xc_out, xc_in])
+        if fr < fvals[0]:
+            if fe < fr:
+                simplex[-1], fvals[-1] = xe, fe
+            else:
+                simplex[-1], fvals[-1] = xr, fr
+        elif fr < fvals[-2]:
+            simplex[-1], fvals[-1] = xr, fr
+        else:
+            xc, fc = (xc_out, fco) if fr < fvals[-1] else (xc_in, fci)
+            if fc < min(fr, fvals[-1]):
+                simplex[-1], fvals[-1] = xc, fc
+            else:
+                simplex[1:] = simplex[0] + 0.5 * (simplex[1:] - simplex[0])
+                fvals[1:] = np.array((yield list(simplex[1:])), dtype=float)
+    best = int(np.argmin(fvals))
+    return simplex[best], float(fvals[best])
+
+
+def run_lockstep(searches, evaluate):
+    """Drive several generator searches together.
+
+    ``searches`` is a list of (generator, context); ``evaluate(points, contexts)``
+    returns the objective for each point. Returns each search's result.
+    """
+    results = [None] * len(searches)
+    pending = {}
+    for i, (gen, _) in enumerate(searches):
+        try:
+            pending[i] = next(gen)
+        except StopIteration as stop:
+            results[i] = stop.value
+    while pending:
+        ids = list(pending)
+        points, ctxs, owners = [], [], []
+        for i in ids:
+            for x in pending[i]:
+                points.append(x)
+                ctxs.append(searches[i][1])
+                owners.append(i)
+        values = np.asarray(evaluate(points, ctxs), dtype=float)
+        values = np.where(np.isfinite(values), values, 1e12)
+        new_pending = {}
+        pos = 0
+        for i in ids:
+            k = len(pending[i])
+            try:
+                new_pending[i] = searches[i][0].send(list(values[pos : pos + k]))
+            except StopIteration as stop:
+                results[i] = stop.value
+            pos += k
+        pending = new_pending
+    return results

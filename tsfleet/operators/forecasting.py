@@ -318,3 +318,86 @@ def fold_forecasts(folds: DataFrame, keys: Sequence[str], ts: str, model_fn: Cal
 
     ship_package(folds.sparkSession)
     return folds.select(*keys, "cutoff", ts, "split", "y", *extra_cols).groupBy(*keys, "cutoff").applyInPandas(run, schema)
+
+
+def walk_forward_arima(
+    rows: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    target: str,
+    xreg: Sequence[str],
+    specs: Sequence[tuple[int, int, int]],
+    test_start_date,
+    step_size: int = 15,
+    testsize: int = 5,
+    z: float = Z_95,
+) -> DataFrame:
+    """Walk-forward forecasts of regression-ARIMA models for every fold and candidate order.
+
+    Folds are prefixes of one series, so each series is one group: its rows
+    and its fold ends (positions, from :func:`evaluate.fold_ends`) meet in a
+    ``cogroup``, and all (fold, order) fits share batched Kalman passes.
+    Returns one row per (series, cutoff, order, test row) with y, yhat and a
+    normal interval; a failed fit gives NULL forecasts.
+    """
+    from tsfleet.models.arima import fit_many
+    from tsfleet.operators.evaluate import fold_ends
+
+    keys = list(keys)
+    xreg = list(xreg)
+    base, ends = fold_ends(rows.select(*keys, ts, target, *xreg), keys, ts, test_start_date, step_size, testsize)
+    schema = StructType(
+        [
+            *_key_fields(rows, keys),
+            StructField("cutoff", DateType()),
+            StructField("p", IntegerType()),
+            StructField("d", IntegerType()),
+            StructField("q", IntegerType()),
+            rows.schema[ts],
+            StructField("y", DoubleType()),
+            StructField("yhat", DoubleType()),
+            StructField("yhat_lower", DoubleType()),
+            StructField("yhat_upper", DoubleType()),
+        ]
+    )
+    names = schema.fieldNames()
+
+    def run(series: pd.DataFrame, folds: pd.DataFrame) -> pd.DataFrame:
+        if series.empty or folds.empty:
+            return pd.DataFrame(columns=names)
+        series = series.sort_values("__pos").reset_index(drop=True)
+        y = series[target].to_numpy(dtype=float)
+        X = series[xreg].to_numpy(dtype=float) if xreg else None
+        tasks, meta = [], []
+        for fr in folds.itertuples(index=False):
+            n_train = int(fr.end_pos) - testsize
+            for p, d, q in specs:
+                tasks.append((ArimaSpec(p=p, d=d, q=q), max(n_train, 0)))
+                meta.append((fr.cutoff, int(fr.end_pos), n_train, p, d, q))
+        fits = fit_many(y, X, tasks, max_iter=300)
+        out = []
+        for fit, (cutoff, end_pos, n_train, p, d, q) in zip(fits, meta):
+            lo = max(end_pos - testsize, 0)
+            test = series.iloc[lo:end_pos]
+            mean = sd = None
+            if fit.ok and n_train > 0:
+                try:
+                    xf = test[xreg].to_numpy(dtype=float) if xreg else None
+                    mean, sd = forecast(y[:n_train], X[:n_train] if X is not None else None, fit, d, xf, len(test))
+                except Exception:
+                    mean = sd = None
+            for j, tr in enumerate(test.itertuples(index=False)):
+                row = {k: getattr(tr, k) for k in keys}
+                m = None if mean is None else float(mean[j])
+                s = None if sd is None else float(sd[j])
+                row.update(cutoff=cutoff, p=p, d=d, q=q, y=float(getattr(tr, target)), yhat=m)
+                row[ts] = getattr(tr, ts)
+                row["yhat_lower"] = None if m is None else m - z * s
+                row["yhat_upper"] = None if m is None else m + z * s
+                out.append(row)
+        return pd.DataFrame(out, columns=names)
+
+    ship_package(rows.sparkSession)
+    g_rows = base.groupBy(*keys)
+    g_folds = ends.select(*keys, "cutoff", "end_pos").groupBy(*keys)
+    return g_rows.cogroup(g_folds).applyInPandas(run, schema)

@@ -116,11 +116,10 @@ def _original_scale(fc: DataFrame, offsets: DataFrame) -> DataFrame:
 
 def backtest_sarimax(spark: SparkSession, root: str) -> DataFrame:
     """Walk-forward backtest of the regression-ARIMA model, scored on the original scale."""
-    rows = sarimax_rows(spark, root).withColumnRenamed(SARIMAX_TARGET, "y")
+    rows = sarimax_rows(spark, root)
     offsets = rows.groupBy("area_code").agg(F.first("log_pmcentro_offset").alias("__off"))
-    folds = evaluate.walk_forward_folds(rows.drop("log_pmcentro_offset", "log_humidity_offset"), KEYS, "Date", TEST_START, 15, 5)
-    fc = forecasting.fold_forecasts(folds, KEYS, "Date", _sarimax_fold_model(sarimax_model()), SARIMAX_XREG, 5)
-    fc = _original_scale(fc, offsets).withColumn("model", F.lit("SARIMAX"))
+    fc = forecasting.walk_forward_arima(rows, KEYS, "Date", SARIMAX_TARGET, SARIMAX_XREG, [(1, 1, 2)], TEST_START, 15, 5)
+    fc = _original_scale(fc.drop("p", "d", "q"), offsets).withColumn("model", F.lit("SARIMAX"))
     folder = run_folder(spark, "sarimax_backtest")
     fc.write.mode("overwrite").partitionBy("model", "cutoff").parquet(os.path.join(folder, "fold_forecasts"))
     fc = spark.read.parquet(os.path.join(folder, "fold_forecasts"))
@@ -135,42 +134,24 @@ ORDER_GRID = [(p, d, q) for p in range(4) for d in range(3) for q in range(3)]
 def order_search(spark: SparkSession, root: str) -> DataFrame:
     """Backtest every ARIMA(p,d,q) error order with log humidity as the only regressor; mean MAPE and the best order.
 
-    All candidate orders of one (area, fold) are fitted inside one task,
-    which keeps the rows from being replicated once per candidate.
+    All (fold, order) fits of one area share batched likelihood passes in one
+    task, so rows are never replicated once per candidate.
     """
-    rows = sarimax_rows(spark, root).withColumnRenamed(SARIMAX_TARGET, "y")
+    rows = sarimax_rows(spark, root)
     offsets = rows.groupBy("area_code").agg(F.first("log_pmcentro_offset").alias("__off"))
-    folds = evaluate.walk_forward_folds(rows.select("area_code", "Date", "y", "log_humidity"), KEYS, "Date", TEST_START, 15, 5)
-    folds = folds.join(offsets, "area_code")
-    schema = StructType(
-        [folds.schema["area_code"], StructField("cutoff", folds.schema["cutoff"].dataType), StructField("p", IntegerType()), StructField("d", IntegerType()), StructField("q", IntegerType()), StructField("mape", DoubleType())]
-    )
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("Date")
-        train, test = pdf[pdf["split"] == "train"], pdf[pdf["split"] == "test"]
-        off = float(pdf["__off"].iloc[0])
-        out = []
-        y_test = np.exp(test["y"].to_numpy(dtype=float)) - off
-        for p, d, q in ORDER_GRID:
-            mape = None
-            if len(train) >= 20 and len(test):
-                try:
-                    X = train[["log_humidity"]].to_numpy(dtype=float)
-                    fit = fit_arima(train["y"].to_numpy(dtype=float), ArimaSpec(p=p, d=d, q=q), X=X, restarts=0)
-                    if fit.ok:
-                        mean, _ = forecast(train["y"].to_numpy(dtype=float), X, fit, d, test[["log_humidity"]].to_numpy(dtype=float), len(test))
-                        yhat = np.exp(mean) - off
-                        if np.all(y_test != 0) and np.all(np.isfinite(yhat)):
-                            mape = float(100.0 * np.mean(np.abs((y_test - yhat) / y_test)))
-                except Exception:
-                    mape = None
-            out.append({"area_code": pdf["area_code"].iloc[0], "cutoff": pdf["cutoff"].iloc[0], "p": p, "d": d, "q": q, "mape": mape})
-        return pd.DataFrame(out, columns=schema.fieldNames())
-
-    ship_package(spark)
-    per_fold = folds.select("area_code", "cutoff", "Date", "split", "y", "log_humidity", "__off").groupBy("area_code", "cutoff").applyInPandas(run, schema)
-    agg = per_fold.groupBy("area_code", "p", "d", "q").agg(F.count("mape").cast("long").alias("n_folds"), F.avg("mape").alias("mean_mape"))
+    # One task per area and differencing order: the orders of a task share their differenced data.
+    parts = [
+        forecasting.walk_forward_arima(rows, KEYS, "Date", SARIMAX_TARGET, ["log_humidity"], [o for o in ORDER_GRID if o[1] == d], TEST_START, 15, 5)
+        for d in sorted({o[1] for o in ORDER_GRID})
+    ]
+    fc = parts[0]
+    for part in parts[1:]:
+        fc = fc.unionByName(part)
+    fc = _original_scale(fc, offsets)
+    per_fold = evaluate.backtest_metrics(
+        fc.withColumn("__order", F.struct("p", "d", "q")), KEYS + ["__order"], "Date", "log_pmcentro", "SARIMAX", 5
+    ).select("area_code", "__order.*", "MAPE")
+    agg = per_fold.groupBy("area_code", "p", "d", "q").agg(F.count("MAPE").cast("long").alias("n_folds"), F.avg("MAPE").alias("mean_mape"))
     rank = F.row_number().over(Window.partitionBy("area_code").orderBy(F.col("mean_mape").asc_nulls_last(), "p", "d", "q"))
     return agg.withColumn("is_best", (rank == 1) & F.col("mean_mape").isNotNull()).select("area_code", "p", "d", "q", "n_folds", "mean_mape", "is_best")
 
