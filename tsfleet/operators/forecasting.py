@@ -401,3 +401,30 @@ def walk_forward_arima(
     g_rows = base.groupBy(*keys)
     g_folds = ends.select(*keys, "cutoff", "end_pos").groupBy(*keys)
     return g_rows.cogroup(g_folds).applyInPandas(run, schema)
+
+
+def feature_importance(df: DataFrame, keys: Sequence[str], target: str, features: Sequence[str], n_estimators: int = 100, max_depth: int = 5, max_features: int = 10, seed: int = 0) -> DataFrame:
+    """Random-forest impurity importance of ``features`` for ``target``, one forest per series.
+
+    Rows with a NULL target or feature are dropped; series with fewer than
+    two usable rows give no rows. ``max_features`` is clamped to the number
+    of features.
+    """
+    from tsfleet.models.forest import forest_importance
+
+    keys, features = list(keys), list(features)
+    clean = df.select(*keys, target, *features).dropna(subset=[target, *features])
+    schema = StructType([*_key_fields(df, keys), StructField("feature", StringType()), StructField("relative_importance", DoubleType())])
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        if len(pdf) < 2:
+            return pd.DataFrame(columns=schema.fieldNames())
+        pdf = pdf.sort_values([target, *features]).reset_index(drop=True)
+        imp = forest_importance(pdf[features].to_numpy(dtype=float), pdf[target].to_numpy(dtype=float), n_estimators, max_depth, max_features, seed)
+        res = pd.DataFrame({"feature": features, "relative_importance": imp})
+        for key in reversed(keys):
+            res.insert(0, key, pdf[key].iloc[0])
+        return res
+
+    ship_package(df.sparkSession)
+    return clean.groupBy(*keys).applyInPandas(run, schema)

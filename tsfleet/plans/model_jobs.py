@@ -192,3 +192,13 @@ def _normal_quantile(c):
 
 
 __all__ = ["LongType"]
+
+
+# Weather drivers ranked against daily PM_CENTRO.
+IMPORTANCE_FEATURES = ["HUMIDITY", "TEMPERATURE", "WIND_SPEED", "PRECIPITAITON", "COMMULATIVE_PRECIPITATION"]
+
+
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Random-forest impurity importance of the weather drivers of daily PM_CENTRO per area."""
+    mr = inputs.model_ready(spark, root)
+    return forecasting.feature_importance(mr, KEYS, "PM_CENTRO", IMPORTANCE_FEATURES, 100, 5, 10, seed=42)
