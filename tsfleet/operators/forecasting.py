@@ -428,3 +428,131 @@ def feature_importance(df: DataFrame, keys: Sequence[str], target: str, features
 
     ship_package(df.sparkSession)
     return clean.groupBy(*keys).applyInPandas(run, schema)
+
+
+def _days(values) -> np.ndarray:
+    return pd.to_datetime(pd.Series(values)).to_numpy(dtype="datetime64[D]").astype("int64").astype(float)
+
+
+def _holiday_matrix(names: pd.Series, vocabulary: list[str]) -> np.ndarray:
+    if not vocabulary:
+        return np.zeros((len(names), 0))
+    return np.column_stack([(names == h).to_numpy(dtype=float) for h in vocabulary])
+
+
+def _fit_ts(pdf: pd.DataFrame, ts: str, target: str, regressors, holiday_col, n_changepoints, changepoint_range):
+    from tsfleet.models.trend_seasonal import changepoint_days, fit_trend_seasonal
+
+    days = _days(pdf[ts])
+    vocab = sorted(pdf[holiday_col].dropna().unique().tolist()) if holiday_col else []
+    H = _holiday_matrix(pdf[holiday_col], vocab) if holiday_col else None
+    X = pdf[list(regressors)].to_numpy(dtype=float) if regressors else None
+    cps = changepoint_days(days, n_changepoints, changepoint_range)
+    return fit_trend_seasonal(days, pdf[target].to_numpy(dtype=float), cps, H, vocab, X, list(regressors))
+
+
+TS_COMPONENTS = ["yhat", "yhat_lower", "yhat_upper", "trend", "yearly", "weekly", "holidays", "additive_terms", "multiplicative_terms"]
+
+
+def fit_trend_seasonal_models(df: DataFrame, keys: Sequence[str], ts: str, target: str, regressors=(), holiday_col: str | None = "holiday_name", n_changepoints: int = 30, changepoint_range: float = 0.95, min_n: int = 30) -> DataFrame:
+    """One trend-seasonal model row per series: changepoints and their slope changes, Fourier and holiday
+    coefficients, multiplicative regressor coefficients and the noise scale."""
+    keys = list(keys)
+    arr = ArrayType(DoubleType())
+    schema = StructType(
+        [
+            *_key_fields(df, keys),
+            StructField("n", LongType()),
+            StructField("base_slope", DoubleType()),
+            StructField("base_level", DoubleType()),
+            StructField("changepoints", ArrayType(DateType())),
+            StructField("slope_changes", arr),
+            StructField("yearly", arr),
+            StructField("weekly", arr),
+            StructField("holiday_names", ArrayType(StringType())),
+            StructField("holiday_effects", arr),
+            StructField("regressors", ArrayType(StringType())),
+            StructField("regressor_coefs", arr),
+            StructField("sigma_obs", DoubleType()),
+            StructField("status", StringType()),
+        ]
+    )
+    names = schema.fieldNames()
+    cols = [*keys, ts, target, *regressors] + ([holiday_col] if holiday_col else [])
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(ts)
+        row = {nm: None for nm in names}
+        row.update({k: pdf[k].iloc[0] for k in keys})
+        row["n"] = len(pdf)
+        row["status"] = "failed"
+        if len(pdf) >= min_n:
+            try:
+                m = _fit_ts(pdf, ts, target, regressors, holiday_col, n_changepoints, changepoint_range)
+                cps = [pd.Timestamp(int(round(c * m.t_scale + m.t0)), unit="D").date() for c in m.changepoints]
+                row.update(
+                    base_level=float(m.trend_coef[0] * m.y_scale),
+                    base_slope=float(m.trend_coef[1] * m.y_scale / m.t_scale),
+                    changepoints=cps,
+                    slope_changes=list(m.trend_coef[2:] * m.y_scale / m.t_scale),
+                    yearly=list(m.yearly * m.y_scale),
+                    weekly=list(m.weekly * m.y_scale),
+                    holiday_names=m.holiday_names,
+                    holiday_effects=list(m.holiday_coef * m.y_scale),
+                    regressors=m.regressor_names,
+                    regressor_coefs=list(m.regressor_coef),
+                    sigma_obs=float(m.sigma * m.y_scale),
+                    status="ok",
+                )
+            except Exception:
+                pass
+        return pd.DataFrame([row], columns=names)
+
+    ship_package(df.sparkSession)
+    return df.select(*cols).groupBy(*keys).applyInPandas(run, schema)
+
+
+def forecast_trend_seasonal(history: DataFrame, future: DataFrame, keys: Sequence[str], ts: str, target: str, regressors=(), holiday_col: str | None = "holiday_name", n_changepoints: int = 30, changepoint_range: float = 0.95) -> DataFrame:
+    """Fit on each series' history and return the components of the future rows (trend, yearly, weekly,
+    holidays, additive and multiplicative terms, 80% bounds). History and future meet in a ``cogroup``."""
+    keys = list(keys)
+    schema = StructType([*_key_fields(history, keys), StructField("ds", DateType()), *[StructField(c, DoubleType()) for c in TS_COMPONENTS]])
+    names = schema.fieldNames()
+    hcols = [*keys, ts, target, *regressors] + ([holiday_col] if holiday_col else [])
+    fcols = [*keys, "ds", *regressors] + ([holiday_col] if holiday_col else [])
+
+    def run(hist: pd.DataFrame, fut: pd.DataFrame) -> pd.DataFrame:
+        if hist.empty or fut.empty or len(hist) < 30:
+            return pd.DataFrame(columns=names)
+        hist = hist.sort_values(ts)
+        m = _fit_ts(hist, ts, target, regressors, holiday_col, n_changepoints, changepoint_range)
+        fut = fut.sort_values("ds")
+        H = _holiday_matrix(fut[holiday_col], m.holiday_names) if holiday_col else np.zeros((len(fut), 0))
+        X = fut[list(regressors)].to_numpy(dtype=float) if regressors else None
+        bad = np.isnan(X).any(axis=1) if X is not None else np.zeros(len(fut), dtype=bool)
+        comp = m.components(_days(fut["ds"]), H, np.nan_to_num(X) if X is not None else None)
+        comp = {c: np.where(bad, np.nan, v) for c, v in comp.items()}
+        res = pd.DataFrame({"ds": pd.to_datetime(fut["ds"]).dt.date.to_numpy(), **comp})
+        for key in reversed(keys):
+            res.insert(0, key, hist[key].iloc[0])
+        return res[names]
+
+    ship_package(history.sparkSession)
+    # Fresh column identities on the future side: it is usually derived from the history.
+    fut = future.select(*[F.col(c).alias(c) for c in fcols])
+    return history.select(*hcols).groupBy(*keys).cogroup(fut.groupBy(*keys)).applyInPandas(run, schema)
+
+
+def trend_seasonal_fold_model(ts: str, regressors=(), holiday_col: str | None = "holiday_name"):
+    """A fold model for :func:`fold_forecasts`: fit on the training rows, forecast the test rows."""
+
+    def model_fn(train: pd.DataFrame, test: pd.DataFrame):
+        if len(train) < 30:
+            return None
+        m = _fit_ts(train, ts, "y", regressors, holiday_col, 30, 0.95)
+        H = _holiday_matrix(test[holiday_col], m.holiday_names) if holiday_col else np.zeros((len(test), 0))
+        X = test[list(regressors)].to_numpy(dtype=float) if regressors else None
+        comp = m.components(_days(test[ts]), H, X)
+        return {"yhat": comp["yhat"], "yhat_lower": comp["yhat_lower"], "yhat_upper": comp["yhat_upper"]}
+
+    return model_fn
