@@ -556,3 +556,48 @@ def trend_seasonal_fold_model(ts: str, regressors=(), holiday_col: str | None =
         return {"yhat": comp["yhat"], "yhat_lower": comp["yhat_lower"], "yhat_upper": comp["yhat_upper"]}
 
     return model_fn
+
+
+def _windows_to_arrays(pdf: pd.DataFrame):
+    X = np.array([np.array([np.asarray(r, dtype=float) for r in x]) for x in pdf["x"]], dtype=float)
+    return X, pdf["y"].to_numpy(dtype=float)
+
+
+def lstm_per_series(windows: DataFrame, keys: Sequence[str], units: int = 32, learning_rate: float = 0.001, batch_size: int = 200, epochs: int = 10, patience: int = 5, seed: int = 0, output: str = "model") -> DataFrame:
+    """Train one small recurrent model per series on its 'train' windows, early-stopped on its
+    'validation' windows. ``output='model'`` returns the model table (flattened best weights and
+    the loss history); ``output='predictions'`` returns each validation window's prediction."""
+    from tsfleet.models.lstm import predict, train
+
+    keys = list(keys)
+    arr = ArrayType(DoubleType())
+    if output == "model":
+        schema = StructType(
+            [*_key_fields(windows, keys), StructField("n_train", LongType()), StructField("n_validation", LongType()), StructField("weights", arr), StructField("train_loss", arr), StructField("val_loss", arr), StructField("best_epoch", IntegerType()), StructField("status", StringType())]
+        )
+    else:
+        schema = StructType([*_key_fields(windows, keys), StructField("i", IntegerType()), StructField("y", DoubleType()), StructField("yhat", DoubleType())])
+    names = schema.fieldNames()
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("i")
+        tr, va = pdf[pdf["split"] == "train"], pdf[pdf["split"] == "validation"]
+        if len(tr) == 0:
+            if output == "model":
+                row = {k: pdf[k].iloc[0] for k in keys}
+                row.update(n_train=0, n_validation=len(va), weights=None, train_loss=None, val_loss=None, best_epoch=None, status="failed")
+                return pd.DataFrame([row], columns=names)
+            return pd.DataFrame(columns=names)
+        X, y = _windows_to_arrays(tr)
+        Xv, yv = _windows_to_arrays(va) if len(va) else (np.zeros((0,) + X.shape[1:]), np.zeros(0))
+        res = train(X, y, Xv, yv, units, learning_rate, batch_size, epochs, patience, seed)
+        if output == "model":
+            row = {k: pdf[k].iloc[0] for k in keys}
+            row.update(n_train=len(tr), n_validation=len(va), weights=list(res.weights.flat()), train_loss=res.train_loss, val_loss=res.val_loss, best_epoch=res.best_epoch, status="ok")
+            return pd.DataFrame([row], columns=names)
+        out = va[[*keys, "i", "y"]].copy()
+        out["yhat"] = predict(res.weights, Xv) if len(va) else []
+        return out[names]
+
+    ship_package(windows.sparkSession)
+    return windows.select(*keys, "i", "x", "y", "split").groupBy(*keys).applyInPandas(run, schema)

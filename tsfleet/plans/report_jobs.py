@@ -120,3 +120,14 @@ def sequence_windows(spark: SparkSession, root: str, past: int = 1000, step: int
     rows = rows.withColumn("x", x).where((F.size("x") == past // step) & F.forall("x", lambda r: r.isNotNull()) & F.col("y").isNotNull())
     split = F.when(F.col("i") + span < train_split, "train").otherwise("validation")
     return rows.select("area_code", "i", "x", "y", split.alias("split"))
+
+
+def fit_lstm(spark: SparkSession, root: str) -> DataFrame:
+    """One recurrent model (32 LSTM units, one dense output) per area on its sequence windows; written."""
+    models = forecasting.lstm_per_series(sequence_windows(spark, root), KEYS, output="model")
+    return write_parquet(models, os.path.join(run_folder(spark, "lstm"), "models")).select(*models.columns)
+
+
+def predict_lstm(spark: SparkSession, root: str) -> DataFrame:
+    """Each validation window's label beside the prediction of its area's recurrent model."""
+    return forecasting.lstm_per_series(sequence_windows(spark, root), KEYS, output="predictions")
