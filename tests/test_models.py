@@ -71,3 +71,17 @@ def test_lstm_job_on_windows(spark):
     df = spark.createDataFrame(pd.DataFrame(rows, columns=["area_code", "i", "x", "y", "split"]))
     pred = forecasting.lstm_per_series(df, ["area_code"], epochs=3, output="predictions").toPandas()
     assert len(pred) == 100 and np.isfinite(pred["yhat"]).all()
+
+
+def test_stl_recovers_periodic_shape():
+    from tsfleet.models.stl import stl_periodic
+
+    n, p = 240, 12
+    t = np.arange(n)
+    shape = np.sin(2 * np.pi * np.arange(p) / p) * 3
+    y = 0.05 * t + shape[t % p] + np.random.default_rng(5).normal(scale=0.1, size=n)
+    res = stl_periodic(y, p)
+    np.testing.assert_allclose(res["seasonal"] + res["trend"] + res["remainder"], y, rtol=1e-12)
+    est = res["seasonal"][:p]
+    assert np.max(np.abs((est - est.mean()) - (shape - shape.mean()))) < 0.2
+    assert stl_periodic(y[:20], p) is None

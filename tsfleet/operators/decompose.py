@@ -99,3 +99,27 @@ def periodogram(df: DataFrame, keys: Sequence[str], ts: str, col: str) -> DataFr
 
     ship_package(df.sparkSession)
     return df.select(*keys, ts, col).groupBy(*keys).applyInPandas(run, schema)
+
+
+def stl(df: DataFrame, keys: Sequence[str], ts: str, col: str, period: int) -> DataFrame:
+    """Loess seasonal-trend decomposition (periodic seasonal) of each series; series shorter than two periods give no rows."""
+    from tsfleet.models.stl import stl_periodic
+
+    keys = list(keys)
+    schema = StructType(
+        [*[df.schema[k] for k in keys], df.schema[ts], StructField("y", DoubleType()), StructField("seasonal", DoubleType()), StructField("trend", DoubleType()), StructField("remainder", DoubleType())]
+    )
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(ts)
+        res = stl_periodic(pdf[col].to_numpy(dtype=float), period)
+        if res is None:
+            return pd.DataFrame(columns=schema.fieldNames())
+        out = pdf[[*keys, ts]].copy()
+        out["y"] = pdf[col].to_numpy(dtype=float)
+        for c in ("seasonal", "trend", "remainder"):
+            out[c] = res[c]
+        return out
+
+    ship_package(df.sparkSession)
+    return df.select(*keys, ts, col).groupBy(*keys).applyInPandas(run, schema)

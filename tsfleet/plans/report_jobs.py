@@ -131,3 +131,25 @@ def fit_lstm(spark: SparkSession, root: str) -> DataFrame:
 def predict_lstm(spark: SparkSession, root: str) -> DataFrame:
     """Each validation window's label beside the prediction of its area's recurrent model."""
     return forecasting.lstm_per_series(sequence_windows(spark, root), KEYS, output="predictions")
+
+
+def stl_decomposition(spark: SparkSession, root: str) -> DataFrame:
+    """STL with a periodic seasonal shape of each area's daily (period 365), weekly (52) and monthly (12) PM_CENTRO.
+
+    Long table: (area_code, grain, period, date, y, seasonal, trend, remainder);
+    a series shorter than two periods gives no rows.
+    """
+    from tsfleet.operators.rollup import hourly_to_monthly
+
+    daily = decompose.stl(inputs.series(spark, root), KEYS, "Date", "y", 365).select(
+        "area_code", F.lit("daily").alias("grain"), F.lit(365).alias("period"), F.col("Date").alias("date"), "y", "seasonal", "trend", "remainder"
+    )
+    weekly = decompose.stl(inputs.weekly_pm(spark, root), KEYS, "week_end", "PM_CENTRO", 52).select(
+        "area_code", F.lit("weekly").alias("grain"), F.lit(52).alias("period"), F.col("week_end").alias("date"), "y", "seasonal", "trend", "remainder"
+    )
+    monthly_rows = hourly_to_monthly(inputs.clean_hourly_rows(spark, root)).where(F.col("PM_CENTRO").isNotNull())
+    monthly_rows = monthly_rows.select("area_code", F.to_date(F.concat("YM", F.lit("-01"))).alias("month"), "PM_CENTRO")
+    monthly = decompose.stl(monthly_rows, KEYS, "month", "PM_CENTRO", 12).select(
+        "area_code", F.lit("monthly").alias("grain"), F.lit(12).alias("period"), F.col("month").alias("date"), "y", "seasonal", "trend", "remainder"
+    )
+    return daily.unionByName(weekly).unionByName(monthly)
