@@ -21,6 +21,20 @@ KEYS = {
     "holiday_features": ["area_code", "date", "holiday_name"],
     "intervention_flags": ["area_code", "date", "intervention_id"],
     "log_transform_auto": ["area_code", "date"],
+    "hourly_to_monthly_rollup": ["area_code", "YM"],
+    "daily_mean_all_columns": ["area_code", "date"],
+    "daily_to_weekly_resample": ["area_code", "date"],
+    "presence_flags": ["area_code", "ts"],
+    "zero_sentinel_to_null": ["area_code", "ts"],
+    "parse_text_dates": ["row_no"],
+    "calendar_features": ["area_code", "FECHA"],
+    "series_positions": ["area_code", "date"],
+    "histogram_bins": ["area_code", "bin"],
+    "describe_measures": ["area_code", "measure"],
+    "box_stats_by_month": ["area_code", "yyyymm"],
+    "pct_change_series": ["area_code", "date"],
+    "interpolate_gaps": ["area_code", "ts"],
+    "attach_daily_to_weekly": ["area_code", "date"],
 }
 
 

@@ -133,6 +133,153 @@ SELECT d.area_code, d.date, d.PM_CENTRO, o.offset,
 FROM d JOIN o USING (area_code)
 """
 
+HOURLY_TO_MONTHLY_SQL = f"""
+WITH m AS (
+  SELECT area_code, strftime(ts, '%Y-%m') AS YM, {_ROLLUP_AGGS}
+  FROM ({CLEAN_HOURLY_SQL}) GROUP BY 1, 2
+), o AS (SELECT area_code, CASE WHEN bool_or(PM_CENTRO = 0) THEN 1.0 ELSE 0.0 END AS off FROM m GROUP BY 1)
+SELECT m.*, CASE WHEN m.PM_CENTRO + o.off > 0 THEN ln(m.PM_CENTRO + o.off) END AS log_PM_CENTRO
+FROM m JOIN o USING (area_code)
+"""
+
+DAILY_MEAN_ALL_SQL = f"""
+SELECT area_code, CAST(ts AS DATE) AS date, AVG(CAST(SEASON AS DOUBLE)) AS SEASON,
+       {", ".join(f"AVG({c}) AS {c}" for c in HOURLY_MEASURES)}
+FROM ({CLEAN_HOURLY_SQL}) GROUP BY 1, 2
+"""
+
+DAILY_TO_WEEKLY_SQL = f"""
+WITH d AS ({CLEAN_DAILY_SQL}),
+w AS (
+  SELECT area_code, CAST(date + CAST((8 - isodow(date)) % 7 AS INTEGER) AS DATE) AS date,
+         MIN(SEASON) AS SEASON, AVG(PM_RETIRO) AS PM_RETIRO, AVG(PM_VALLECAS) AS PM_VALLECAS,
+         AVG(PM_CIUDADLINEAL) AS PM_CIUDADLINEAL, AVG(PM_CENTRO) AS PM_CENTRO, AVG(DEW_POINT) AS DEW_POINT,
+         AVG(HUMIDITY) AS HUMIDITY, AVG(TEMPERATURE) AS TEMPERATURE, AVG(WIND_SPEED) AS WIND_SPEED,
+         COALESCE(SUM(PRECIPITAITON), 0) AS PRECIPITAITON, MAX(COMMULATIVE_PRECIPITATION) AS COMMULATIVE_PRECIPITATION
+  FROM d GROUP BY 1, 2
+),
+g AS (
+  SELECT area_code, CAST(unnest(generate_series(MIN(date), MAX(date), INTERVAL 7 DAY)) AS DATE) AS date FROM w GROUP BY 1
+)
+SELECT g.area_code, g.date, w.SEASON, w.PM_RETIRO, w.PM_VALLECAS, w.PM_CIUDADLINEAL, w.PM_CENTRO, w.DEW_POINT,
+       w.HUMIDITY, w.TEMPERATURE, w.WIND_SPEED, COALESCE(w.PRECIPITAITON, 0) AS PRECIPITAITON, w.COMMULATIVE_PRECIPITATION
+FROM g LEFT JOIN w USING (area_code, date)
+"""
+
+PRESENCE_FLAGS_SQL = f"""
+SELECT area_code, ts, {", ".join(f"CASE WHEN {c} > 0 THEN 1.0 ELSE 0.0 END AS has_{c.lower()}" for c in ["PM_RETIRO", "PM_VALLECAS", "PM_CIUDADLINEAL", "PM_CENTRO"])}
+FROM ({CLEAN_HOURLY_SQL})
+"""
+
+ZERO_SENTINEL_SQL = f"""
+SELECT area_code, ts,
+       {", ".join(f"CASE WHEN {c} = 0 THEN NULL ELSE {c} END AS {c}" for c in ["PM_RETIRO", "PM_VALLECAS", "PM_CIUDADLINEAL", "PM_CENTRO"])},
+       DEW_POINT, HUMIDITY, PREASSURE, TEMPERATURE, WIND_SPEED,
+       CASE WHEN PRECIPITAITON = 999990 THEN NULL ELSE PRECIPITAITON END AS PRECIPITAITON,
+       CASE WHEN COMMULATIVE_PRECIPITATION = 999990 THEN NULL ELSE COMMULATIVE_PRECIPITATION END AS COMMULATIVE_PRECIPITATION
+FROM ({CLEAN_HOURLY_SQL})
+"""
+
+PARSE_TEXT_DATES_SQL = """
+SELECT row_no, date_text, TRY_CAST(try_strptime(date_text, '%d/%m/%Y') AS DATE) AS date
+FROM (SELECT DISTINCT row_no, printf('%02d/%02d/%d', DAY, MONTH, YEAR) AS date_text FROM air_hourly)
+"""
+
+CALENDAR_FEATURES_SQL = f"""
+SELECT area_code, FECHA, CAST(year(FECHA) AS INTEGER) AS year, CAST(month(FECHA) AS INTEGER) AS month,
+       CAST(day(FECHA) AS INTEGER) AS day, CAST(week(FECHA) AS INTEGER) AS iso_week, CAST(isodow(FECHA) - 1 AS INTEGER) AS weekday,
+       strftime(FECHA, '%Y-%m') AS ym, strftime(FECHA, '%Y%m') AS yyyymm,
+       printf('%04d%02d', isoyear(FECHA), week(FECHA)) AS yyyyww,
+       CASE WHEN day(FECHA) <= 5 THEN '1-5' WHEN day(FECHA) <= 10 THEN '6-10' WHEN day(FECHA) <= 15 THEN '11-15'
+            WHEN day(FECHA) <= 20 THEN '16-20' WHEN day(FECHA) <= 25 THEN '21-25' ELSE '26-31' END AS day_bucket,
+       ['01. Lunes', '02. Martes', '03. Miércoles', '04. Jueves', '05. Viernes', '06. Sábado', '07. Domingo'][isodow(FECHA)] AS weekday_label
+FROM ({HOURLY_TO_DAILY_SQL})
+"""
+
+SERIES_POSITIONS_SQL = f"""
+SELECT area_code, date, t, t // 365 AS cycle, CAST(t % 365 AS INTEGER) AS phase
+FROM (SELECT area_code, date, row_number() OVER (PARTITION BY area_code ORDER BY date) - 1 AS t FROM ({CLEAN_DAILY_SQL}))
+"""
+
+HISTOGRAM_SQL = f"""
+WITH v AS (SELECT area_code, PM_CENTRO AS x FROM ({CLEAN_DAILY_SQL}) WHERE PM_CENTRO IS NOT NULL),
+b AS (SELECT area_code, MIN(x) AS lo, MAX(x) AS hi FROM v GROUP BY 1),
+k AS (
+  SELECT v.area_code, CASE WHEN b.hi = b.lo THEN 0 ELSE LEAST(CAST(floor((v.x - b.lo) / ((b.hi - b.lo) / 10.0)) AS INTEGER), 9) END AS bin
+  FROM v JOIN b USING (area_code)
+),
+c AS (SELECT area_code, bin, COUNT(*) AS n FROM k GROUP BY 1, 2),
+g AS (SELECT area_code, lo, hi, CAST(unnest(CASE WHEN hi = lo THEN [0] ELSE range(0, 10) END) AS INTEGER) AS bin FROM b)
+SELECT g.area_code, g.bin,
+       CASE WHEN g.hi = g.lo THEN g.lo ELSE g.lo + g.bin * ((g.hi - g.lo) / 10.0) END AS lower,
+       CASE WHEN g.hi = g.lo THEN g.lo WHEN g.bin = 9 THEN g.hi ELSE g.lo + (g.bin + 1) * ((g.hi - g.lo) / 10.0) END AS upper,
+       COALESCE(c.n, 0) AS count
+FROM g LEFT JOIN c USING (area_code, bin)
+"""
+
+DESCRIBE_MEASURES_SQL = f"""
+WITH d AS ({CLEAN_DAILY_SQL})
+""" + "\nUNION ALL\n".join(
+    f"""SELECT area_code, '{m}' AS measure, COUNT({m}) AS count, AVG({m}) AS mean,
+       CASE WHEN COUNT({m}) >= 2 THEN STDDEV_SAMP({m}) END AS std, MIN({m}) AS min,
+       quantile_cont({m}, 0.25) AS q25, quantile_cont({m}, 0.5) AS q50, quantile_cont({m}, 0.75) AS q75, MAX({m}) AS max
+FROM d GROUP BY 1"""
+    for m in DAILY_MEASURES
+)
+
+BOX_STATS_BY_MONTH_SQL = f"""
+WITH v AS (SELECT area_code, strftime(FECHA, '%Y%m') AS yyyymm, TEMPERATURE AS x FROM ({HOURLY_TO_DAILY_SQL}) WHERE TEMPERATURE IS NOT NULL),
+q AS (
+  SELECT area_code, yyyymm, COUNT(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3
+  FROM v GROUP BY 1, 2
+),
+w AS (
+  SELECT q.*, q3 - q1 AS iqr,
+         (SELECT MIN(x) FROM v WHERE v.area_code = q.area_code AND v.yyyymm = q.yyyymm AND x >= q.q1 - 1.5 * (q.q3 - q.q1)) AS whisker_low,
+         (SELECT MAX(x) FROM v WHERE v.area_code = q.area_code AND v.yyyymm = q.yyyymm AND x <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_high
+  FROM q
+)
+SELECT area_code, yyyymm, n, q1, median, q3, iqr, whisker_low, whisker_high,
+       (SELECT COUNT(*) FROM v WHERE v.area_code = w.area_code AND v.yyyymm = w.yyyymm AND (x < w.whisker_low OR x > w.whisker_high)) AS n_outliers
+FROM w
+"""
+
+PCT_CHANGE_SQL = f"""
+WITH d AS (
+  SELECT area_code, date, last_value(PM_CENTRO IGNORE NULLS) OVER (PARTITION BY area_code ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS filled
+  FROM ({CLEAN_DAILY_SQL})
+)
+SELECT area_code, date, filled,
+       CASE WHEN lag(filled) OVER (PARTITION BY area_code ORDER BY date) <> 0
+            THEN filled / lag(filled) OVER (PARTITION BY area_code ORDER BY date) - 1 END AS pct_change
+FROM d
+"""
+
+INTERPOLATE_GAPS_SQL = f"""
+WITH c AS (
+  SELECT area_code, ts, PM_CENTRO, row_number() OVER (PARTITION BY area_code ORDER BY ts) AS pos
+  FROM ({CLEAN_HOURLY_SQL})
+), n AS (
+  SELECT *,
+    last_value(PM_CENTRO IGNORE NULLS) OVER (PARTITION BY area_code ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pv,
+    last_value(CASE WHEN PM_CENTRO IS NOT NULL THEN pos END IGNORE NULLS) OVER (PARTITION BY area_code ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pp,
+    first_value(PM_CENTRO IGNORE NULLS) OVER (PARTITION BY area_code ORDER BY pos ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS nv,
+    first_value(CASE WHEN PM_CENTRO IS NOT NULL THEN pos END IGNORE NULLS) OVER (PARTITION BY area_code ORDER BY pos ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS np
+  FROM c
+)
+SELECT area_code, ts, PM_CENTRO,
+       CASE WHEN PM_CENTRO IS NOT NULL THEN PM_CENTRO
+            WHEN pv IS NOT NULL AND nv IS NOT NULL THEN pv + (nv - pv) * (pos - pp) / (np - pp)
+            WHEN pv IS NOT NULL THEN pv END AS pm_centro_filled
+FROM n
+"""
+
+ATTACH_DAILY_TO_WEEKLY_SQL = f"""
+SELECT w.area_code, w.date, w.PM_CENTRO AS pm_centro_week, d.PM_CENTRO AS pm_centro_day
+FROM ({DAILY_TO_WEEKLY_SQL}) w LEFT JOIN ({CLEAN_DAILY_SQL}) d USING (area_code, date)
+"""
+
+
 # Job name -> SQL stating its result.
 REFERENCE_SQL = {
     "ingest_hourly_readings": CLEAN_HOURLY_SQL,
@@ -149,4 +296,18 @@ REFERENCE_SQL = {
     "holiday_features": HOLIDAY_FEATURES_SQL,
     "intervention_flags": INTERVENTION_FLAGS_SQL,
     "log_transform_auto": LOG_TRANSFORM_AUTO_SQL,
+    "hourly_to_monthly_rollup": HOURLY_TO_MONTHLY_SQL,
+    "daily_mean_all_columns": DAILY_MEAN_ALL_SQL,
+    "daily_to_weekly_resample": DAILY_TO_WEEKLY_SQL,
+    "presence_flags": PRESENCE_FLAGS_SQL,
+    "zero_sentinel_to_null": ZERO_SENTINEL_SQL,
+    "parse_text_dates": PARSE_TEXT_DATES_SQL,
+    "calendar_features": CALENDAR_FEATURES_SQL,
+    "series_positions": SERIES_POSITIONS_SQL,
+    "histogram_bins": HISTOGRAM_SQL,
+    "describe_measures": DESCRIBE_MEASURES_SQL,
+    "box_stats_by_month": BOX_STATS_BY_MONTH_SQL,
+    "pct_change_series": PCT_CHANGE_SQL,
+    "interpolate_gaps": INTERPOLATE_GAPS_SQL,
+    "attach_daily_to_weekly": ATTACH_DAILY_TO_WEEKLY_SQL,
 }
