@@ -35,6 +35,17 @@ KEYS = {
     "pct_change_series": ["area_code", "date"],
     "interpolate_gaps": ["area_code", "ts"],
     "attach_daily_to_weekly": ["area_code", "date"],
+    "difference_series": ["area_code", "Date"],
+    "rolling_mean": ["area_code", "Date"],
+    "rolling_std": ["area_code", "Date"],
+    "rolling_sum": ["area_code", "Date"],
+    "train_test_split": ["area_code", "Date"],
+    "forecast_error_metrics": ["area_code"],
+    "direction_accuracy": ["area_code"],
+    "seasonal_profile": ["area_code", "year", "month"],
+    "walk_forward_folds": ["area_code", "cutoff", "Date"],
+    "backtest_naive_baseline": ["area_code", "test_start"],
+    "changepoint_candidates": ["area_code", "j"],
 }
 
 

@@ -280,6 +280,144 @@ FROM ({DAILY_TO_WEEKLY_SQL}) w LEFT JOIN ({CLEAN_DAILY_SQL}) d USING (area_code,
 """
 
 
+_INTERP = ["PM_CENTRO", "DEW_POINT", "HUMIDITY", "TEMPERATURE", "WIND_SPEED", "PRECIPITAITON", "COMMULATIVE_PRECIPITATION"]
+_LOGS = {
+    "log_pmcentro": "PM_CENTRO",
+    "log_dewpoint": "DEW_POINT",
+    "log_humidity": "HUMIDITY",
+    "log_temperature": "TEMPERATURE",
+    "log_wind": "WIND_SPEED",
+    "log_precipitation": "PRECIPITAITON",
+    "log_cumprecipitation": "COMMULATIVE_PRECIPITATION",
+}
+_W_ASC = "OVER (PARTITION BY area_code ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+_W_DESC = "OVER (PARTITION BY area_code ORDER BY pos ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)"
+
+# The model-ready daily table: interpolated measures, logs with a per-area zero switch, calendar columns.
+MODEL_READY_SQL = f"""
+WITH d AS (SELECT *, row_number() OVER (PARTITION BY area_code ORDER BY date) AS pos FROM ({CLEAN_DAILY_SQL})),
+n AS (
+  SELECT d.*, {", ".join(
+      f"last_value({c} IGNORE NULLS) {_W_ASC} AS pv_{c}, last_value(CASE WHEN {c} IS NOT NULL THEN pos END IGNORE NULLS) {_W_ASC} AS pp_{c}, "
+      f"first_value({c} IGNORE NULLS) {_W_DESC} AS nv_{c}, first_value(CASE WHEN {c} IS NOT NULL THEN pos END IGNORE NULLS) {_W_DESC} AS np_{c}"
+      for c in _INTERP)}
+  FROM d
+),
+i AS (
+  SELECT area_code, date, row_no, SEASON, PM_RETIRO, PM_VALLECAS, PM_CIUDADLINEAL, {", ".join(
+      f"CASE WHEN {c} IS NOT NULL THEN {c} WHEN pv_{c} IS NOT NULL AND nv_{c} IS NOT NULL THEN pv_{c} + (nv_{c} - pv_{c}) * (pos - pp_{c}) / (np_{c} - pp_{c}) WHEN pv_{c} IS NOT NULL THEN pv_{c} END AS {c}"
+      for c in _INTERP)}
+  FROM n
+),
+o AS (SELECT area_code, {", ".join(f"CASE WHEN bool_or({src} = 0) THEN 1.0 ELSE 0.0 END AS {lg}_offset" for lg, src in _LOGS.items())} FROM i GROUP BY 1)
+SELECT i.*, {", ".join(f"o.{lg}_offset" for lg in _LOGS)}, {", ".join(f"CASE WHEN i.{src} + o.{lg}_offset > 0 THEN ln(i.{src} + o.{lg}_offset) END AS {lg}" for lg, src in _LOGS.items())},
+       CAST(isodow(i.date) - 1 AS INTEGER) AS "Day of Week", CAST(year(i.date) AS INTEGER) AS year, CAST(month(i.date) AS INTEGER) AS month
+FROM i JOIN o USING (area_code)
+"""
+
+SERIES_S_SQL = f"""
+SELECT area_code, date AS "Date", PM_CENTRO AS y, row_number() OVER (PARTITION BY area_code ORDER BY date) - 1 AS t
+FROM ({MODEL_READY_SQL}) WHERE PM_CENTRO IS NOT NULL
+"""
+
+DIFFERENCE_SERIES_SQL = f"""
+SELECT area_code, Date, y, y - lag(y, 1) OVER (PARTITION BY area_code ORDER BY Date) AS diff FROM ({SERIES_S_SQL})
+"""
+
+ROLLING_MEAN_SQL = f"""
+SELECT area_code, Date, CASE WHEN t >= 1 THEN AVG(y) OVER (PARTITION BY area_code ORDER BY Date ROWS BETWEEN 1 PRECEDING AND CURRENT ROW) END AS mean
+FROM ({SERIES_S_SQL})
+"""
+
+ROLLING_STD_SQL = f"""
+SELECT area_code, Date, CASE WHEN t >= 3 THEN STDDEV_SAMP(y) OVER (PARTITION BY area_code ORDER BY Date ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) END AS std
+FROM ({SERIES_S_SQL})
+"""
+
+ROLLING_SUM_SQL = f"""
+SELECT area_code, Date, CASE WHEN t >= 6 THEN SUM(y) OVER (PARTITION BY area_code ORDER BY Date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) END AS total
+FROM ({SERIES_S_SQL})
+"""
+
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT area_code, Date, CASE WHEN row_number() OVER (PARTITION BY area_code ORDER BY Date DESC) <= 5 THEN 'test' ELSE 'train' END AS split
+FROM ({SERIES_S_SQL})
+"""
+
+_TRAILING7 = f"""
+SELECT area_code, Date, y, t,
+       CASE WHEN t >= 7 THEN AVG(y) OVER (PARTITION BY area_code ORDER BY Date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) END AS yhat,
+       lag(y) OVER (PARTITION BY area_code ORDER BY Date) AS prev
+FROM ({SERIES_S_SQL})
+"""
+
+FORECAST_ERROR_METRICS_SQL = f"""
+SELECT area_code, COUNT(yhat) AS n, AVG(abs(y - yhat)) AS MAE, sqrt(AVG((y - yhat) * (y - yhat))) AS RMSE,
+       CASE WHEN COUNT(CASE WHEN yhat IS NOT NULL AND y = 0 THEN 1 END) = 0 THEN 100 * AVG(abs((y - yhat) / y)) END AS MAPE,
+       COUNT(CASE WHEN yhat IS NOT NULL AND y = 0 THEN 1 END) AS n_zero_actuals
+FROM ({_TRAILING7}) GROUP BY 1
+"""
+
+DIRECTION_ACCURACY_SQL = f"""
+SELECT area_code, COUNT(yhat) AS n, AVG(CASE WHEN yhat IS NOT NULL THEN CASE WHEN sign(y - prev) = sign(yhat - prev) THEN 1.0 ELSE 0.0 END END) AS mda
+FROM ({_TRAILING7}) GROUP BY 1
+"""
+
+SEASONAL_PROFILE_SQL = f"""
+SELECT area_code, year, month, COUNT(PM_CENTRO) AS n, AVG(PM_CENTRO) AS mean,
+       CASE WHEN COUNT(PM_CENTRO) >= 2 THEN STDDEV_SAMP(PM_CENTRO) / sqrt(COUNT(PM_CENTRO)) END AS se,
+       AVG(PM_CENTRO) - 1.96 * CASE WHEN COUNT(PM_CENTRO) >= 2 THEN STDDEV_SAMP(PM_CENTRO) / sqrt(COUNT(PM_CENTRO)) END AS lower,
+       AVG(PM_CENTRO) + 1.96 * CASE WHEN COUNT(PM_CENTRO) >= 2 THEN STDDEV_SAMP(PM_CENTRO) / sqrt(COUNT(PM_CENTRO)) END AS upper
+FROM ({MODEL_READY_SQL}) WHERE PM_CENTRO IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+_FOLDS = f"""
+WITH s AS ({SERIES_S_SQL}),
+e AS (SELECT area_code, MAX(Date) AS last FROM s GROUP BY 1),
+c AS (
+  SELECT area_code, CAST(unnest(generate_series(0, CAST(ceil((last - DATE '2015-11-01') / 15.0) AS BIGINT) - 1)) AS INTEGER) AS fold
+  FROM e WHERE last > DATE '2015-11-01'
+),
+f AS (
+  SELECT c.area_code, c.fold, CAST(DATE '2015-11-01' + 15 * c.fold AS DATE) AS cutoff, s.Date, s.y,
+         row_number() OVER (PARTITION BY c.area_code, c.fold ORDER BY s.Date DESC) AS back,
+         row_number() OVER (PARTITION BY c.area_code, c.fold ORDER BY s.Date) AS pos
+  FROM c JOIN s ON s.area_code = c.area_code AND s.Date <= CAST(DATE '2015-11-01' + 15 * c.fold + 5 AS DATE)
+)
+"""
+
+WALK_FORWARD_FOLDS_SQL = _FOLDS + """
+SELECT area_code, cutoff, fold, Date, CASE WHEN back <= 5 THEN 'test' ELSE 'train' END AS split FROM f
+"""
+
+BACKTEST_NAIVE_SQL = _FOLDS + """,
+fc AS (
+  SELECT area_code, fold, CASE WHEN COUNT(*) = 7 THEN AVG(y) END AS yhat
+  FROM (SELECT * FROM f WHERE back > 5 AND back <= 12) GROUP BY 1, 2
+),
+t AS (SELECT f.*, fc.yhat FROM f LEFT JOIN fc USING (area_code, fold) WHERE back <= 5)
+SELECT area_code, 'PM_CENTRO' AS series_name, 'NAIVE_MEAN7' AS model_type, cutoff AS test_start,
+       CAST(cutoff + 5 AS DATE) AS test_end, MIN(Date) AS first_test_date, MAX(Date) AS last_test_date, COUNT(*) AS n_test,
+       CASE WHEN COUNT(yhat) = COUNT(*) THEN AVG(abs(y - yhat)) END AS MAE,
+       CASE WHEN COUNT(yhat) = COUNT(*) AND COUNT(CASE WHEN y = 0 THEN 1 END) = 0 THEN 100 * AVG(abs((y - yhat) / y)) END AS MAPE,
+       CASE WHEN COUNT(yhat) = COUNT(*) THEN sqrt(AVG((y - yhat) * (y - yhat))) END AS RMSE
+FROM t GROUP BY area_code, cutoff
+"""
+
+CHANGEPOINT_CANDIDATES_SQL = f"""
+WITH r AS (
+  SELECT area_code, date AS d, row_number() OVER (PARTITION BY area_code ORDER BY date) - 1 AS pos, COUNT(*) OVER (PARTITION BY area_code) AS n
+  FROM ({MODEL_READY_SQL}) WHERE log_pmcentro IS NOT NULL
+),
+k AS (
+  SELECT DISTINCT area_code, CAST(floor(0.95 * n) AS BIGINT) AS h, LEAST(30, CAST(floor(0.95 * n) AS BIGINT) - 1) AS k FROM r
+),
+j AS (SELECT area_code, h, k, CAST(unnest(generate_series(1, k)) AS INTEGER) AS j FROM k WHERE k > 0)
+SELECT j.area_code, j.j, r.d AS changepoint
+FROM j JOIN r ON r.area_code = j.area_code AND r.pos = CAST(round_even(j.j * (j.h - 1) / CAST(j.k AS DOUBLE), 0) AS BIGINT)
+"""
+
+
 # Job name -> SQL stating its result.
 REFERENCE_SQL = {
     "ingest_hourly_readings": CLEAN_HOURLY_SQL,
@@ -310,4 +448,15 @@ REFERENCE_SQL = {
     "pct_change_series": PCT_CHANGE_SQL,
     "interpolate_gaps": INTERPOLATE_GAPS_SQL,
     "attach_daily_to_weekly": ATTACH_DAILY_TO_WEEKLY_SQL,
+    "difference_series": DIFFERENCE_SERIES_SQL,
+    "rolling_mean": ROLLING_MEAN_SQL,
+    "rolling_std": ROLLING_STD_SQL,
+    "rolling_sum": ROLLING_SUM_SQL,
+    "train_test_split": TRAIN_TEST_SPLIT_SQL,
+    "forecast_error_metrics": FORECAST_ERROR_METRICS_SQL,
+    "direction_accuracy": DIRECTION_ACCURACY_SQL,
+    "seasonal_profile": SEASONAL_PROFILE_SQL,
+    "walk_forward_folds": WALK_FORWARD_FOLDS_SQL,
+    "backtest_naive_baseline": BACKTEST_NAIVE_SQL,
+    "changepoint_candidates": CHANGEPOINT_CANDIDATES_SQL,
 }
