@@ -46,6 +46,8 @@ KEYS = {
     "walk_forward_folds": ["area_code", "cutoff", "Date"],
     "backtest_naive_baseline": ["area_code", "test_start"],
     "changepoint_candidates": ["area_code", "j"],
+    "autocorrelation": ["area_code", "lag"],
+    "measure_correlation_matrix": ["area_code", "measure_a", "measure_b"],
 }
 
 

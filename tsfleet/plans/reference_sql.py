@@ -418,6 +418,36 @@ FROM j JOIN r ON r.area_code = j.area_code AND r.pos = CAST(round_even(j.j * (j.
 """
 
 
+AUTOCORRELATION_SQL = f"""
+WITH s AS (SELECT *, y - AVG(y) OVER (PARTITION BY area_code) AS e, COUNT(*) OVER (PARTITION BY area_code) AS n FROM ({SERIES_S_SQL})),
+l AS (SELECT DISTINCT area_code, n, CAST(unnest(generate_series(0, LEAST(50, n - 1))) AS INTEGER) AS lag FROM s),
+p AS (
+  SELECT l.area_code, l.lag, l.n, SUM(a.e * b.e) AS num
+  FROM l JOIN s a ON a.area_code = l.area_code AND a.t >= l.lag
+         JOIN s b ON b.area_code = l.area_code AND b.t = a.t - l.lag
+  GROUP BY 1, 2, 3
+),
+z AS (SELECT area_code, num AS s0 FROM p WHERE lag = 0),
+r AS (SELECT p.area_code, p.lag, p.n, CASE WHEN z.s0 > 0 THEN p.num / z.s0 END AS acf FROM p JOIN z USING (area_code))
+SELECT area_code, lag, acf,
+       CASE WHEN acf IS NULL THEN NULL WHEN lag = 0 THEN 0.0
+            ELSE 1.96 * sqrt((1 + 2 * COALESCE(SUM(CASE WHEN lag >= 1 THEN acf * acf END) OVER (PARTITION BY area_code ORDER BY lag ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) / n) END AS band
+FROM r
+"""
+
+MEASURE_CORRELATION_SQL = f"""
+WITH d AS ({CLEAN_DAILY_SQL})
+""" + "\nUNION ALL\n".join(
+    f"""SELECT area_code, '{a}' AS measure_a, '{b}' AS measure_b,
+       COUNT(CASE WHEN {a} IS NOT NULL AND {b} IS NOT NULL THEN 1 END) AS n,
+       CASE WHEN COUNT(CASE WHEN {a} IS NOT NULL AND {b} IS NOT NULL THEN 1 END) >= 2
+             AND STDDEV_POP(CASE WHEN {b} IS NOT NULL THEN {a} END) > 0 AND STDDEV_POP(CASE WHEN {a} IS NOT NULL THEN {b} END) > 0
+            THEN GREATEST(-1.0, LEAST(1.0, COVAR_POP({a}, {b}) / (STDDEV_POP(CASE WHEN {b} IS NOT NULL THEN {a} END) * STDDEV_POP(CASE WHEN {a} IS NOT NULL THEN {b} END)))) END AS r
+FROM d GROUP BY 1"""
+    for a in DAILY_MEASURES for b in DAILY_MEASURES if a != b
+)
+
+
 # Job name -> SQL stating its result.
 REFERENCE_SQL = {
     "ingest_hourly_readings": CLEAN_HOURLY_SQL,
@@ -459,4 +489,6 @@ REFERENCE_SQL = {
     "walk_forward_folds": WALK_FORWARD_FOLDS_SQL,
     "backtest_naive_baseline": BACKTEST_NAIVE_SQL,
     "changepoint_candidates": CHANGEPOINT_CANDIDATES_SQL,
+    "autocorrelation": AUTOCORRELATION_SQL,
+    "measure_correlation_matrix": MEASURE_CORRELATION_SQL,
 }
