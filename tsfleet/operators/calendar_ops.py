@@ -41,12 +41,13 @@ def calendar_features(df: DataFrame, date_col: str) -> DataFrame:
 def holiday_features(daily: DataFrame, areas: DataFrame, networks: DataFrame, holidays: DataFrame, date_col: str = "date") -> DataFrame:
     """One indicator row per daily row that falls on a holiday of its area's calendar.
 
-    The calendar tables are small and fixed in size (tens of networks, a few
-    hundred holidays), so they are broadcast; the daily rows never shuffle.
+    Networks and holidays are small and fixed in size (tens of networks, a few
+    hundred holidays), so they are broadcast. The area table grows with the
+    data, so its join is left to the optimizer's runtime size check.
     """
     area_cal = areas.select("area_code", "network_code").join(F.broadcast(networks.select("network_code", "calendar_code")), "network_code")
     hol = holidays.select("calendar_code", F.col("holiday_date").alias(date_col), "holiday_name").dropDuplicates(["calendar_code", date_col, "holiday_name"])
-    days = daily.select("area_code", date_col).join(F.broadcast(area_cal.select("area_code", "calendar_code")), "area_code")
+    days = daily.select("area_code", date_col).join(area_cal.select("area_code", "calendar_code"), "area_code")
     hits = days.join(F.broadcast(hol), ["calendar_code", date_col])
     return hits.select("area_code", date_col, "holiday_name", F.lit(1.0).alias("indicator"))
 

@@ -57,7 +57,8 @@ def late_flags(valid: DataFrame, previous_max, delay: dt.timedelta = WATERMARK)
         "__before", F.max("__bmax").over(Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1))
     ).select("__bucket", "__before")
     within = F.max("ts").over(Window.partitionBy("__bucket").orderBy("__m").rangeBetween(Window.unboundedPreceding, -1))
-    rec = rec.withColumn("__within", within).join(F.broadcast(prior_buckets), "__bucket")
+    # One row per minute of arrival: bounded by the batch's arrival span, joined without a forced broadcast.
+    rec = rec.withColumn("__within", within).join(prior_buckets, "__bucket")
     prev = F.lit(previous_max).cast("timestamp_ntz") if previous_max is not None else F.lit(None).cast("timestamp_ntz")
     ref = F.greatest(prev, F.col("__before"), F.col("__within"))
     late = ref.isNotNull() & (F.col("ts") < ref - F.expr(f"INTERVAL {int(delay.total_seconds())} SECONDS"))
