@@ -85,3 +85,37 @@ def test_stl_recovers_periodic_shape():
     est = res["seasonal"][:p]
     assert np.max(np.abs((est - est.mean()) - (shape - shape.mean()))) < 0.2
     assert stl_periodic(y[:20], p) is None
+
+
+def test_sequence_windows_match_brute_force(spark, monkeypatch):
+    """Small windows on made-up daily rows, checked against a direct construction."""
+    from tsfleet.plans import inputs, report_jobs
+
+    rng = np.random.default_rng(6)
+    n = 80
+    days = pd.date_range("2014-01-01", periods=n, freq="D")
+    pdf = pd.DataFrame({"area_code": "A1", "Date": days.date, "SEASON": 1.0, "month": days.month.astype(float),
+                        "HUMIDITY": rng.normal(50, 5, n), "WIND_SPEED": rng.normal(3, 1, n), "PRECIPITAITON": rng.random(n),
+                        "COMMULATIVE_PRECIPITATION": rng.random(n), "PM_CENTRO": rng.normal(20, 4, n)})
+    pdf.loc[30, "HUMIDITY"] = np.nan
+    df = spark.createDataFrame(pdf)
+    monkeypatch.setattr(inputs, "model_ready", lambda s, r: df)
+    got = report_jobs.sequence_windows(spark, "unused", past=12, step=3, future=5, train_split=40).toPandas().sort_values("i")
+    feats = ["SEASON", "month", "HUMIDITY", "WIND_SPEED", "PRECIPITAITON", "COMMULATIVE_PRECIPITATION"]
+    head = pdf.iloc[:40]
+    z = pdf.copy()
+    for c in feats + ["PM_CENTRO"]:
+        m, s = head[c].mean(), head[c].std(ddof=0)
+        z[c] = (pdf[c] - m) / s if s > 0 else np.nan
+    expected = []
+    for i in range(n):
+        if i + 17 > n - 1:
+            continue
+        rows = [z.loc[i + 3 * k, feats].to_numpy(dtype=float) for k in range(4)]
+        if any(np.isnan(r).any() for r in rows) or np.isnan(z.loc[i + 17, "PM_CENTRO"]):
+            continue
+        expected.append((i, rows, z.loc[i + 17, "PM_CENTRO"]))
+    assert list(got["i"]) == [e[0] for e in expected]
+    for (_, rows, y), x, gy in zip(expected, got["x"], got["y"]):
+        np.testing.assert_allclose(np.array([list(r) for r in x], dtype=float), np.array(rows), rtol=1e-9)
+        assert abs(gy - y) < 1e-9

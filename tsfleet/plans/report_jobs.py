@@ -92,9 +92,11 @@ WINDOW_FEATURES = ["SEASON", "month", "HUMIDITY", "WIND_SPEED", "PRECIPITAITON",
 def sequence_windows(spark: SparkSession, root: str, past: int = 1000, step: int = 6, future: int = 100, train_split: int = 1031) -> DataFrame:
     """Strided input windows of the standardized features with a label ``past + future`` rows ahead.
 
-    Built with a forward row frame (``collect_list`` over ``past`` rows, then
-    every ``step``-th element) and ``lead`` for the label, all inside one
-    partitioning by area.
+    Each window's row positions (i, i + step, ...) are generated with
+    ``sequence``, the feature rows are fetched by an equi-join on (area,
+    position), and ``collect_list`` rebuilds the window in order. Work and
+    memory grow with the output (``past // step`` rows per window), and the
+    label comes from ``lead`` inside the same partitioning by area.
     """
     from pyspark.sql import Window
 
@@ -102,24 +104,23 @@ def sequence_windows(spark: SparkSession, root: str, past: int = 1000, step: int
         inputs.model_ready(spark, root).select("area_code", "Date", *LSTM_FEATURES), KEYS, "Date", LSTM_FEATURES, train_split
     )
     w = Window.partitionBy("area_code").orderBy("Date")
-    span = (past // step - 1) * step
+    n_steps = past // step
+    span = (n_steps - 1) * step
     row = F.array(*[F.col(c) for c in WINDOW_FEATURES])
-    ok = F.forall(row, lambda v: v.isNotNull())
     rows = std.select(
         "area_code",
         (F.row_number().over(w) - 1).cast("int").alias("i"),
-        F.when(ok, row).alias("__row"),
+        F.when(F.forall(row, lambda v: v.isNotNull()), row).alias("row"),
         F.lead("PM_CENTRO", past + future).over(w).alias("y"),
-        F.count(F.lit(1)).over(Window.partitionBy("area_code")).alias("__n"),
     )
-    frame = Window.partitionBy("area_code").orderBy("i").rowsBetween(0, span)
-    rows = rows.withColumn("__all", F.collect_list(F.struct((F.col("i")).alias("k"), F.col("__row").alias("r"))).over(frame))
-    picked = F.filter("__all", lambda e: (e["k"] - F.col("i")) % step == 0)
-    rows = rows.withColumn("__picked", picked).where(F.col("i") + past + future <= F.col("__n") - 1)
-    x = F.transform("__picked", lambda e: e["r"])
-    rows = rows.withColumn("x", x).where((F.size("x") == past // step) & F.forall("x", lambda r: r.isNotNull()) & F.col("y").isNotNull())
+    starts = rows.where(F.col("y").isNotNull()).select("area_code", "i", "y")
+    wanted = starts.select("area_code", "i", "y", F.posexplode(F.sequence(F.col("i"), F.col("i") + span, F.lit(step))).alias("k", "pos"))
+    feats = rows.select("area_code", F.col("i").alias("pos"), "row").where(F.col("row").isNotNull())
+    joined = wanted.join(feats, ["area_code", "pos"])
+    windows = joined.groupBy("area_code", "i", "y").agg(F.sort_array(F.collect_list(F.struct("k", "row"))).alias("__xs"))
+    windows = windows.where(F.size("__xs") == n_steps).withColumn("x", F.transform("__xs", lambda e: e["row"]))
     split = F.when(F.col("i") + span < train_split, "train").otherwise("validation")
-    return rows.select("area_code", "i", "x", "y", split.alias("split"))
+    return windows.select("area_code", "i", "x", "y", split.alias("split"))
 
 
 def fit_lstm(spark: SparkSession, root: str) -> DataFrame:
