@@ -48,6 +48,12 @@ KEYS = {
     "changepoint_candidates": ["area_code", "j"],
     "autocorrelation": ["area_code", "lag"],
     "measure_correlation_matrix": ["area_code", "measure_a", "measure_b"],
+    "sqrt_shift": ["area_code", "FECHA"],
+    "back_transform_log": ["area_code", "date"],
+    "readings_long": ["area_code", "ts", "measure"],
+    "fill_constant_zero": ["area_code", "FECHA"],
+    "regressor_scenario": ["area_code", "target_date"],
+    "standardize_train_split": ["area_code", "Date"],
 }
 
 

@@ -448,6 +448,44 @@ FROM d GROUP BY 1"""
 )
 
 
+SQRT_SHIFT_SQL = f"""
+SELECT area_code, FECHA, CASE WHEN TEMPERATURE + 50 >= 0 THEN sqrt(TEMPERATURE + 50) END AS value FROM ({HOURLY_TO_DAILY_SQL})
+"""
+
+BACK_TRANSFORM_LOG_SQL = f"""
+SELECT area_code, date, exp(log_value) - "offset" AS value FROM ({LOG_TRANSFORM_AUTO_SQL})
+"""
+
+READINGS_LONG_SQL = f"""
+WITH c AS ({CLEAN_HOURLY_SQL})
+""" + "\nUNION ALL\n".join(f"SELECT area_code, ts, '{m}' AS measure, {m} AS value FROM c" for m in HOURLY_MEASURES)
+
+FILL_CONSTANT_ZERO_SQL = f"""
+SELECT area_code, FECHA, SEASON, {", ".join(f"COALESCE({c}, 0.0) AS {c}" for c in _ROLLUP_MEASURES + ["COMMULATIVE_PRECIPITATION"])}
+FROM ({HOURLY_TO_DAILY_SQL})
+"""
+
+REGRESSOR_SCENARIO_SQL = """
+SELECT area_code, target_date,
+       CASE WHEN HUMIDITY * 0.9 > 0 THEN ln(HUMIDITY * 0.9) END AS log_humidity,
+       COMMULATIVE_PRECIPITATION * 0.9 AS commulative_precipitation
+FROM weather_outlook
+QUALIFY row_number() OVER (PARTITION BY area_code, target_date ORDER BY issued_at DESC, outlook_id DESC) = 1
+"""
+
+_LSTM_FEATURES = ["SEASON", "month", "HUMIDITY", "WIND_SPEED", "PRECIPITAITON", "COMMULATIVE_PRECIPITATION", "PM_CENTRO"]
+
+STANDARDIZE_TRAIN_SPLIT_SQL = f"""
+WITH m AS (SELECT *, row_number() OVER (PARTITION BY area_code ORDER BY date) AS pos FROM ({MODEL_READY_SQL})),
+s AS (
+  SELECT area_code, {", ".join(f"AVG(CASE WHEN pos <= 1031 THEN CAST({c} AS DOUBLE) END) AS m_{c}, STDDEV_POP(CASE WHEN pos <= 1031 THEN CAST({c} AS DOUBLE) END) AS s_{c}" for c in _LSTM_FEATURES)}
+  FROM m GROUP BY 1
+)
+SELECT m.area_code, m.date AS "Date", {", ".join(f"CASE WHEN s.s_{c} > 0 THEN (CAST(m.{c} AS DOUBLE) - s.m_{c}) / s.s_{c} END AS {c}" for c in _LSTM_FEATURES)}
+FROM m JOIN s USING (area_code)
+"""
+
+
 # Job name -> SQL stating its result.
 REFERENCE_SQL = {
     "ingest_hourly_readings": CLEAN_HOURLY_SQL,
@@ -491,4 +529,10 @@ REFERENCE_SQL = {
     "changepoint_candidates": CHANGEPOINT_CANDIDATES_SQL,
     "autocorrelation": AUTOCORRELATION_SQL,
     "measure_correlation_matrix": MEASURE_CORRELATION_SQL,
+    "sqrt_shift": SQRT_SHIFT_SQL,
+    "back_transform_log": BACK_TRANSFORM_LOG_SQL,
+    "readings_long": READINGS_LONG_SQL,
+    "fill_constant_zero": FILL_CONSTANT_ZERO_SQL,
+    "regressor_scenario": REGRESSOR_SCENARIO_SQL,
+    "standardize_train_split": STANDARDIZE_TRAIN_SPLIT_SQL,
 }
