@@ -7,12 +7,38 @@ import pandas as pd
 TABLES = ["air_hourly", "air_daily", "areas", "networks", "holidays", "weather_outlook", "interventions"]
 
 
-def duck(root: str, sql: str) -> pd.DataFrame:
+def _connect(root: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(root, t + '.parquet')}')")
-    return con.execute(sql).df()
+    return con
+
+
+def duck(root: str, sql: str) -> pd.DataFrame:
+    return _connect(root).execute(sql).df()
+
+
+def duck_types(root: str, sql: str) -> list[str]:
+    return [str(t) for t in _connect(root).sql(sql).types]
+
+
+# Spark simple type names and the DuckDB types that state the same values.
+SAME_TYPE = {
+    "double": {"DOUBLE"},
+    "bigint": {"BIGINT"},
+    "int": {"INTEGER"},
+    "string": {"VARCHAR"},
+    "date": {"DATE"},
+    "timestamp_ntz": {"TIMESTAMP"},
+    "boolean": {"BOOLEAN"},
+}
+
+
+def assert_types_match(spark_df, types: list[str]):
+    got = [f.dataType.simpleString() for f in spark_df.schema.fields]
+    bad = [(f.name, g, t) for f, g, t in zip(spark_df.schema.fields, got, types) if t not in SAME_TYPE.get(g, {g.upper()})]
+    assert not bad, bad
 
 
 def assert_frames_match(spark_df, expected: pd.DataFrame, keys, rtol=1e-9, atol=1e-9):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from helpers import assert_frames_match, duck
+from helpers import assert_frames_match, assert_types_match, duck, duck_types
 from tsfleet.plans import jobs
 from tsfleet.plans.reference_sql import REFERENCE_SQL
 
@@ -65,4 +65,5 @@ def test_job_matches_sql(spark, data_dir, name, scale):
     root = os.path.join(data_dir, scale)
     expected = duck(root, REFERENCE_SQL[name])
     got = getattr(jobs, name)(spark, root)
+    assert_types_match(got, duck_types(root, REFERENCE_SQL[name]))
     assert_frames_match(got, expected, KEYS[name])

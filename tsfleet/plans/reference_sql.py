@@ -105,7 +105,7 @@ FROM d GROUP BY area_code
 """
 
 HOLIDAY_FEATURES_SQL = f"""
-SELECT d.area_code, d.date, h.holiday_name, 1.0 AS indicator
+SELECT d.area_code, d.date, h.holiday_name, CAST(1.0 AS DOUBLE) AS indicator
 FROM ({CLEAN_DAILY_SQL}) d
 JOIN areas a ON a.area_code = d.area_code
 JOIN networks n ON n.network_code = a.network_code
@@ -115,19 +115,19 @@ JOIN (SELECT DISTINCT calendar_code, holiday_date, holiday_name FROM holidays) h
 
 INTERVENTION_FLAGS_SQL = f"""
 SELECT d.area_code, d.date, i.intervention_id, lower(trim(i.kind)) AS kind,
-       CASE WHEN lower(trim(i.kind)) = 'step' THEN
+       CAST(CASE WHEN lower(trim(i.kind)) = 'step' THEN
               CASE WHEN d.date >= i.start_date AND (i.end_date IS NULL OR d.date <= i.end_date) THEN 1.0 ELSE 0.0 END
             ELSE
               CASE WHEN i.end_date IS NULL THEN (CASE WHEN d.date = i.start_date THEN 1.0 ELSE 0.0 END)
                    WHEN d.date BETWEEN i.start_date AND i.end_date THEN 1.0 ELSE 0.0 END
-       END AS flag
+       END AS DOUBLE) AS flag
 FROM ({CLEAN_DAILY_SQL}) d JOIN interventions i ON i.area_code = d.area_code
 WHERE lower(trim(i.kind)) IN ('step', 'impulse')
 """
 
 LOG_TRANSFORM_AUTO_SQL = f"""
 WITH d AS ({CLEAN_DAILY_SQL}),
-o AS (SELECT area_code, CASE WHEN bool_or(PM_CENTRO = 0) THEN 1.0 ELSE 0.0 END AS offset FROM d GROUP BY 1)
+o AS (SELECT area_code, CAST(CASE WHEN bool_or(PM_CENTRO = 0) THEN 1.0 ELSE 0.0 END AS DOUBLE) AS offset FROM d GROUP BY 1)
 SELECT d.area_code, d.date, d.PM_CENTRO, o.offset,
        CASE WHEN d.PM_CENTRO + o.offset > 0 THEN ln(d.PM_CENTRO + o.offset) END AS log_value
 FROM d JOIN o USING (area_code)
@@ -167,7 +167,7 @@ FROM g LEFT JOIN w USING (area_code, date)
 """
 
 PRESENCE_FLAGS_SQL = f"""
-SELECT area_code, ts, {", ".join(f"CASE WHEN {c} > 0 THEN 1.0 ELSE 0.0 END AS has_{c.lower()}" for c in ["PM_RETIRO", "PM_VALLECAS", "PM_CIUDADLINEAL", "PM_CENTRO"])}
+SELECT area_code, ts, {", ".join(f"CAST(CASE WHEN {c} > 0 THEN 1.0 ELSE 0.0 END AS DOUBLE) AS has_{c.lower()}" for c in ["PM_RETIRO", "PM_VALLECAS", "PM_CIUDADLINEAL", "PM_CENTRO"])}
 FROM ({CLEAN_HOURLY_SQL})
 """
 
