@@ -61,3 +61,20 @@ def test_watermark_rollup_matches_brute_force(spark, sf001):
     both = m["pm_centro_mean_e"].notna()
     assert (abs(m.loc[both, "pm_centro_mean_e"] - m.loc[both, "pm_centro_mean_g"]) < 1e-9).all()
     assert (m["pm_centro_mean_e"].isna() == m["pm_centro_mean_g"].isna()).all()
+
+
+def test_upsert_recovers_from_a_batch_written_but_not_committed(spark, sf001):
+    import datetime as dt
+
+    from tsfleet.operators.ingest import CLEAN_HOURLY_COLUMNS as COLS, latest_per_key, valid_hourly
+
+    state = tempfile.mkdtemp(prefix="upsert-crash-")
+    raw = inputs.raw(spark, sf001, "air_hourly")
+    upsert.upsert_in_batches(spark, raw, state, batch_days=7, max_batches=1)
+    lo = raw.agg(F.min("received_at")).collect()[0][0].replace(hour=0, minute=0, second=0, microsecond=0)
+    part = raw.where((F.col("received_at") >= F.lit(lo + dt.timedelta(days=7))) & (F.col("received_at") < F.lit(lo + dt.timedelta(days=14))))
+    # A stop after the batch's rows and manifest entries were written, before its commit.
+    upsert.merge_winners(spark, latest_per_key(valid_hourly(part), ["area_code", "ts"]).select(*COLS), state, 1)
+    assert upsert.applied_batches(spark, state) == {0}
+    final = upsert.upsert_in_batches(spark, raw, state, batch_days=7)
+    assert _rows(final) == _rows(inputs.clean_hourly_rows(spark, sf001))
