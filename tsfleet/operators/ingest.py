@@ -39,8 +39,13 @@ def quarantine_hourly(raw: DataFrame) -> DataFrame:
     return bad.select(*QUARANTINE_COLUMNS).dropDuplicates(["row_no"])
 
 
-def valid_hourly(raw: DataFrame) -> DataFrame:
-    """Valid records with a zone-free reading time ``ts`` and NaN turned into NULL."""
+def valid_hourly(raw: DataFrame, measures=HOURLY_MEASURES) -> DataFrame:
+    """Valid records with a zone-free reading time ``ts`` and NaN turned into NULL.
+
+    ``measures`` limits the carried measure columns, so the Parquet scan reads
+    only what a job needs (the winner struct below would otherwise keep every
+    column alive).
+    """
     valid = with_validity(raw).where(F.col("reason").isNull())
     ts = F.make_timestamp_ntz(F.col("YEAR"), F.col("MONTH"), F.col("DAY"), F.col("HOUR"), F.lit(0), F.lit(0))
     return valid.select(
@@ -49,7 +54,7 @@ def valid_hourly(raw: DataFrame) -> DataFrame:
         "row_no",
         "network_code",
         "SEASON",
-        *[nan_to_null(c).alias(c) for c in HOURLY_MEASURES],
+        *[nan_to_null(c).alias(c) for c in measures],
         "received_at",
     )
 
@@ -65,18 +70,21 @@ def latest_per_key(df: DataFrame, keys, order_cols=("received_at", "row_no")) ->
     return df.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"w.{c}").alias(c) for c in payload])
 
 
-def clean_hourly(raw: DataFrame) -> DataFrame:
-    """The clean hourly table: one row per area and reading hour."""
-    return latest_per_key(valid_hourly(raw), ["area_code", "ts"]).select(*CLEAN_HOURLY_COLUMNS)
+def clean_hourly(raw: DataFrame, measures=HOURLY_MEASURES) -> DataFrame:
+    """The clean hourly table: one row per area and reading hour (optionally fewer measures)."""
+    measures = list(measures)
+    cols = ["area_code", "ts", "row_no", "network_code", "SEASON", *measures, "received_at"]
+    return latest_per_key(valid_hourly(raw, measures), ["area_code", "ts"]).select(*cols)
 
 
-def clean_daily(raw: DataFrame) -> DataFrame:
+def clean_daily(raw: DataFrame, measures=DAILY_MEASURES) -> DataFrame:
     """The clean daily table: one row per area and date, the highest ``row_no`` winning."""
+    measures = list(measures)
     cleaned = raw.select(
         "area_code",
         "date",
         "row_no",
         "SEASON",
-        *[nan_to_null(c).alias(c) for c in DAILY_MEASURES],
+        *[nan_to_null(c).alias(c) for c in measures],
     )
-    return latest_per_key(cleaned, ["area_code", "date"], order_cols=("row_no",)).select(*CLEAN_DAILY_COLUMNS)
+    return latest_per_key(cleaned, ["area_code", "date"], order_cols=("row_no",)).select("area_code", "date", "row_no", "SEASON", *measures)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tsfleet.operators.ingest import clean_daily, clean_hourly, quarantine_hourly
-from tsfleet.operators.rollup import hourly_to_daily, hourly_to_iso_weekly
+from tsfleet.operators.rollup import HOURLY_ROLLUP_SPEC, hourly_to_daily, hourly_to_iso_weekly
+from tsfleet.sources.schemas import DAILY_MEASURES, HOURLY_MEASURES
 from tsfleet.plans.model_ready import model_ready_daily, series_s
 from tsfleet.sources.tables import read_table
 
@@ -17,33 +18,43 @@ def raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def clean_hourly_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Clean hourly readings: valid reading times, one row per area and hour."""
-    return clean_hourly(raw(spark, root, "air_hourly"))
+def clean_hourly_rows(spark: SparkSession, root: str, measures=HOURLY_MEASURES) -> DataFrame:
+    """Clean hourly readings: valid reading times, one row per area and hour (only ``measures`` carried)."""
+    return clean_hourly(raw(spark, root, "air_hourly"), measures)
 
 
 def quarantined_rows(spark: SparkSession, root: str) -> DataFrame:
     return quarantine_hourly(raw(spark, root, "air_hourly"))
 
 
-def daily_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Clean daily readings: one row per area and date."""
-    return clean_daily(raw(spark, root, "air_daily"))
+def daily_readings(spark: SparkSession, root: str, measures=DAILY_MEASURES) -> DataFrame:
+    """Clean daily readings: one row per area and date (only ``measures`` carried)."""
+    return clean_daily(raw(spark, root, "air_daily"), measures)
 
 
-def daily_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Clean hourly readings rolled up to (area_code, FECHA)."""
-    return hourly_to_daily(clean_hourly_rows(spark, root))
+def _spec(columns):
+    if columns is None:
+        return HOURLY_ROLLUP_SPEC
+    return {c: how for c, how in HOURLY_ROLLUP_SPEC.items() if c == "SEASON" or c in columns}
 
 
-def weekly_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Clean hourly readings rolled up to ISO weeks."""
-    return hourly_to_iso_weekly(clean_hourly_rows(spark, root))
+def daily_rollup(spark: SparkSession, root: str, columns=None) -> DataFrame:
+    """Clean hourly readings rolled up to (area_code, FECHA); ``columns`` limits the measures."""
+    spec = _spec(columns)
+    measures = [c for c in spec if c != "SEASON"]
+    return hourly_to_daily(clean_hourly_rows(spark, root, measures), spec=spec)
+
+
+def weekly_rollup(spark: SparkSession, root: str, columns=None) -> DataFrame:
+    """Clean hourly readings rolled up to ISO weeks; ``columns`` limits the measures."""
+    spec = _spec(columns)
+    measures = [c for c in spec if c != "SEASON"]
+    return hourly_to_iso_weekly(clean_hourly_rows(spark, root, measures), spec=spec)
 
 
 def weekly_pm(spark: SparkSession, root: str) -> DataFrame:
     """Weekly PM_CENTRO per area in week order (``week_end``), NULL weeks dropped."""
-    return weekly_rollup(spark, root).where(F.col("PM_CENTRO").isNotNull()).select("area_code", "week_end", "PM_CENTRO")
+    return weekly_rollup(spark, root, ["PM_CENTRO"]).where(F.col("PM_CENTRO").isNotNull()).select("area_code", "week_end", "PM_CENTRO")
 
 
 def model_ready(spark: SparkSession, root: str) -> DataFrame:

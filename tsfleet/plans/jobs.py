@@ -104,7 +104,7 @@ def presence_flags(spark: SparkSession, root: str) -> DataFrame:
     """Per clean hourly row, 1.0 for each PM slot with a positive reading."""
     from tsfleet.functions.cleaning import presence_flag
 
-    clean = inputs.clean_hourly_rows(spark, root)
+    clean = inputs.clean_hourly_rows(spark, root, PM_COLUMNS)
     return clean.select("area_code", "ts", *[presence_flag(c).alias(f"has_{c.lower()}") for c in PM_COLUMNS])
 
 
@@ -115,7 +115,7 @@ def null_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def station_fallback_fill(spark: SparkSession, root: str) -> DataFrame:
     """PM_CENTRO_final: first present of PM_CENTRO, PM_RETIRO, PM_VALLECAS, PM_CIUDADLINEAL."""
-    daily = inputs.daily_rollup(spark, root)
+    daily = inputs.daily_rollup(spark, root, PM_COLUMNS)
     res = missing.fallback_fill(daily, ["PM_CENTRO", "PM_RETIRO", "PM_VALLECAS", "PM_CIUDADLINEAL"], "PM_CENTRO_final")
     return res.select("area_code", "FECHA", "PM_CENTRO_final", "source")
 
@@ -132,13 +132,13 @@ def zero_sentinel_to_null(spark: SparkSession, root: str) -> DataFrame:
 
 def interpolate_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Hourly PM_CENTRO linearly interpolated by row position per area."""
-    clean = inputs.clean_hourly_rows(spark, root).select("area_code", "ts", "PM_CENTRO")
+    clean = inputs.clean_hourly_rows(spark, root, ["PM_CENTRO"]).select("area_code", "ts", "PM_CENTRO")
     return missing.interpolate(clean, KEYS, "ts", ["PM_CENTRO"], outputs=["pm_centro_filled"])
 
 
 def regularize_daily_grid(spark: SparkSession, root: str) -> DataFrame:
     """Every calendar date between each area's first and last daily reading."""
-    return missing.regularize_daily(inputs.daily_readings(spark, root), KEYS, "date", ["PM_CENTRO"])
+    return missing.regularize_daily(inputs.daily_readings(spark, root, ["PM_CENTRO"]), KEYS, "date", ["PM_CENTRO"])
 
 
 def fill_constant_zero(spark: SparkSession, root: str) -> DataFrame:
@@ -176,20 +176,20 @@ def network_pm_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate p50, p90 and p99 of hourly PM_CENTRO per network and month."""
     from tsfleet.functions.calendar import year_month_key
 
-    clean = inputs.clean_hourly_rows(spark, root)
+    clean = inputs.clean_hourly_rows(spark, root, ["PM_CENTRO"])
     res = describe.quantiles_approx(clean, [F.col("network_code"), year_month_key(F.col("ts")).alias("ym")], "PM_CENTRO")
     return res.select("network_code", "ym", "n", "p50", "p90", "p99")
 
 
 def histogram_bins(spark: SparkSession, root: str) -> DataFrame:
     """Ten equal-width bins of daily PM_CENTRO per area."""
-    return describe.histogram(inputs.daily_readings(spark, root), KEYS, "PM_CENTRO", 10)
+    return describe.histogram(inputs.daily_readings(spark, root, ["PM_CENTRO"]), KEYS, "PM_CENTRO", 10)
 
 
 def _daily_temperature_by(spark, root):
     from tsfleet.functions.calendar import year_month_key
 
-    daily = inputs.daily_rollup(spark, root)
+    daily = inputs.daily_rollup(spark, root, ["TEMPERATURE"])
     return daily.withColumn("yyyymm", year_month_key(F.col("FECHA"), sep=""))
 
 
@@ -200,7 +200,7 @@ def box_stats_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def box_stats_by_day_bucket(spark: SparkSession, root: str) -> DataFrame:
     """Box-plot statistics of daily mean temperature per area by day bucket and by weekday label."""
-    daily = calendar_ops.calendar_features(inputs.daily_rollup(spark, root), "FECHA")
+    daily = calendar_ops.calendar_features(inputs.daily_rollup(spark, root, ["TEMPERATURE"]), "FECHA")
     by_bucket = daily.select("area_code", F.lit("day_bucket").alias("grouping"), F.col("day_bucket").alias("label"), "TEMPERATURE")
     by_day = daily.select("area_code", F.lit("weekday").alias("grouping"), F.col("weekday_label").alias("label"), "TEMPERATURE")
     return describe.box_stats(by_bucket.unionByName(by_day), ["area_code", "grouping", "label"], "TEMPERATURE")
@@ -219,18 +219,18 @@ def seasonal_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def series_extent(spark: SparkSession, root: str) -> DataFrame:
     """First and last date, counts and range of each area's daily PM_CENTRO."""
-    return describe.series_extent(inputs.daily_readings(spark, root), KEYS, "date", "PM_CENTRO")
+    return describe.series_extent(inputs.daily_readings(spark, root, ["PM_CENTRO"]), KEYS, "date", "PM_CENTRO")
 
 
 def calendar_features(spark: SparkSession, root: str) -> DataFrame:
     """Calendar parts, period keys, day bucket and weekday label per daily rollup row."""
-    daily = inputs.daily_rollup(spark, root).select("area_code", "FECHA")
+    daily = inputs.daily_rollup(spark, root, []).select("area_code", "FECHA")
     return calendar_ops.calendar_features(daily, "FECHA")
 
 
 def series_positions(spark: SparkSession, root: str, period: int = 365) -> DataFrame:
     """Row position, cycle and phase of each area's daily rows."""
-    daily = inputs.daily_readings(spark, root).select("area_code", "date")
+    daily = inputs.daily_readings(spark, root, []).select("area_code", "date")
     return calendar_ops.series_positions(daily, KEYS, "date", period)
 
 
@@ -239,7 +239,7 @@ def series_positions(spark: SparkSession, root: str, period: int = 365) -> DataF
 
 def log_transform_auto(spark: SparkSession, root: str) -> DataFrame:
     """ln(PM_CENTRO + offset), the offset 1 for areas holding a zero."""
-    daily = inputs.daily_readings(spark, root).select("area_code", "date", "PM_CENTRO")
+    daily = inputs.daily_readings(spark, root, ["PM_CENTRO"]).select("area_code", "date", "PM_CENTRO")
     return transform.log_transform(daily, KEYS, "PM_CENTRO", out="log_value", offset_col="offset").select(
         "area_code", "date", "PM_CENTRO", "offset", "log_value"
     )
@@ -253,7 +253,7 @@ def back_transform_log(spark: SparkSession, root: str) -> DataFrame:
 
 def sqrt_shift(spark: SparkSession, root: str) -> DataFrame:
     """sqrt(TEMPERATURE + 50) of the daily rollup."""
-    daily = inputs.daily_rollup(spark, root)
+    daily = inputs.daily_rollup(spark, root, ["TEMPERATURE"])
     return transform.sqrt_shift(daily, "TEMPERATURE", 50.0).select("area_code", "FECHA", "value")
 
 
@@ -265,7 +265,7 @@ def difference_series(spark: SparkSession, root: str, lag: int = 1) -> DataFrame
 
 def pct_change_series(spark: SparkSession, root: str) -> DataFrame:
     """Forward-filled daily PM_CENTRO and its change from the previous row."""
-    daily = inputs.daily_readings(spark, root).select("area_code", "date", "PM_CENTRO")
+    daily = inputs.daily_readings(spark, root, ["PM_CENTRO"]).select("area_code", "date", "PM_CENTRO")
     return transform.pct_change(daily, KEYS, "date", "PM_CENTRO").select("area_code", "date", "filled", "pct_change")
 
 
@@ -286,7 +286,7 @@ def rolling_sum(spark: SparkSession, root: str, window: int = 7) -> DataFrame:
 
 def series_transform(spark: SparkSession, root: str) -> DataFrame:
     """Zeros to NULL, interpolation, log, first difference and 2-row mean of daily PM_CENTRO."""
-    daily = inputs.daily_readings(spark, root).select("area_code", "date", "PM_CENTRO")
+    daily = inputs.daily_readings(spark, root, ["PM_CENTRO"]).select("area_code", "date", "PM_CENTRO")
     res = transform.series_transform(
         daily, KEYS, "date", "PM_CENTRO", out="value", fill_zeros=True, fill_nan=True, log_transform_=True, fix_trend=True, ma_transform=True
     )
@@ -423,7 +423,7 @@ def backtest_naive_baseline(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_station_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Raw hourly feed → clean → daily rollup (written) → station fallback → naive walk-forward backtest."""
-    daily = inputs.daily_rollup(spark, root)
+    daily = inputs.daily_rollup(spark, root, PM_COLUMNS)
     daily = write_parquet(daily, os.path.join(run_folder(spark, "station_backtest"), "daily"))
     filled = missing.fallback_fill(daily, ["PM_CENTRO", "PM_RETIRO", "PM_VALLECAS", "PM_CIUDADLINEAL"], "PM_CENTRO_final")
     s = filled.where(F.col("PM_CENTRO_final").isNotNull()).select("area_code", "FECHA", "PM_CENTRO_final")
@@ -436,16 +436,16 @@ def hourly_station_backtest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def holiday_features(spark: SparkSession, root: str) -> DataFrame:
-    daily = inputs.daily_readings(spark, root)
+    daily = inputs.daily_readings(spark, root, [])
     return calendar_ops.holiday_features(daily, inputs.raw(spark, root, "areas"), inputs.raw(spark, root, "networks"), inputs.raw(spark, root, "holidays"))
 
 
 def intervention_flags(spark: SparkSession, root: str) -> DataFrame:
-    return calendar_ops.intervention_flags(inputs.daily_readings(spark, root), inputs.raw(spark, root, "interventions"))
+    return calendar_ops.intervention_flags(inputs.daily_readings(spark, root, []), inputs.raw(spark, root, "interventions"))
 
 
 def future_frame(spark: SparkSession, root: str, periods: int = 15) -> DataFrame:
-    return calendar_ops.future_frame(inputs.daily_readings(spark, root), KEYS, "date", periods)
+    return calendar_ops.future_frame(inputs.daily_readings(spark, root, []), KEYS, "date", periods)
 
 
 def changepoint_candidates(spark: SparkSession, root: str) -> DataFrame:
