@@ -54,6 +54,7 @@ KEYS = {
     "fill_constant_zero": ["area_code", "FECHA"],
     "regressor_scenario": ["area_code", "target_date"],
     "standardize_train_split": ["area_code", "Date"],
+    "profile_measures": ["area_code", "measure"],
 }
 
 

@@ -486,6 +486,27 @@ FROM m JOIN s USING (area_code)
 """
 
 
+PROFILE_MEASURES_SQL = f"""
+WITH d AS ({CLEAN_DAILY_SQL}),
+n AS (SELECT area_code, COUNT(*) AS n_rows FROM d GROUP BY 1)
+""" + "\nUNION ALL\n".join(
+    f"""SELECT s.area_code, '{m}' AS measure, n.n_rows, s.n_missing, s.n_distinct, s.n_zeros, s.mean, s.skewness, s.kurtosis, md.mode
+FROM (
+  SELECT area_code, COUNT(*) - COUNT({m}) AS n_missing, COUNT(DISTINCT {m}) AS n_distinct,
+         COUNT(CASE WHEN {m} = 0 THEN 1 END) AS n_zeros, AVG({m}) AS mean,
+         CASE WHEN VAR_POP({m}) > 0 THEN AVG(power({m} - m1, 3)) / power(VAR_POP({m}), 1.5) END AS skewness,
+         CASE WHEN VAR_POP({m}) > 0 THEN AVG(power({m} - m1, 4)) / power(VAR_POP({m}), 2) - 3 END AS kurtosis
+  FROM (SELECT *, AVG({m}) OVER (PARTITION BY area_code) AS m1 FROM d) GROUP BY 1
+) s
+JOIN n USING (area_code)
+LEFT JOIN (
+  SELECT area_code, {m} AS mode FROM (SELECT area_code, {m}, COUNT(*) AS c FROM d WHERE {m} IS NOT NULL GROUP BY 1, 2)
+  QUALIFY row_number() OVER (PARTITION BY area_code ORDER BY c DESC, {m} ASC) = 1
+) md USING (area_code)"""
+    for m in DAILY_MEASURES
+)
+
+
 # Job name -> SQL stating its result.
 REFERENCE_SQL = {
     "ingest_hourly_readings": CLEAN_HOURLY_SQL,
@@ -535,4 +556,5 @@ REFERENCE_SQL = {
     "fill_constant_zero": FILL_CONSTANT_ZERO_SQL,
     "regressor_scenario": REGRESSOR_SCENARIO_SQL,
     "standardize_train_split": STANDARDIZE_TRAIN_SPLIT_SQL,
+    "profile_measures": PROFILE_MEASURES_SQL,
 }
