@@ -119,3 +119,32 @@ def test_sequence_windows_match_brute_force(spark, monkeypatch):
     for (_, rows, y), x, gy in zip(expected, got["x"], got["y"]):
         np.testing.assert_allclose(np.array([list(r) for r in x], dtype=float), np.array(rows), rtol=1e-9)
         assert abs(gy - y) < 1e-9
+
+
+def test_kalman_likelihood_matches_dense_gaussian():
+    """The exact state-space likelihood equals the dense multivariate normal one."""
+    import math
+
+    from tsfleet.models.arima import ArimaSpec, fit_arima
+
+    rng = np.random.default_rng(7)
+    e = rng.normal(size=120)
+    w = np.zeros(120)
+    for t in range(1, 120):
+        w[t] = 0.6 * w[t - 1] + e[t] - 0.3 * e[t - 1]
+    y = w + 3.0
+    fit = fit_arima(y, ArimaSpec(p=2, q=1, mean=True))
+    N = 3000
+    psi = np.zeros(N)
+    psi[0] = 1.0
+    for j in range(1, N):
+        v = fit.theta[j - 1] if j - 1 < len(fit.theta) else 0.0
+        for i in range(1, min(j, len(fit.phi)) + 1):
+            v += fit.phi[i - 1] * psi[j - i]
+        psi[j] = v
+    g = np.array([psi[: N - k] @ psi[k:] for k in range(120)]) * fit.sigma2
+    S = np.array([[g[abs(i - j)] for j in range(120)] for i in range(120)])
+    L = np.linalg.cholesky(S)
+    z = np.linalg.solve(L, y - fit.mu)
+    dense = -0.5 * (120 * math.log(2 * math.pi) + 2 * np.sum(np.log(np.diag(L))) + z @ z)
+    assert abs(dense - fit.loglik) < 1e-6

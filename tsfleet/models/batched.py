@@ -156,12 +156,19 @@ def concentrated_loglik(W: np.ndarray, phis, thetas, nobs) -> tuple[np.ndarray,
 
 
 def nelder_mead_steps(x0, step=0.3, max_iter=400, xtol=1e-6, ftol=1e-9):
-    """Nelder-Mead as a generator: yields lists of points, receives their values, returns (x, f)."""
+    """Nelder-Mead as a generator: yields lists of points, receives their values, returns (x, f).
+
+    Uses the dimension-adaptive coefficients of Gao and Han (2012), which keep
+    the simplex from stalling in the 5-10 dimensional ARMA searches. Each
+    iteration asks for reflection, expansion and both contractions at once,
+    so lock-step searches need one batched evaluation per iteration.
+    """
     x0 = np.asarray(x0, dtype=float)
     n = len(x0)
     if n == 0:
         f = yield [x0]
         return x0, f[0]
+    alpha, beta, gamma, delta = 1.0, 1.0 + 2.0 / n, 0.75 - 1.0 / (2.0 * n), 1.0 - 1.0 / n
     simplex = [x0]
     for i in range(n):
         x = x0.copy()
@@ -175,10 +182,11 @@ def nelder_mead_steps(x0, step=0.3, max_iter=400, xtol=1e-6, ftol=1e-9):
         if np.max(np.abs(simplex[1:] - simplex[0])) < xtol and np.max(np.abs(fvals[1:] - fvals[0])) < ftol:
             break
         centroid = simplex[:-1].mean(axis=0)
-        xr = centroid + (centroid - simplex[-1])
-        xe = centroid + 2.0 * (centroid - simplex[-1])
-        xc_out = centroid + 0.5 * (xr - centroid)
-        xc_in = centroid + 0.5 * (simplex[-1] - centroid)
+        d = centroid - simplex[-1]
+        xr = centroid + alpha * d
+        xe = centroid + beta * d
+        xc_out = centroid + gamma * alpha * d
+        xc_in = centroid - gamma * d
         fr, fe, fco, fci = (yield [xr, xe, xc_out, xc_in])
         if fr < fvals[0]:
             if fe < fr:
@@ -192,7 +200,7 @@ def nelder_mead_steps(x0, step=0.3, max_iter=400, xtol=1e-6, ftol=1e-9):
             if fc < min(fr, fvals[-1]):
                 simplex[-1], fvals[-1] = xc, fc
             else:
-                simplex[1:] = simplex[0] + 0.5 * (simplex[1:] - simplex[0])
+                simplex[1:] = simplex[0] + delta * (simplex[1:] - simplex[0])
                 fvals[1:] = np.array((yield list(simplex[1:])), dtype=float)
     best = int(np.argmin(fvals))
     return simplex[best], float(fvals[best])
