@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from tsfleet.session import ship_package
+from tsfleet.session import ship_package, spread_by_key
 from tsfleet.functions.distributions import t_two_sided_col
 from tsfleet.operators.missing import series_window
 from tsfleet.operators.transform import pct_change
@@ -160,4 +160,4 @@ def cross_correlation(pairs: DataFrame, group_cols: Sequence[str], ts: str, min_
         return res[[*group_cols, "lags", "corr"]]
 
     ship_package(pairs.sparkSession)
-    return pairs.groupBy(*group_cols).applyInPandas(run, schema)
+    return spread_by_key(pairs, group_cols).groupBy(*group_cols).applyInPandas(run, schema)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from tsfleet.session import ship_package
+from tsfleet.session import ship_package, spread_by_key
 from tsfleet.operators.missing import series_window
 
 
@@ -98,7 +98,7 @@ def periodogram(df: DataFrame, keys: Sequence[str], ts: str, col: str) -> DataFr
         return res
 
     ship_package(df.sparkSession)
-    return df.select(*keys, ts, col).groupBy(*keys).applyInPandas(run, schema)
+    return spread_by_key(df.select(*keys, ts, col), keys).groupBy(*keys).applyInPandas(run, schema)
 
 
 def stl(df: DataFrame, keys: Sequence[str], ts: str, col: str, period: int) -> DataFrame:
@@ -122,4 +122,4 @@ def stl(df: DataFrame, keys: Sequence[str], ts: str, col: str, period: int) -> D
         return out
 
     ship_package(df.sparkSession)
-    return df.select(*keys, ts, col).groupBy(*keys).applyInPandas(run, schema)
+    return spread_by_key(df.select(*keys, ts, col), keys).groupBy(*keys).applyInPandas(run, schema)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from tsfleet.models.arima import ArimaSpec, coefficient_table, fit_arima, fitted_one_step, forecast
-from tsfleet.session import ship_package
+from tsfleet.session import ship_package, spread_by_key
 
 Z_95 = 1.959964
 
@@ -52,7 +52,7 @@ def fit_arma_models(df: DataFrame, keys: Sequence[str], ts: str, col: str, p: in
         row.update(n=len(y), mu=None, ar=None, ma=None, sigma2=None, loglik=None, aic=None, status="failed")
         if len(y) >= min_n:
             try:
-                fit = fit_arima(y, ArimaSpec(p=p, q=q, mean=True), restarts=1, max_iter=1000)
+                fit = fit_arima(y, ArimaSpec(p=p, q=q, mean=True), restarts=1, max_iter=600)
             except Exception:
                 fit = None
             if fit is not None and fit.ok:
@@ -60,7 +60,7 @@ def fit_arma_models(df: DataFrame, keys: Sequence[str], ts: str, col: str, p: in
         return pd.DataFrame([row], columns=schema.fieldNames())
 
     ship_package(df.sparkSession)
-    return df.select(*keys, ts, col).groupBy(*keys).applyInPandas(run, schema)
+    return spread_by_key(df.select(*keys, ts, col), keys).groupBy(*keys).applyInPandas(run, schema)
 
 
 def fit_seasonal_models(df: DataFrame, keys: Sequence[str], ts: str, col: str, season: int = 4, min_n: int = 12) -> DataFrame:
@@ -95,7 +95,7 @@ def fit_seasonal_models(df: DataFrame, keys: Sequence[str], ts: str, col: str, s
         return pd.DataFrame([row], columns=schema.fieldNames())
 
     ship_package(df.sparkSession)
-    return df.select(*keys, ts, col).groupBy(*keys).applyInPandas(run, schema)
+    return spread_by_key(df.select(*keys, ts, col), keys).groupBy(*keys).applyInPandas(run, schema)
 
 
 class RegressionArima:
@@ -168,7 +168,7 @@ def fit_regression_models(df: DataFrame, keys: Sequence[str], ts: str, model: Re
         return pd.DataFrame([row], columns=names)
 
     ship_package(df.sparkSession)
-    return df.select(*keys, ts, model.target, *model.xreg).groupBy(*keys).applyInPandas(run, schema)
+    return spread_by_key(df.select(*keys, ts, model.target, *model.xreg), keys).groupBy(*keys).applyInPandas(run, schema)
 
 
 def model_summaries(df: DataFrame, keys: Sequence[str], ts: str, model: RegressionArima, coef_names: Sequence[str]) -> DataFrame:
@@ -211,7 +211,7 @@ def model_summaries(df: DataFrame, keys: Sequence[str], ts: str, model: Regressi
         return res
 
     ship_package(df.sparkSession)
-    return df.select(*keys, ts, model.target, *model.xreg).groupBy(*keys).applyInPandas(run, schema)
+    return spread_by_key(df.select(*keys, ts, model.target, *model.xreg), keys).groupBy(*keys).applyInPandas(run, schema)
 
 
 def in_sample_predictions(df: DataFrame, keys: Sequence[str], ts: str, model: RegressionArima) -> DataFrame:
@@ -234,7 +234,7 @@ def in_sample_predictions(df: DataFrame, keys: Sequence[str], ts: str, model: Re
         return res
 
     ship_package(df.sparkSession)
-    return df.select(*keys, ts, model.target, *model.xreg).groupBy(*keys).applyInPandas(run, schema)
+    return spread_by_key(df.select(*keys, ts, model.target, *model.xreg), keys).groupBy(*keys).applyInPandas(run, schema)
 
 
 def future_forecasts(history: DataFrame, future: DataFrame, keys: Sequence[str], ts: str, model: RegressionArima, horizon: int, z: float = Z_95) -> DataFrame:
@@ -272,8 +272,8 @@ def future_forecasts(history: DataFrame, future: DataFrame, keys: Sequence[str],
         return res
 
     ship_package(history.sparkSession)
-    h = history.select(*keys, ts, model.target, *model.xreg).groupBy(*keys)
-    f = future.select(*keys, "ds", *model.xreg).groupBy(*keys)
+    h = spread_by_key(history.select(*keys, ts, model.target, *model.xreg), keys).groupBy(*keys)
+    f = spread_by_key(future.select(*keys, "ds", *model.xreg), keys).groupBy(*keys)
     return h.cogroup(f).applyInPandas(run, schema)
 
 
@@ -317,7 +317,7 @@ def fold_forecasts(folds: DataFrame, keys: Sequence[str], ts: str, model_fn: Cal
         return res[names]
 
     ship_package(folds.sparkSession)
-    return folds.select(*keys, "cutoff", ts, "split", "y", *extra_cols).groupBy(*keys, "cutoff").applyInPandas(run, schema)
+    return spread_by_key(folds.select(*keys, "cutoff", ts, "split", "y", *extra_cols), [*keys, "cutoff"]).groupBy(*keys, "cutoff").applyInPandas(run, schema)
 
 
 def walk_forward_arima(
@@ -398,8 +398,8 @@ def walk_forward_arima(
         return pd.DataFrame(out, columns=names)
 
     ship_package(rows.sparkSession)
-    g_rows = base.groupBy(*keys)
-    g_folds = ends.select(*keys, "cutoff", "end_pos").groupBy(*keys)
+    g_rows = spread_by_key(base, keys).groupBy(*keys)
+    g_folds = spread_by_key(ends.select(*keys, "cutoff", "end_pos"), keys).groupBy(*keys)
     return g_rows.cogroup(g_folds).applyInPandas(run, schema)
 
 
@@ -427,7 +427,7 @@ def feature_importance(df: DataFrame, keys: Sequence[str], target: str, features
         return res
 
     ship_package(df.sparkSession)
-    return clean.groupBy(*keys).applyInPandas(run, schema)
+    return spread_by_key(clean, keys).groupBy(*keys).applyInPandas(run, schema)
 
 
 def _days(values) -> np.ndarray:
@@ -509,7 +509,7 @@ def fit_trend_seasonal_models(df: DataFrame, keys: Sequence[str], ts: str, targe
         return pd.DataFrame([row], columns=names)
 
     ship_package(df.sparkSession)
-    return df.select(*cols).groupBy(*keys).applyInPandas(run, schema)
+    return spread_by_key(df.select(*cols), keys).groupBy(*keys).applyInPandas(run, schema)
 
 
 def forecast_trend_seasonal(history: DataFrame, future: DataFrame, keys: Sequence[str], ts: str, target: str, regressors=(), holiday_col: str | None = "holiday_name", n_changepoints: int = 30, changepoint_range: float = 0.95) -> DataFrame:
@@ -540,7 +540,7 @@ def forecast_trend_seasonal(history: DataFrame, future: DataFrame, keys: Sequenc
     ship_package(history.sparkSession)
     # Fresh column identities on the future side: it is usually derived from the history.
     fut = future.select(*[F.col(c).alias(c) for c in fcols])
-    return history.select(*hcols).groupBy(*keys).cogroup(fut.groupBy(*keys)).applyInPandas(run, schema)
+    return spread_by_key(history.select(*hcols), keys).groupBy(*keys).cogroup(spread_by_key(fut, keys).groupBy(*keys)).applyInPandas(run, schema)
 
 
 def trend_seasonal_fold_model(ts: str, regressors=(), holiday_col: str | None = "holiday_name"):
@@ -600,4 +600,4 @@ def lstm_per_series(windows: DataFrame, keys: Sequence[str], units: int = 32, le
         return out[names]
 
     ship_package(windows.sparkSession)
-    return windows.select(*keys, "i", "x", "y", "split").groupBy(*keys).applyInPandas(run, schema)
+    return spread_by_key(windows.select(*keys, "i", "x", "y", "split"), keys).groupBy(*keys).applyInPandas(run, schema)

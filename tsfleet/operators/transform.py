@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tsfleet.session import ship_package
+from tsfleet.session import ship_package, spread_by_key
 from tsfleet.functions.cleaning import safe_log, safe_sqrt
 from tsfleet.operators.missing import interpolate, series_window
 
@@ -213,4 +213,4 @@ def yeo_johnson(df: DataFrame, keys: Sequence[str], ts: str, col: str, out: str
         return res
 
     ship_package(df.sparkSession)
-    return df.select(*keys, ts, col).groupBy(*keys).applyInPandas(fit, schema)
+    return spread_by_key(df.select(*keys, ts, col), keys).groupBy(*keys).applyInPandas(fit, schema)

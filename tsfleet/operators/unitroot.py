@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
-from tsfleet.session import ship_package
+from tsfleet.session import ship_package, spread_by_key
 from tsfleet.functions.distributions import normal_cdf
 
 # MacKinnon (2010) response-surface coefficients (b0, b1, b2, b3) for the
@@ -188,7 +188,7 @@ def _per_series(df: DataFrame, keys: Sequence[str], ts: str, col: str, fn, field
         return pd.DataFrame([row], columns=[*keys, *names])
 
     ship_package(df.sparkSession)
-    return df.select(*keys, ts, col).groupBy(*keys).applyInPandas(run, schema)
+    return spread_by_key(df.select(*keys, ts, col), keys).groupBy(*keys).applyInPandas(run, schema)
 
 
 def adf(df: DataFrame, keys: Sequence[str], ts: str, col: str) -> DataFrame:

@@ -81,3 +81,20 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def spread_by_key(df, keys):
+    """Hash-partition ``df`` by ``keys`` into as many partitions as the cluster runs tasks.
+
+    Grouped pandas stages are compute-bound while their input is small, so
+    adaptive execution would merge their shuffle partitions by size and run
+    the fits of many series in one task. An explicit repartition keeps one
+    task per slot; the grouping that follows reuses this partitioning.
+    """
+    spark = df.sparkSession
+    try:
+        configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        configured = 0
+    n = max(configured, spark.sparkContext.defaultParallelism, 1)
+    return df.repartition(n, *keys)
