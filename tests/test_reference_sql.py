@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import assert_frames_match, assert_types_match, duck, duck_types
-from tsfleet.plans import jobs
+from tsfleet.plans import jobs, report_jobs
 from tsfleet.plans.reference_sql import REFERENCE_SQL
 
 KEYS = {
@@ -55,6 +55,9 @@ KEYS = {
     "regressor_scenario": ["area_code", "target_date"],
     "standardize_train_split": ["area_code", "Date"],
     "profile_measures": ["area_code", "measure"],
+    "seasonality_report": ["area_code"],
+    "hourly_station_backtest": ["area_code", "test_start"],
+    "box_stats_by_day_bucket": ["area_code", "grouping", "label"],
 }
 
 
@@ -65,6 +68,7 @@ def test_job_matches_sql(spark, data_dir, name, scale):
 
     root = os.path.join(data_dir, scale)
     expected = duck(root, REFERENCE_SQL[name])
-    got = getattr(jobs, name)(spark, root)
+    module = jobs if hasattr(jobs, name) else report_jobs
+    got = getattr(module, name)(spark, root)
     assert_types_match(got, duck_types(root, REFERENCE_SQL[name]))
     assert_frames_match(got, expected, KEYS[name])

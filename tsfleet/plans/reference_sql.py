@@ -507,6 +507,44 @@ LEFT JOIN (
 )
 
 
+SEASONALITY_REPORT_SQL = f"""
+SELECT area_code, COUNT(*) AS n,
+       CASE WHEN COUNT(*) < 730 THEN 'too_short' WHEN MIN(y) <= 0 THEN 'additive_only' ELSE 'both' END AS status
+FROM ({SERIES_S_SQL}) GROUP BY 1
+"""
+
+_FALLBACK_SERIES = f"""
+SELECT area_code, FECHA AS "Date", PM_CENTRO_final AS y FROM ({STATION_FALLBACK_SQL}) WHERE PM_CENTRO_final IS NOT NULL
+"""
+
+HOURLY_STATION_BACKTEST_SQL = (
+    BACKTEST_NAIVE_SQL.replace(f"WITH s AS ({SERIES_S_SQL})", f"WITH s AS ({_FALLBACK_SERIES})", 1).replace("'PM_CENTRO' AS series_name", "'PM_CENTRO_final' AS series_name")
+)
+
+BOX_STATS_BY_DAY_BUCKET_SQL = f"""
+WITH c AS ({CALENDAR_FEATURES_SQL}),
+d AS ({HOURLY_TO_DAILY_SQL}),
+v AS (
+  SELECT c.area_code, 'day_bucket' AS grouping, c.day_bucket AS label, d.TEMPERATURE AS x FROM c JOIN d USING (area_code, FECHA) WHERE d.TEMPERATURE IS NOT NULL
+  UNION ALL
+  SELECT c.area_code, 'weekday' AS grouping, c.weekday_label AS label, d.TEMPERATURE AS x FROM c JOIN d USING (area_code, FECHA) WHERE d.TEMPERATURE IS NOT NULL
+),
+q AS (
+  SELECT area_code, grouping, label, COUNT(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3
+  FROM v GROUP BY 1, 2, 3
+),
+w AS (
+  SELECT q.*, q3 - q1 AS iqr,
+         (SELECT MIN(x) FROM v WHERE v.area_code = q.area_code AND v.grouping = q.grouping AND v.label = q.label AND x >= q.q1 - 1.5 * (q.q3 - q.q1)) AS whisker_low,
+         (SELECT MAX(x) FROM v WHERE v.area_code = q.area_code AND v.grouping = q.grouping AND v.label = q.label AND x <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_high
+  FROM q
+)
+SELECT area_code, grouping, label, n, q1, median, q3, iqr, whisker_low, whisker_high,
+       (SELECT COUNT(*) FROM v WHERE v.area_code = w.area_code AND v.grouping = w.grouping AND v.label = w.label AND (x < w.whisker_low OR x > w.whisker_high)) AS n_outliers
+FROM w
+"""
+
+
 # Job name -> SQL stating its result.
 REFERENCE_SQL = {
     "ingest_hourly_readings": CLEAN_HOURLY_SQL,
@@ -557,4 +595,7 @@ REFERENCE_SQL = {
     "regressor_scenario": REGRESSOR_SCENARIO_SQL,
     "standardize_train_split": STANDARDIZE_TRAIN_SPLIT_SQL,
     "profile_measures": PROFILE_MEASURES_SQL,
+    "seasonality_report": SEASONALITY_REPORT_SQL,
+    "hourly_station_backtest": HOURLY_STATION_BACKTEST_SQL,
+    "box_stats_by_day_bucket": BOX_STATS_BY_DAY_BUCKET_SQL,
 }
