@@ -1,4 +1,4 @@
-"""Declared schemas of the air-quality feeds and their reference tables."""
+"""Declared schemas of the air-quality feeds and their lookup tables."""
 
 from pyspark.sql.types import (
     BooleanType,
