@@ -122,3 +122,31 @@ def test_arima_recovers_planted_coefficients():
     fit = fit_arima(y, ArimaSpec(p=1, q=1), X=x[:, None])
     assert fit.ok
     assert abs(fit.phi[0] - 0.7) < 0.06 and abs(fit.theta[0] - 0.4) < 0.06 and abs(fit.beta[0] - 2.0) < 0.06
+
+
+def test_approximate_profile_and_quantiles_within_bounds(spark, sf01):
+    """Sketch results against exact ranks on the clean hourly table."""
+    from tsfleet.plans import inputs, jobs
+
+    clean = inputs.clean_hourly_rows(spark, sf01, ["PM_CENTRO", "TEMPERATURE"]).toPandas()
+    prof = jobs.profile_measures_approx(spark, sf01).toPandas()
+    for r in prof[prof.measure.isin(["PM_CENTRO", "TEMPERATURE"])].itertuples():
+        vals = np.sort(clean.loc[clean.area_code == r.area_code, r.measure].dropna().to_numpy())
+        if len(vals) == 0:
+            assert pd.isna(r.approx_median)
+            continue
+        exact = len(np.unique(vals))
+        assert abs(r.approx_distinct - exact) <= 0.05 * exact
+        lo, hi = np.searchsorted(vals, r.approx_median, "left"), np.searchsorted(vals, r.approx_median, "right")
+        mid = (len(vals) - 1) / 2
+        assert min(abs(lo - mid), abs(hi - 1 - mid)) <= 0.01 * len(vals) + 1
+    q = jobs.network_pm_quantiles_approx(spark, sf01).toPandas()
+    clean_n = inputs.clean_hourly_rows(spark, sf01, ["PM_CENTRO"]).toPandas()
+    clean_n["ym"] = pd.to_datetime(clean_n["ts"]).dt.strftime("%Y-%m")
+    for r in q.itertuples():
+        vals = np.sort(clean_n[(clean_n.network_code == r.network_code) & (clean_n.ym == r.ym)]["PM_CENTRO"].dropna().to_numpy())
+        assert r.n == len(vals)
+        for p, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            target = int(np.ceil(p * len(vals)))
+            lo, hi = np.searchsorted(vals, v, "left") + 1, np.searchsorted(vals, v, "right")
+            assert min(abs(lo - target), abs(hi - target)) <= 0.01 * len(vals) + 1
