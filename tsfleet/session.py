@@ -71,7 +71,13 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(shared_dir(spark), "pyfiles", f"tsfleet-{uuid.uuid4().hex[:8]}.zip")
+    base = shared_dir(spark)
+    if "://" in base and not base.startswith("file://"):
+        # A remote shared folder is not writable with local file calls; the zip is
+        # only the source of addPyFile, which copies it to every executor itself.
+        base = tempfile.mkdtemp(prefix="tsfleet-pyfiles-")
+    base = base[len("file://") :] if base.startswith("file://") else base
+    target = os.path.join(base, "pyfiles", f"tsfleet-{uuid.uuid4().hex[:8]}.zip")
     os.makedirs(os.path.dirname(target), exist_ok=True)
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, files in os.walk(pkg_dir):
