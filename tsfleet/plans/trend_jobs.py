@@ -7,7 +7,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tsfleet.functions.cleaning import safe_log
 from tsfleet.operators import evaluate, forecasting
 from tsfleet.plans import inputs
 from tsfleet.plans.jobs import TEST_START, latest_outlook
@@ -83,5 +82,3 @@ def backtest_trend_seasonal(spark: SparkSession, root: str) -> DataFrame:
     fc = spark.read.parquet(path)
     return evaluate.backtest_metrics(fc, KEYS, "Date", TARGET, "TREND_SEASONAL", 5).select("area_code", *evaluate.BACKTEST_COLUMNS)
 
-
-__all__ = ["safe_log"]

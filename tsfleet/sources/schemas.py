@@ -1,7 +1,6 @@
 """Declared schemas of the air-quality feeds and their lookup tables."""
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -135,7 +134,6 @@ __all__ = [
     "AIR_DAILY",
     "AIR_HOURLY",
     "AREAS",
-    "BooleanType",
     "DAILY_MEASURES",
     "HOLIDAYS",
     "HOURLY_MEASURES",
