@@ -58,6 +58,7 @@ KEYS = {
     "seasonality_report": ["area_code"],
     "hourly_station_backtest": ["area_code", "test_start"],
     "box_stats_by_day_bucket": ["area_code", "grouping", "label"],
+    "jarque_bera_test": ["area_code"],
 }
 
 

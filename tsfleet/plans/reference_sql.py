@@ -545,6 +545,28 @@ FROM w
 """
 
 
+_WEEKLY_RESIDUALS = f"""
+SELECT area_code, week_end, e FROM (
+  SELECT area_code, week_end, PM_CENTRO - lag(PM_CENTRO) OVER (PARTITION BY area_code ORDER BY week_end) AS e
+  FROM ({HOURLY_TO_WEEKLY_SQL}) WHERE PM_CENTRO IS NOT NULL
+) WHERE e IS NOT NULL
+"""
+
+JARQUE_BERA_SQL = f"""
+WITH r AS (SELECT *, AVG(e) OVER (PARTITION BY area_code) AS m FROM ({_WEEKLY_RESIDUALS})),
+mo AS (
+  SELECT area_code, COUNT(*) AS n, AVG(power(e - m, 2)) AS m2, AVG(power(e - m, 3)) AS m3, AVG(power(e - m, 4)) AS m4
+  FROM r GROUP BY 1
+),
+st AS (
+  SELECT area_code, n,
+         CASE WHEN n >= 2 AND m2 > 0 THEN n / 6.0 * (power(m3 / power(m2, 1.5), 2) + power(m4 / power(m2, 2) - 3, 2) / 4.0) END AS statistic
+  FROM mo
+)
+SELECT area_code, n, statistic, exp(-statistic / 2) AS p_value FROM st
+"""
+
+
 # Job name -> SQL stating its result.
 REFERENCE_SQL = {
     "ingest_hourly_readings": CLEAN_HOURLY_SQL,
@@ -598,4 +620,5 @@ REFERENCE_SQL = {
     "seasonality_report": SEASONALITY_REPORT_SQL,
     "hourly_station_backtest": HOURLY_STATION_BACKTEST_SQL,
     "box_stats_by_day_bucket": BOX_STATS_BY_DAY_BUCKET_SQL,
+    "jarque_bera_test": JARQUE_BERA_SQL,
 }
