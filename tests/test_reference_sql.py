@@ -59,6 +59,7 @@ KEYS = {
     "hourly_station_backtest": ["area_code", "test_start"],
     "box_stats_by_day_bucket": ["area_code", "grouping", "label"],
     "jarque_bera_test": ["area_code"],
+    "kpss_test": ["area_code"],
 }
 
 

@@ -567,6 +567,40 @@ SELECT area_code, n, statistic, exp(-statistic / 2) AS p_value FROM st
 """
 
 
+KPSS_SQL = f"""
+WITH s AS (
+  SELECT *, y - AVG(y) OVER (PARTITION BY area_code) AS e, COUNT(*) OVER (PARTITION BY area_code) AS n FROM ({SERIES_S_SQL})
+),
+c AS (SELECT *, SUM(e) OVER (PARTITION BY area_code ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS S FROM s),
+b AS (
+  SELECT area_code, MIN(n) AS n, SUM(e * e) AS s0, SUM(S * S) AS ss,
+         CAST(LEAST(ceil(12 * power(MIN(n) / 100.0, 0.25)), MIN(n) - 1) AS INTEGER) AS L
+  FROM c GROUP BY 1
+),
+l AS (SELECT area_code, CAST(unnest(generate_series(1, GREATEST(L, 1))) AS INTEGER) AS k, L FROM b),
+p AS (
+  SELECT l.area_code, SUM(CASE WHEN l.k <= l.L THEN (1 - l.k / (l.L + 1.0)) * a.e * z.e ELSE 0 END) AS acc
+  FROM l JOIN s a ON a.area_code = l.area_code AND a.t >= l.k
+         JOIN s z ON z.area_code = l.area_code AND z.t = a.t - l.k
+  GROUP BY 1
+),
+st AS (
+  SELECT b.area_code, b.L AS lags,
+         CASE WHEN b.s0 > 0 THEN b.ss / (b.n * b.n * ((b.s0 + 2 * COALESCE(p.acc, 0)) / b.n)) END AS statistic
+  FROM b LEFT JOIN p USING (area_code)
+)
+SELECT area_code, statistic,
+       CASE WHEN statistic IS NULL THEN NULL
+            WHEN statistic <= 0.347 THEN CAST(0.10 AS DOUBLE)
+            WHEN statistic <= 0.463 THEN 0.10 + (statistic - 0.347) * (0.05 - 0.10) / (0.463 - 0.347)
+            WHEN statistic <= 0.574 THEN 0.05 + (statistic - 0.463) * (0.025 - 0.05) / (0.574 - 0.463)
+            WHEN statistic <= 0.739 THEN 0.025 + (statistic - 0.574) * (0.01 - 0.025) / (0.739 - 0.574)
+            ELSE CAST(0.01 AS DOUBLE) END AS p_value,
+       lags, CAST(0.347 AS DOUBLE) AS crit_10, CAST(0.463 AS DOUBLE) AS crit_5, CAST(0.574 AS DOUBLE) AS crit_2_5, CAST(0.739 AS DOUBLE) AS crit_1
+FROM st
+"""
+
+
 # Job name -> SQL stating its result.
 REFERENCE_SQL = {
     "ingest_hourly_readings": CLEAN_HOURLY_SQL,
@@ -621,4 +655,5 @@ REFERENCE_SQL = {
     "hourly_station_backtest": HOURLY_STATION_BACKTEST_SQL,
     "box_stats_by_day_bucket": BOX_STATS_BY_DAY_BUCKET_SQL,
     "jarque_bera_test": JARQUE_BERA_SQL,
+    "kpss_test": KPSS_SQL,
 }
