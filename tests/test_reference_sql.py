@@ -60,6 +60,7 @@ KEYS = {
     "box_stats_by_day_bucket": ["area_code", "grouping", "label"],
     "jarque_bera_test": ["area_code"],
     "kpss_test": ["area_code"],
+    "cross_correlation": ["area_code", "driver", "lags"],
 }
 
 

@@ -601,6 +601,44 @@ FROM st
 """
 
 
+_DRIVERS = ["DEW_POINT", "HUMIDITY", "TEMPERATURE", "WIND_SPEED", "PRECIPITAITON", "COMMULATIVE_PRECIPITATION"]
+_W_CARRY = "OVER (PARTITION BY area_code ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+_W_PREV = "OVER (PARTITION BY area_code ORDER BY date)"
+
+# Daily percentage changes (last value carried forward) of PM_CENTRO and each driver, long by driver.
+_CHANGE_PAIRS = f"""
+WITH f AS (
+  SELECT area_code, date, {", ".join(f"last_value({c} IGNORE NULLS) {_W_CARRY} AS f_{c}" for c in ["PM_CENTRO", *_DRIVERS])}
+  FROM ({MODEL_READY_SQL})
+),
+pc AS (
+  SELECT area_code, date, {", ".join(f"CASE WHEN lag(f_{c}) {_W_PREV} <> 0 THEN f_{c} / lag(f_{c}) {_W_PREV} - 1 END AS pc_{c}" for c in ["PM_CENTRO", *_DRIVERS])}
+  FROM f
+),
+l AS (
+""" + "\nUNION ALL\n".join(f"  SELECT area_code, '{d}' AS driver, date, pc_PM_CENTRO AS x, pc_{d} AS y FROM pc" for d in _DRIVERS) + """
+)
+SELECT area_code, driver, date, x, y, row_number() OVER (PARTITION BY area_code, driver ORDER BY date) - 1 AS t,
+       COUNT(*) OVER (PARTITION BY area_code, driver) AS n
+FROM l WHERE x IS NOT NULL AND y IS NOT NULL
+"""
+
+CROSS_CORRELATION_SQL = f"""
+WITH p AS ({_CHANGE_PAIRS}),
+s AS (SELECT area_code, driver, MIN(n) AS n, GREATEST(20, MIN(n) // 10) AS m, SUM(x * x) AS sxx, SUM(y * y) AS syy FROM p GROUP BY 1, 2),
+g AS (SELECT area_code, driver, n, m, sxx, syy, CAST(unnest(generate_series(-m, m)) AS INTEGER) AS lags FROM s WHERE n > m),
+j AS (
+  SELECT g.area_code, g.driver, g.lags, SUM(a.x * b.y) AS num
+  FROM g JOIN p b ON b.area_code = g.area_code AND b.driver = g.driver
+         JOIN p a ON a.area_code = g.area_code AND a.driver = g.driver AND a.t = b.t + g.lags
+  GROUP BY 1, 2, 3
+)
+SELECT g.area_code, g.driver, g.lags,
+       CASE WHEN g.sxx > 0 AND g.syy > 0 THEN COALESCE(j.num, 0) / sqrt(g.sxx * g.syy) END AS corr
+FROM g LEFT JOIN j USING (area_code, driver, lags)
+"""
+
+
 # Job name -> SQL stating its result.
 REFERENCE_SQL = {
     "ingest_hourly_readings": CLEAN_HOURLY_SQL,
@@ -656,4 +694,5 @@ REFERENCE_SQL = {
     "box_stats_by_day_bucket": BOX_STATS_BY_DAY_BUCKET_SQL,
     "jarque_bera_test": JARQUE_BERA_SQL,
     "kpss_test": KPSS_SQL,
+    "cross_correlation": CROSS_CORRELATION_SQL,
 }
