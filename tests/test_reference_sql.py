@@ -61,6 +61,7 @@ KEYS = {
     "jarque_bera_test": ["area_code"],
     "kpss_test": ["area_code"],
     "cross_correlation": ["area_code", "driver", "lags"],
+    "series_transform": ["area_code", "date"],
 }
 
 

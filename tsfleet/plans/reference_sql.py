@@ -639,6 +639,35 @@ FROM g LEFT JOIN j USING (area_code, driver, lags)
 """
 
 
+SERIES_TRANSFORM_SQL = f"""
+WITH z AS (
+  SELECT area_code, date, CASE WHEN PM_CENTRO = 0 THEN NULL ELSE PM_CENTRO END AS v,
+         row_number() OVER (PARTITION BY area_code ORDER BY date) AS pos
+  FROM ({CLEAN_DAILY_SQL})
+),
+n AS (
+  SELECT *, last_value(v IGNORE NULLS) {_W_ASC} AS pv, last_value(CASE WHEN v IS NOT NULL THEN pos END IGNORE NULLS) {_W_ASC} AS pp,
+         first_value(v IGNORE NULLS) {_W_DESC} AS nv, first_value(CASE WHEN v IS NOT NULL THEN pos END IGNORE NULLS) {_W_DESC} AS np
+  FROM z
+),
+i AS (
+  SELECT area_code, date, pos,
+         CASE WHEN v IS NOT NULL THEN v WHEN pv IS NOT NULL AND nv IS NOT NULL THEN pv + (nv - pv) * (pos - pp) / (np - pp) WHEN pv IS NOT NULL THEN pv END AS v
+  FROM n
+),
+o AS (SELECT area_code, CASE WHEN bool_or(v = 0) THEN 1.0 ELSE 0.0 END AS off FROM i GROUP BY 1),
+lg AS (SELECT i.area_code, i.date, i.pos, CASE WHEN i.v + o.off > 0 THEN ln(i.v + o.off) END AS v FROM i JOIN o USING (area_code)),
+df AS (SELECT area_code, date, pos, v - lag(v) OVER (PARTITION BY area_code ORDER BY pos) AS v FROM lg),
+ma AS (
+  SELECT area_code, date,
+         CASE WHEN COUNT(v) OVER (PARTITION BY area_code ORDER BY pos ROWS BETWEEN 1 PRECEDING AND CURRENT ROW) = 2
+              THEN AVG(v) OVER (PARTITION BY area_code ORDER BY pos ROWS BETWEEN 1 PRECEDING AND CURRENT ROW) END AS value
+  FROM df
+)
+SELECT area_code, date, value FROM ma WHERE value IS NOT NULL
+"""
+
+
 # Job name -> SQL stating its result.
 REFERENCE_SQL = {
     "ingest_hourly_readings": CLEAN_HOURLY_SQL,
@@ -695,4 +724,5 @@ REFERENCE_SQL = {
     "jarque_bera_test": JARQUE_BERA_SQL,
     "kpss_test": KPSS_SQL,
     "cross_correlation": CROSS_CORRELATION_SQL,
+    "series_transform": SERIES_TRANSFORM_SQL,
 }
