@@ -62,6 +62,9 @@ KEYS = {
     "kpss_test": ["area_code"],
     "cross_correlation": ["area_code", "driver", "lags"],
     "series_transform": ["area_code", "date"],
+    "upsert_hourly_readings": ["area_code", "ts"],
+    "stream_hourly_ingest": ["area_code", "ts"],
+    "stream_daily_rollup_watermark": ["area_code", "date"],
 }
 
 

@@ -668,6 +668,29 @@ SELECT area_code, date, value FROM ma WHERE value IS NOT NULL
 """
 
 
+WATERMARK_DAILY_SQL = f"""
+WITH tagged AS ({_TAGGED_HOURLY}),
+v AS (
+  SELECT DISTINCT row_no, area_code, CAST(d_ok AS TIMESTAMP) + to_hours(HOUR) AS ts, received_at,
+         CASE WHEN isnan(PM_CENTRO) THEN NULL ELSE PM_CENTRO END AS PM_CENTRO
+  FROM tagged WHERE reason IS NULL
+),
+r AS (
+  SELECT *, MAX(ts) OVER (ORDER BY received_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS ref
+  FROM v
+),
+f AS (SELECT *, ref IS NOT NULL AND ts < ref - INTERVAL 48 HOUR AS late FROM r),
+w AS (
+  SELECT * FROM f WHERE NOT late
+  QUALIFY row_number() OVER (PARTITION BY area_code, ts ORDER BY received_at DESC, row_no DESC) = 1
+),
+d AS (SELECT area_code, CAST(ts AS DATE) AS date, AVG(PM_CENTRO) AS pm_centro_mean, COUNT(*) AS n_hours FROM w GROUP BY 1, 2),
+l AS (SELECT area_code, CAST(ts AS DATE) AS date, COUNT(DISTINCT row_no) AS n_dropped_late FROM f WHERE late GROUP BY 1, 2)
+SELECT area_code, date, d.pm_centro_mean, COALESCE(d.n_hours, 0) AS n_hours, COALESCE(l.n_dropped_late, 0) AS n_dropped_late
+FROM d FULL OUTER JOIN l USING (area_code, date)
+"""
+
+
 # Job name -> SQL stating its result.
 REFERENCE_SQL = {
     "ingest_hourly_readings": CLEAN_HOURLY_SQL,
@@ -725,4 +748,7 @@ REFERENCE_SQL = {
     "kpss_test": KPSS_SQL,
     "cross_correlation": CROSS_CORRELATION_SQL,
     "series_transform": SERIES_TRANSFORM_SQL,
+    "upsert_hourly_readings": CLEAN_HOURLY_SQL,
+    "stream_hourly_ingest": CLEAN_HOURLY_SQL,
+    "stream_daily_rollup_watermark": WATERMARK_DAILY_SQL,
 }
