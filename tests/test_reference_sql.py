@@ -65,6 +65,7 @@ KEYS = {
     "upsert_hourly_readings": ["area_code", "ts"],
     "stream_hourly_ingest": ["area_code", "ts"],
     "stream_daily_rollup_watermark": ["area_code", "date"],
+    "periodogram": ["area_code", "k"],
 }
 
 

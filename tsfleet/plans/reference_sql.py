@@ -691,6 +691,19 @@ FROM d FULL OUTER JOIN l USING (area_code, date)
 """
 
 
+PERIODOGRAM_SQL = f"""
+WITH s AS (SELECT *, y - AVG(y) OVER (PARTITION BY area_code) AS x, COUNT(*) OVER (PARTITION BY area_code) AS n FROM ({SERIES_S_SQL})),
+k AS (SELECT DISTINCT area_code, n, CAST(unnest(generate_series(1, n // 2)) AS INTEGER) AS k FROM s WHERE n >= 2),
+f AS (
+  SELECT k.area_code, k.k, k.n, SUM(s.x * cos(2 * pi() * k.k * s.t / k.n)) AS re, SUM(s.x * sin(2 * pi() * k.k * s.t / k.n)) AS im
+  FROM k JOIN s USING (area_code) GROUP BY 1, 2, 3
+)
+SELECT area_code, k, k / CAST(n AS DOUBLE) AS freq,
+       CASE WHEN n % 2 = 0 AND k = n // 2 THEN (re * re + im * im) / n ELSE 2 * (re * re + im * im) / n END AS density
+FROM f
+"""
+
+
 # Job name -> SQL stating its result.
 REFERENCE_SQL = {
     "ingest_hourly_readings": CLEAN_HOURLY_SQL,
@@ -751,4 +764,5 @@ REFERENCE_SQL = {
     "upsert_hourly_readings": CLEAN_HOURLY_SQL,
     "stream_hourly_ingest": CLEAN_HOURLY_SQL,
     "stream_daily_rollup_watermark": WATERMARK_DAILY_SQL,
+    "periodogram": PERIODOGRAM_SQL,
 }
