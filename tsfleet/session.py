@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -29,10 +30,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir`` from the session. When it is unset, a
-    folder is only invented for a local master (tests, laptops); on a cluster
-    the setting is required, since a machine-local folder would not be seen
-    by other executors.
+    Reads ``spark.checkpoint.dir`` from the session, then the folder set with
+    ``SparkContext.setCheckpointDir``. When both are unset, a folder is only
+    invented for a local master (tests, laptops); on a cluster the setting is
+    required, since a machine-local folder would not be seen by other executors.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -43,10 +44,16 @@ def shared_dir(spark: SparkSession) -> str:
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
-    local = tempfile.mkdtemp(prefix="tsfleet-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tsfleet-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def local_path(folder: str) -> str | None:
+    """The path that plain file calls can use for ``folder``, or None when it lies in a remote store."""
+    parts = urlsplit(folder)
+    if parts.scheme in ("", "file"):
+        return parts.path
+    return None
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
@@ -71,12 +78,9 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    base = shared_dir(spark)
-    if "://" in base and not base.startswith("file://"):
-        # A remote shared folder is not writable with local file calls; the zip is
-        # only the source of addPyFile, which copies it to every executor itself.
-        base = tempfile.mkdtemp(prefix="tsfleet-pyfiles-")
-    base = base[len("file://") :] if base.startswith("file://") else base
+    # A remote shared folder is not writable with local file calls; the zip is
+    # only the source of addPyFile, which copies it to every executor itself.
+    base = local_path(shared_dir(spark)) or tempfile.mkdtemp(prefix="tsfleet-pyfiles-")
     target = os.path.join(base, "pyfiles", f"tsfleet-{uuid.uuid4().hex[:8]}.zip")
     os.makedirs(os.path.dirname(target), exist_ok=True)
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
