@@ -10,6 +10,7 @@ their first bytes to find the earliest document of every string.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,8 @@ from tsfleet.session import ship_package
 
 #: Bytes that the rolling hash looks at. Shorter windows make fewer phrases, longer ones fewer chance meetings.
 WINDOW = 16
+#: Groups that a shuffled partition is worked through in, one after the other.
+GROUPS_PER_TASK = 8
 _FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -133,7 +136,7 @@ def _ask_phrases(length: int, groups: int):
             out = []
             for (group, known), entries in rows.items():
                 docs, start, stop, texts = zip(*entries, strict=True)
-                out.append((group, known, np.array(docs, "<i8").tobytes(), np.array(start, "<i8").tobytes(), np.array(stop, "<i8").tobytes(), b"".join(texts)))
+                out.append((group, known, np.array(docs, "<i8").tobytes(), np.array(start, "<i8").tobytes(), np.array(stop, "<i8").tobytes(), zlib.compress(b"".join(texts), 1)))
             yield pd.DataFrame(out, columns=["group", "known", "docs", "start", "stop", "text"])
 
     return ask
@@ -164,7 +167,7 @@ def _repeated(length: int):
             docs, start, stop = (np.frombuffer(b"".join(part[c]), "<i8") for c in ("docs", "start", "stop"))
             if not known and len(docs):
                 n = stop - start
-                text = b"".join(part["text"])
+                text = b"".join(map(zlib.decompress, part["text"]))
                 begins = np.cumsum(n + length - 1) - (n + length - 1)
                 entry = np.repeat(np.arange(len(docs)), n)
                 step = np.arange(len(entry)) - np.repeat(np.cumsum(n) - n, n)
@@ -205,13 +208,15 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         raise ValueError(f"length must be {2 * WINDOW} at least")
     spark = docs.sparkSession
     ship_package(spark)
-    groups = task_count(spark)
+    groups = GROUPS_PER_TASK * task_count(spark)
     data = F.coalesce("text", F.lit("")).cast("binary")
-    asked = docs.where("doc_id is not null").select("doc_id", data.alias("text")).mapInPandas(_ask_keys(length, groups), "group long, known boolean, docs binary, keys binary")
+    named = docs.where("doc_id is not null")
+    asked = named.select("doc_id", data.alias("text")).mapInPandas(_ask_keys(length, groups), "group long, known boolean, docs binary, keys binary")
     shared = asked.groupBy("group").applyInPandas(_shared_keys, "doc_id long, keys binary").groupBy("doc_id").agg(F.collect_list("keys").alias("keys"))
 
-    # Both joins read one shuffle of the documents by id.
-    each = one_row_each(docs)
+    # Both joins read one shuffle of the documents by id. Rows without an id take no part in
+    # it: the first join would leave them out and the second not, which takes two shuffles.
+    each = one_row_each(named)
     asked = each.join(shared, "doc_id").select("doc_id", data.alias("text"), "keys")
     asked = asked.mapInPandas(_ask_phrases(length, groups), "group long, known boolean, docs binary, start binary, stop binary, text binary")
     spans = asked.groupBy("group").applyInPandas(_repeated(length), "doc_id long, start long, stop long")
@@ -222,8 +227,10 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         rows = [(t, 0, 0) if a is None else _without(t, a, z) for t, a, z in zip(texts, starts, stops, strict=True)]
         return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
 
-    found = each.drop("kept", "n_removed", "n_spans").join(spans, F.col("doc_id") == F.col("_doc"), "left")
-    return found.withColumn("_cut", cut(data, F.col("_spans.start"), F.col("_spans.stop"))).select(*[F.col(f"`{c}`") for c in found.columns if c not in ("_doc", "_spans")], "_cut.*")
+    found = each.join(spans, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
+    found = found.unionByName(docs.where("doc_id is null").withColumn("_spans", F.lit(None).cast(found.schema["_spans"].dataType)))
+    found = found.drop("kept", "n_removed", "n_spans")
+    return found.withColumn("_cut", cut(data, F.col("_spans.start"), F.col("_spans.stop"))).select(*[F.col(f"`{c}`") for c in found.columns if c != "_spans"], "_cut.*")
 
 
 def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
