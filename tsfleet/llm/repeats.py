@@ -23,8 +23,8 @@ from tsfleet.session import ship_package
 
 #: Bytes that the rolling hash looks at. Shorter windows make fewer phrases, longer ones fewer chance meetings.
 WINDOW = 16
-#: Groups that a shuffled partition is worked through in, one after the other.
-GROUPS_PER_TASK = 8
+#: Parts by key in which a group of phrases is sorted, one after the other, to save memory.
+SLICES = 8
 _FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -124,20 +124,21 @@ def _ask_phrases(length: int, groups: int):
                 keys, start, stop = phrases(text, length)
                 halves = np.frombuffer(b"".join(shared), "<u4")
                 at = np.flatnonzero(np.isin((keys >> np.uint64(32)).astype("<u4"), halves))
-                for key, a, z in zip((keys[at] % np.uint64(groups)).tolist(), start[at].tolist(), stop[at].tolist(), strict=True):
+                group, piece = keys[at] % np.uint64(groups), keys[at] // np.uint64(groups) % np.uint64(SLICES)
+                for g, s, a, z in zip(group.tolist(), piece.tolist(), start[at].tolist(), stop[at].tolist(), strict=True):
                     phrase = text[a : z + length - 1]
                     first[phrase] = min(doc, first.get(phrase, doc))
-                    found.append((key, doc, a, z, phrase))
+                    found.append((g, s, doc, a, z, phrase))
             rows: dict[tuple[int, bool], list] = {}
-            for key, doc, a, z, phrase in found:
+            for g, s, doc, a, z, phrase in found:
                 # A phrase of a smaller document in this batch is a repeat already.
                 known = first[phrase] < doc
-                rows.setdefault((doc % groups if known else key, known), []).append((doc, a, z, b"" if known else phrase))
+                rows.setdefault((doc % groups if known else g, known), []).append((s, doc, a, z, b"" if known else phrase))
             out = []
             for (group, known), entries in rows.items():
-                docs, start, stop, texts = zip(*entries, strict=True)
-                out.append((group, known, np.array(docs, "<i8").tobytes(), np.array(start, "<i8").tobytes(), np.array(stop, "<i8").tobytes(), zlib.compress(b"".join(texts), 1)))
-            yield pd.DataFrame(out, columns=["group", "known", "docs", "start", "stop", "text"])
+                *numbers, texts = zip(*entries, strict=True)
+                out.append((group, known, *(np.array(x, "<i8").tobytes() for x in numbers), zlib.compress(b"".join(texts), 1)))
+            yield pd.DataFrame(out, columns=["group", "known", "slice", "docs", "start", "stop", "text"])
 
     return ask
 
@@ -161,28 +162,35 @@ def earliest(text: bytes, starts: np.ndarray, docs: np.ndarray, length: int) ->
 def _repeated(length: int):
     def spans(frame: pd.DataFrame) -> pd.DataFrame:
         """The strings that an earlier document has too, as runs of their starts."""
-        out = []
-        for known in (False, True):
-            part = frame[frame["known"] == known]
-            docs, start, stop = (np.frombuffer(b"".join(part[c]), "<i8") for c in ("docs", "start", "stop"))
-            if not known and len(docs):
-                n = stop - start
-                text = b"".join(map(zlib.decompress, part["text"]))
-                begins = np.cumsum(n + length - 1) - (n + length - 1)
-                entry = np.repeat(np.arange(len(docs)), n)
-                step = np.arange(len(entry)) - np.repeat(np.cumsum(n) - n, n)
-                seen = np.flatnonzero(earliest(text, begins[entry] + step, docs[entry], length) < docs[entry])
-                entry, at = entry[seen], start[entry[seen]] + step[seen]
-                fresh = np.ones(len(at), bool)
-                fresh[1:] = (entry[1:] != entry[:-1]) | (at[1:] != at[:-1] + 1)
-                last = np.append(fresh[1:], True) if len(at) else fresh
-                docs, start, stop = docs[entry[fresh]], at[fresh], at[last] + 1
-            out.append(pd.DataFrame({"doc_id": docs, "start": start, "stop": stop + length - 1}))
-        return pd.concat(out)
+        known = frame[frame["known"]]
+        docs, start, stop = (np.frombuffer(b"".join(known[c]), "<i8") for c in ("docs", "start", "stop"))
+        out = [(docs, start, stop)]
+        asked = frame[~frame["known"]]
+        slices, docs, start, stop = (np.frombuffer(b"".join(asked[c]), "<i8") for c in ("slice", "docs", "start", "stop"))
+        text = np.frombuffer(b"".join(map(zlib.decompress, asked["text"])), np.uint8)
+        of_byte = np.repeat(slices.astype(np.uint8), stop - start + length - 1)
+        for s in np.unique(slices):
+            pick = slices == s
+            out.append(_repeated_runs(text[of_byte == s].tobytes(), docs[pick], start[pick], stop[pick], length))
+        docs, start, stop = map(np.concatenate, zip(*out, strict=True))
+        return pd.DataFrame({"doc_id": docs, "start": start, "stop": stop + length - 1})
 
     return spans
 
 
+def _repeated_runs(text: bytes, docs: np.ndarray, start: np.ndarray, stop: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Documents and ranges of starts whose strings an earlier document has too; ``text`` holds the phrases in a row."""
+    n = stop - start
+    begins = np.cumsum(n + length - 1) - (n + length - 1)
+    entry = np.repeat(np.arange(len(docs)), n)
+    step = np.arange(len(entry)) - np.repeat(np.cumsum(n) - n, n)
+    seen = np.flatnonzero(earliest(text, begins[entry] + step, docs[entry], length) < docs[entry])
+    entry, at = entry[seen], start[entry[seen]] + step[seen]
+    fresh = np.ones(len(at) + 1, bool)
+    fresh[1:-1] = (entry[1:] != entry[:-1]) | (at[1:] != at[:-1] + 1)
+    return docs[entry[fresh[:-1]]], at[fresh[:-1]], at[fresh[1:]] + 1
+
+
 def _without(text: bytes, start: np.ndarray, stop: np.ndarray) -> tuple[bytes, int, int]:
     """What is left of ``text`` without the ranges, the number of bytes removed and of separate runs."""
     kept, upto, runs = [], 0, 0
@@ -208,7 +216,7 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         raise ValueError(f"length must be {2 * WINDOW} at least")
     spark = docs.sparkSession
     ship_package(spark)
-    groups = GROUPS_PER_TASK * task_count(spark)
+    groups = task_count(spark)
     data = F.coalesce("text", F.lit("")).cast("binary")
     named = docs.where("doc_id is not null")
     asked = named.select("doc_id", data.alias("text")).mapInPandas(_ask_keys(length, groups), "group long, known boolean, docs binary, keys binary")
@@ -218,7 +226,7 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     # it: the first join would leave them out and the second not, which takes two shuffles.
     each = one_row_each(named)
     asked = each.join(shared, "doc_id").select("doc_id", data.alias("text"), "keys")
-    asked = asked.mapInPandas(_ask_phrases(length, groups), "group long, known boolean, docs binary, start binary, stop binary, text binary")
+    asked = asked.mapInPandas(_ask_phrases(length, groups), "group long, known boolean, slice binary, docs binary, start binary, stop binary, text binary")
     spans = asked.groupBy("group").applyInPandas(_repeated(length), "doc_id long, start long, stop long")
     spans = spans.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("start", "stop")).alias("_spans"))
 
