@@ -24,6 +24,11 @@ class _Words(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.limit:
             self.clear()
+        stem = word.rstrip(b".,;:!?")
+        if stem != word and stem[-1:].isalpha():
+            # Letters and the marks behind them are encoded apart, so marks make no new words.
+            self[word] = packed = self[stem] + self[word[len(stem) :]]
+            return packed
         ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
         self[word] = packed = np.array(ids, "<u4").tobytes()
         return packed
@@ -32,18 +37,19 @@ class _Words(dict):
 class Encoder:
     """Encodes texts to the ids that ``Tokenizer.encode(text, add_special_tokens=False)`` gives.
 
-    Some vocabularies lower-case the text and drop white space, so the ids of
-    a text are those of its words in a row. Most words of a corpus are
-    repeats, so their ids are then kept, for ``limit`` words at most.
+    Some vocabularies lower-case the text, drop white space and never join
+    letters to punctuation, so the ids of a text are those of its words in a
+    row. Most words of a corpus are repeats, so their ids are then kept, for
+    ``limit`` words at most.
     """
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 800_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.vocabulary = self.tokenizer.get_vocab_size()
         whole = self._whole("In the  ABC\n\tend. A")
-        self.by_word = whole == b"".join(map(self._whole, ("in", "the", "abc", "end.", "a")))
+        self.by_word = whole == b"".join(map(self._whole, ("in", "the", "abc", "end", ".", "a")))
         self.words = _Words(self.tokenizer, limit)
 
     def _whole(self, text: str) -> bytes:
