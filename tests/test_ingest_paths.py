@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tsfleet.operators.ingest import CLEAN_HOURLY_COLUMNS
-from tsfleet.plans import inputs
+from tsfleet.plans import inputs, jobs
 from tsfleet.streaming import hourly, upsert
 
 
@@ -29,14 +29,14 @@ def test_upsert_with_restart_equals_ingest(spark, sf001):
 
 def test_stream_ingest_equals_batch(spark, sf001):
     state = tempfile.mkdtemp(prefix="stream-test-")
-    src = hourly.hourly_stream(spark, sf001, "air_hourly.parquet")
+    src = hourly.hourly_stream(spark, os.path.join(sf001, "air_hourly.parquet"))
     got = hourly.run_clean_hourly_stream(spark, src, state)
     assert _rows(got) == _rows(inputs.clean_hourly_rows(spark, sf001))
 
 
 def test_watermark_rollup_matches_brute_force(spark, sf001):
     state = tempfile.mkdtemp(prefix="wm-test-")
-    src = hourly.hourly_stream(spark, sf001, "air_hourly.parquet")
+    src = hourly.hourly_stream(spark, os.path.join(sf001, "air_hourly.parquet"))
     got = hourly.run_daily_rollup_stream(spark, src, state).toPandas()
     from tsfleet.operators.ingest import valid_hourly
 
@@ -64,17 +64,39 @@ def test_watermark_rollup_matches_brute_force(spark, sf001):
 
 
 def test_upsert_recovers_from_a_batch_written_but_not_committed(spark, sf001):
-    import datetime as dt
-
-    from tsfleet.operators.ingest import CLEAN_HOURLY_COLUMNS as COLS, latest_per_key, valid_hourly
+    from tsfleet.operators.ingest import latest_per_key, valid_hourly
 
     state = tempfile.mkdtemp(prefix="upsert-crash-")
     raw = inputs.raw(spark, sf001, "air_hourly")
     upsert.upsert_in_batches(spark, raw, state, batch_days=7, max_batches=1)
-    lo = raw.agg(F.min("received_at")).collect()[0][0].replace(hour=0, minute=0, second=0, microsecond=0)
-    part = raw.where((F.col("received_at") >= F.lit(lo + dt.timedelta(days=7))) & (F.col("received_at") < F.lit(lo + dt.timedelta(days=14))))
-    # A stop after the batch's rows and manifest entries were written, before its commit.
-    upsert.merge_winners(spark, latest_per_key(valid_hourly(part), ["area_code", "ts"]).select(*COLS), state, 1)
-    assert upsert.applied_batches(spark, state) == {0}
+    before = upsert.applied_batches(spark, state)
+    # A stop after a batch's rows and manifest were written, before its commit.
+    part = raw.where(F.col("row_no") % 3 == 0)
+    upsert.merge_winners(spark, latest_per_key(valid_hourly(part), ["area_code", "ts"]).select(*CLEAN_HOURLY_COLUMNS), state, upsert.new_batch(spark, state))
+    assert upsert.applied_batches(spark, state) == before
     final = upsert.upsert_in_batches(spark, raw, state, batch_days=7)
     assert _rows(final) == _rows(inputs.clean_hourly_rows(spark, sf001))
+
+
+def test_upsert_takes_up_a_feed_that_grew_anywhere(spark, sf001):
+    state = tempfile.mkdtemp(prefix="upsert-grown-")
+    raw = inputs.raw(spark, sf001, "air_hourly")
+    half = raw.where(F.xxhash64("row_no") % 2 == 0)
+    upsert.upsert_in_batches(spark, half, state, batch_days=60, max_batches=2)
+    final = upsert.upsert_in_batches(spark, raw, state, batch_days=90)
+    assert _rows(final) == _rows(inputs.clean_hourly_rows(spark, sf001))
+    assert not upsert.pending_days(spark, raw, state).count()
+
+
+def test_streams_read_tables_of_several_files_and_resume(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="feed-")
+    path = os.path.join(folder, "air_hourly.parquet")
+    inputs.raw(spark, sf001, "air_hourly").repartition(3, F.xxhash64("row_no")).write.parquet(path)
+    once = jobs.stream_daily_rollup_watermark(spark, sf001).toPandas()
+    state = os.path.join(folder, "state")
+    for _ in range(2):
+        again = jobs.stream_daily_rollup_watermark(spark, folder, state).toPandas()
+        keys = ["area_code", "date"]
+        pd.testing.assert_frame_equal(once.sort_values(keys, ignore_index=True), again.sort_values(keys, ignore_index=True))
+    assert len(upsert.applied_batches(spark, state)) == 1
+    assert _rows(jobs.stream_hourly_ingest(spark, folder)) == _rows(inputs.clean_hourly_rows(spark, sf001))

@@ -45,6 +45,8 @@ def test_relational_jobs_have_no_python_stage(spark, sf001, name):
         ("series_extent", ["HUMIDITY", "PM_RETIRO", "DEW_POINT"]),
         ("network_pm_quantiles_approx", ["PM_RETIRO", "TEMPERATURE"]),
         ("box_stats_by_month", ["PM_CENTRO", "HUMIDITY"]),
+        ("rolling_mean", ["HUMIDITY", "PM_RETIRO", "TEMPERATURE"]),
+        ("autocorrelation", ["HUMIDITY", "PM_RETIRO", "TEMPERATURE"]),
     ],
 )
 def test_scans_prune_unused_columns(spark, sf001, name, absent):

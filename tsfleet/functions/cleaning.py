@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 
 def nan_to_null(c: Column | str) -> Column:
-    """NaN and infinities become NULL; every other value passes through."""
+    """NaN becomes NULL; every other value passes through."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.when(F.isnan(col) | (F.abs(col) == F.lit(float("inf"))), F.lit(None).cast("double")).otherwise(col)
+    return F.when(~F.isnan(col), col)
+
+
+def finite_or_null(c: Column | str) -> Column:
+    """NaN and infinities become NULL; every other value passes through."""
+    col = nan_to_null(c)
+    return F.when(F.abs(col) != F.lit(float("inf")), col)
 
 
 def null_if_in(c: Column | str, values) -> Column:

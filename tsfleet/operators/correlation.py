@@ -28,7 +28,9 @@ def lag_product_sums(df: DataFrame, keys: Sequence[str], ts: str, col: str, nlag
     keys = list(keys)
     w_all = Window.partitionBy(*keys)
     w = series_window(keys, ts)
-    centred = df.select(*keys, ts, (F.col(col) - F.avg(col).over(w_all)).alias("__e"), F.count(F.lit(1)).over(w_all).alias("__n"))
+    # Rounding in the mean would leave a constant series a tiny variance.
+    constant = F.min(col).over(w_all) == F.max(col).over(w_all)
+    centred = df.select(*keys, ts, F.when(constant, 0.0).otherwise(F.col(col) - F.avg(col).over(w_all)).alias("__e"), F.count(F.lit(1)).over(w_all).alias("__n"))
     prods = [(F.col("__e") * F.lag("__e", k).over(w)).alias(f"__p{k}") if k else (F.col("__e") * F.col("__e")).alias("__p0") for k in range(nlags + 1)]
     lagged = centred.select(*keys, "__n", *prods)
     sums = lagged.groupBy(*keys).agg(F.first("__n").alias("n"), *[F.sum(f"__p{k}").alias(f"__s{k}") for k in range(nlags + 1)])
@@ -66,7 +68,7 @@ def durbin_levinson(c: np.ndarray, kmax: int) -> np.ndarray:
         phi = new
         v = v * (1 - a * a)
         pacf[k] = a
-        if v <= 0:
+        if v == 0:
             break
     return pacf
 

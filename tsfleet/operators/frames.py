@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tsfleet.functions.cleaning import nan_to_null
+from tsfleet.functions.cleaning import finite_or_null
 
 
 def align(df: DataFrame, other: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
@@ -62,7 +62,7 @@ def time_filter(df: DataFrame, ts: str, start=None, end=None, closed: str = "bot
 
 def drop_invalid(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Turn NaN and infinities into NULL in ``cols``, then drop rows missing any of them."""
-    return df.withColumns({c: nan_to_null(c) for c in cols}).dropna(subset=list(cols))
+    return df.withColumns({c: finite_or_null(c) for c in cols}).dropna(subset=list(cols))
 
 
 def split_date_string(df: DataFrame, col: str, names=("year", "month", "day")) -> DataFrame:

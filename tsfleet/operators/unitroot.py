@@ -158,13 +158,10 @@ def kpss_level(y: np.ndarray) -> dict:
     crit = dict(zip(("crit_10", "crit_5", "crit_2_5", "crit_1"), KPSS_CRIT))
     L = max(min(int(math.ceil(12.0 * (n / 100.0) ** 0.25)), n - 1), 0)
     out = dict(statistic=None, p_value=None, lags=L, **crit)
-    if n < 2:
+    if n < 2 or y.min() == y.max():
         return out
     e = y - y.mean()
-    s0 = float(e @ e)
-    if s0 <= 0:
-        return out
-    s2 = s0
+    s2 = float(e @ e)
     for k in range(1, L + 1):
         s2 += 2.0 * (1.0 - k / (L + 1.0)) * float(e[k:] @ e[:-k])
     s2 /= n

@@ -63,4 +63,5 @@ def model_ready(spark: SparkSession, root: str) -> DataFrame:
 
 def series(spark: SparkSession, root: str) -> DataFrame:
     """Series S: interpolated daily PM_CENTRO per area and Date, as ``y``."""
-    return series_s(model_ready(spark, root))
+    measures = ["PM_CENTRO"]
+    return series_s(model_ready_daily(daily_readings(spark, root, measures), measures=measures))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tsfleet.operators import calendar_ops, correlation, decompose, describe, evaluate, missing, residual_tests, rollup, transform, unitroot
-from tsfleet.operators.ingest import CLEAN_HOURLY_COLUMNS
+from tsfleet.operators.ingest import CLEAN_HOURLY_COLUMNS, valid_hourly
 from tsfleet.plans import inputs
 from tsfleet.session import run_folder
 from tsfleet.sources.schemas import DAILY_MEASURES, HOURLY_MEASURES, PM_COLUMNS
@@ -325,7 +325,9 @@ def _driver_pairs(spark, root):
 
 def pearson_drivers(spark: SparkSession, root: str) -> DataFrame:
     """Lag-0 Pearson r and p-value of daily changes of PM_CENTRO and each weather driver."""
-    return correlation.pearson(_driver_pairs(spark, root), ["area_code", "driver"])
+    found = correlation.pearson(_driver_pairs(spark, root), ["area_code", "driver"])
+    pairs = _daily_areas(spark, root).withColumn("driver", F.explode(F.array(*[F.lit(d) for d in WEATHER_DRIVERS])))
+    return _every_area(pairs, found, {"n": 0})
 
 
 def cross_correlation(spark: SparkSession, root: str) -> DataFrame:
@@ -362,20 +364,36 @@ def kpss_test(spark: SparkSession, root: str) -> DataFrame:
     return unitroot.kpss(inputs.series(spark, root), KEYS, "Date", "y")
 
 
+def _hourly_areas(spark, root):
+    return valid_hourly(inputs.raw(spark, root, "air_hourly")).select("area_code").distinct()
+
+
+def _daily_areas(spark, root):
+    return inputs.raw(spark, root, "air_daily").select("area_code").distinct()
+
+
+def _every_area(areas, found, fill):
+    """A row for every area, also for those whose series are too short to give a result."""
+    return areas.join(found, areas.columns, "left").fillna(fill).select(*found.columns)
+
+
 def _weekly_residuals(spark, root):
     return residual_tests.first_differences(inputs.weekly_pm(spark, root), KEYS, "week_end", "PM_CENTRO")
 
 
 def ljung_box_test(spark: SparkSession, root: str) -> DataFrame:
-    return residual_tests.ljung_box(_weekly_residuals(spark, root), KEYS, "week_end", "e")
+    found = residual_tests.ljung_box(_weekly_residuals(spark, root), KEYS, "week_end", "e")
+    return _every_area(_hourly_areas(spark, root), found, {"n": 0})
 
 
 def jarque_bera_test(spark: SparkSession, root: str) -> DataFrame:
-    return residual_tests.jarque_bera(_weekly_residuals(spark, root), KEYS, "e")
+    found = residual_tests.jarque_bera(_weekly_residuals(spark, root), KEYS, "e")
+    return _every_area(_hourly_areas(spark, root), found, {"n": 0})
 
 
 def arch_lm_test(spark: SparkSession, root: str) -> DataFrame:
-    return residual_tests.arch_lm(_weekly_residuals(spark, root), KEYS, "week_end", "e").select("area_code", "lags", "n_used", "statistic", "p_value")
+    found = residual_tests.arch_lm(_weekly_residuals(spark, root), KEYS, "week_end", "e").select("area_code", "lags", "n_used", "statistic", "p_value")
+    return _every_area(_hourly_areas(spark, root), found, {"lags": 1, "n_used": 0})
 
 
 # ---------------------------------------------------------------- evaluation
@@ -390,7 +408,7 @@ def forecast_error_metrics(spark: SparkSession, root: str) -> DataFrame:
     """MAE, RMSE and MAPE of the 7-row trailing-mean forecast per area."""
     s = evaluate.trailing_mean_forecast(inputs.series(spark, root), KEYS, "Date", "y", 7)
     met = evaluate.error_metrics(s, KEYS)
-    areas = inputs.series(spark, root).select("area_code").distinct()
+    areas = _daily_areas(spark, root)
     met = areas.join(met, "area_code", "left")
     return met.select("area_code", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "MAE", "RMSE", "MAPE", F.coalesce("n_zero_actuals", F.lit(0)).cast("long").alias("n_zero_actuals"))
 
@@ -398,7 +416,7 @@ def forecast_error_metrics(spark: SparkSession, root: str) -> DataFrame:
 def direction_accuracy(spark: SparkSession, root: str) -> DataFrame:
     s = evaluate.trailing_mean_forecast(inputs.series(spark, root), KEYS, "Date", "y", 7)
     res = evaluate.direction_accuracy(s, KEYS, "Date")
-    areas = inputs.series(spark, root).select("area_code").distinct()
+    areas = _daily_areas(spark, root)
     return areas.join(res, "area_code", "left").select("area_code", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "mda")
 
 
@@ -477,28 +495,28 @@ def latest_outlook(outlook: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- incremental ingest
 
 
-def upsert_hourly_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the hourly feed into the clean table in 30-day arrival batches (resumable)."""
+def upsert_hourly_readings(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Merge the hourly feed into the clean table in 30-day arrival batches; a given ``state`` folder resumes an earlier run."""
     from tsfleet.streaming import upsert
 
-    state = run_folder(spark, "hourly_upsert")
+    state = state or run_folder(spark, "hourly_upsert")
     raw = inputs.raw(spark, root, "air_hourly")
     return upsert.upsert_in_batches(spark, raw, state, batch_days=30).select(*CLEAN_HOURLY_COLUMNS)
 
 
-def stream_hourly_ingest(spark: SparkSession, root: str) -> DataFrame:
+def stream_hourly_ingest(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Stream the hourly feed into the clean table with a checkpoint; the table once drained."""
     from tsfleet.streaming import hourly
 
-    state = run_folder(spark, "hourly_stream")
-    src = hourly.hourly_stream(spark, root, "air_hourly.parquet")
+    state = state or run_folder(spark, "hourly_stream")
+    src = hourly.hourly_stream(spark, os.path.join(root, "air_hourly.parquet"))
     return hourly.run_clean_hourly_stream(spark, src, state).select(*CLEAN_HOURLY_COLUMNS)
 
 
-def stream_daily_rollup_watermark(spark: SparkSession, root: str) -> DataFrame:
+def stream_daily_rollup_watermark(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Streaming daily PM_CENTRO mean per area, records more than 48 hours late dropped."""
     from tsfleet.streaming import hourly
 
-    state = run_folder(spark, "daily_stream")
-    src = hourly.hourly_stream(spark, root, "air_hourly.parquet")
+    state = state or run_folder(spark, "daily_stream")
+    src = hourly.hourly_stream(spark, os.path.join(root, "air_hourly.parquet"))
     return hourly.run_daily_rollup_stream(spark, src, state)

@@ -43,20 +43,21 @@ LOGGED = {
 }
 
 
-def model_ready_daily(daily: DataFrame, keys=("area_code",), date_col: str = "date") -> DataFrame:
-    """Build the model-ready table from clean daily readings."""
+def model_ready_daily(daily: DataFrame, keys=("area_code",), date_col: str = "date", measures=INTERPOLATED) -> DataFrame:
+    """Build the model-ready table from clean daily readings, with the interpolated and logged columns of ``measures`` only."""
     keys = list(keys)
-    raw_names = {c: f"__raw_{c}" for c in INTERPOLATED}
-    base = daily.withColumns({raw_names[c]: F.col(c) for c in INTERPOLATED})
-    filled = interpolate(base, keys, date_col, [raw_names[c] for c in INTERPOLATED], outputs=INTERPOLATED)
+    logged = {log_col: src for log_col, src in LOGGED.items() if src in measures}
+    raw_names = {c: f"__raw_{c}" for c in measures}
+    base = daily.withColumns({raw_names[c]: F.col(c) for c in measures})
+    filled = interpolate(base, keys, date_col, [raw_names[c] for c in measures], outputs=list(measures))
     w = Window.partitionBy(*keys)
     offsets = {}
-    for log_col, src in LOGGED.items():
+    for log_col, src in logged.items():
         offsets[f"{log_col}_offset"] = F.when(
             F.max(F.when(F.col(src) == 0, 1).otherwise(0)).over(w) == 1, F.lit(1.0)
         ).otherwise(F.lit(0.0))
     res = filled.withColumns(offsets)
-    res = res.withColumns({log_col: safe_log(F.col(src), F.col(f"{log_col}_offset")) for log_col, src in LOGGED.items()})
+    res = res.withColumns({log_col: safe_log(F.col(src), F.col(f"{log_col}_offset")) for log_col, src in logged.items()})
     d = F.col(date_col)
     res = res.withColumns(
         {

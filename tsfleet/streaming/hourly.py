@@ -20,19 +20,24 @@ from tsfleet.sources.schemas import AIR_HOURLY
 from tsfleet.streaming import upsert
 
 
-def hourly_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_trigger: int = 1) -> DataFrame:
-    """The hourly feed as a stream of the files in ``folder`` matching ``pattern``, with its declared schema."""
-    reader = spark.readStream.schema(AIR_HOURLY).option("maxFilesPerTrigger", files_per_trigger).option("pathGlobFilter", pattern)
-    return reader.parquet(folder)
+def hourly_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The hourly feed as a stream of the Parquet files of ``path``, a file or a folder, with its declared schema.
+
+    All files that are new go into one micro-batch unless ``files_per_trigger`` limits them.
+    """
+    reader = spark.readStream.schema(AIR_HOURLY)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    # A file source takes a single file only by a pattern, here one that matches just this name.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def run_clean_hourly_stream(spark: SparkSession, source: DataFrame, state: str) -> DataFrame | None:
     """Keep the clean hourly table current from a stream; returns the table once drained."""
 
     def apply(batch_df: DataFrame, epoch: int) -> None:
-        if epoch in upsert.applied_batches(spark, state):
-            return
-        upsert.apply_hourly_batch(spark, batch_df, state, epoch)
+        if not upsert.applied_epoch(spark, state, epoch):
+            upsert.apply_hourly_batch(spark, batch_df, state, epoch)
 
     q = source.writeStream.foreachBatch(apply).option("checkpointLocation", os.path.join(state, "_checkpoint")).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -46,46 +51,45 @@ def late_flags(valid: DataFrame, previous_max, delay: dt.timedelta = WATERMARK)
     """Flag records whose reading hour lies more than ``delay`` before the latest reading hour
     among records received strictly earlier (in this batch or in earlier batches).
 
-    The running maximum is taken in two levels so no single task sees the
-    whole batch: per minute of arrival (a small table, prefix maximum over
-    minutes), then within each minute by arrival time.
+    Records are summed up to their arrival times first, so a bulk delivery is one
+    row, and the running maximum goes over the arrival times of each hour and
+    over the hours.
     """
-    micros = F.unix_micros(F.col("received_at").cast("timestamp"))
-    rec = valid.withColumn("__bucket", F.date_trunc("minute", F.col("received_at"))).withColumn("__m", micros)
-    per_bucket = rec.groupBy("__bucket").agg(F.max("ts").alias("__bmax"))
-    prior_buckets = per_bucket.withColumn(
-        "__before", F.max("__bmax").over(Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1))
-    ).select("__bucket", "__before")
-    within = F.max("ts").over(Window.partitionBy("__bucket").orderBy("__m").rangeBetween(Window.unboundedPreceding, -1))
-    # One row per minute of arrival: bounded by the batch's arrival span, joined without a forced broadcast.
-    rec = rec.withColumn("__within", within).join(prior_buckets, "__bucket")
-    prev = F.lit(previous_max).cast("timestamp_ntz") if previous_max is not None else F.lit(None).cast("timestamp_ntz")
-    ref = F.greatest(prev, F.col("__before"), F.col("__within"))
-    late = ref.isNotNull() & (F.col("ts") < ref - F.expr(f"INTERVAL {int(delay.total_seconds())} SECONDS"))
-    return rec.withColumn("late", F.coalesce(late, F.lit(False))).drop("__bucket", "__m", "__before", "__within")
+    times = valid.groupBy("received_at").agg(F.max("ts").alias("__max")).withColumn("__hour", F.date_trunc("hour", F.col("received_at")))
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    hours = times.groupBy("__hour").agg(F.max("__max").alias("__hmax"))
+    # One row per hour of arrival: bounded by the batch's arrival span.
+    hours = hours.select("__hour", F.max("__hmax").over(before.orderBy("__hour")).alias("__hours_before"))
+    within = times.withColumn("__within", F.max("__max").over(before.partitionBy("__hour").orderBy("received_at")))
+    prev = F.lit(previous_max).cast("timestamp_ntz")
+    limits = within.join(hours, "__hour").select("received_at", F.greatest(prev, "__hours_before", "__within").alias("__ref"))
+    late = F.col("ts") < F.col("__ref") - F.expr(f"INTERVAL {int(delay.total_seconds())} SECONDS")
+    return valid.join(limits, "received_at").withColumn("late", F.coalesce(late, F.lit(False))).drop("__ref")
 
 
 def run_daily_rollup_stream(spark: SparkSession, source: DataFrame, state: str) -> DataFrame:
     """Streaming daily mean of PM_CENTRO per area with a 48-hour watermark on reading time.
 
     State: the kept winners (copy-on-write upsert), the dropped records and
-    the high-water mark of reading time in the commit log.
+    the high-water mark of reading time in the commit log. Within a micro-batch
+    the order of files doesn't matter; a later one counts as arrived later.
     """
 
     def apply(batch_df: DataFrame, epoch: int) -> None:
-        if epoch in upsert.applied_batches(spark, state):
+        if upsert.applied_epoch(spark, state, epoch):
             return
+        batch = upsert.new_batch(spark, state)
         prev = upsert.high_water_mark(spark, state)
         valid = valid_hourly(batch_df).dropDuplicates(["row_no"]).cache()
         flagged = late_flags(valid, prev).cache()
         dropped = flagged.where("late").select("row_no", "area_code", F.to_date("ts").alias("date"))
-        dropped.write.mode("overwrite").parquet(os.path.join(state, "dropped", f"batch={epoch}"))
+        dropped.write.parquet(os.path.join(state, "dropped", f"batch={batch}"))
         kept = flagged.where(~F.col("late")).drop("late")
         winners = latest_per_key(kept, ["area_code", "ts"])
-        upsert.merge_winners(spark, winners, state, epoch)
+        upsert.merge_winners(spark, winners, state, batch)
         batch_max = valid.agg(F.max("ts")).collect()[0][0]
         hwm = max([x for x in (prev, batch_max) if x is not None], default=None)
-        upsert.commit(spark, state, epoch, hwm)
+        upsert.commit(spark, state, batch, hwm, epoch)
         flagged.unpersist()
         valid.unpersist()
 
@@ -99,13 +103,10 @@ def daily_rollup_from_state(spark: SparkSession, state: str) -> DataFrame:
     daily = kept.groupBy("area_code", F.to_date("ts").alias("date")).agg(
         F.avg("PM_CENTRO").alias("pm_centro_mean"), F.count(F.lit(1)).alias("n_hours")
     )
-    try:
-        dropped = spark.read.parquet(os.path.join(state, "dropped"))
-        commits = upsert.committed(spark, state).select("batch")
-        dropped = dropped.join(commits, "batch").dropDuplicates(["row_no"])
-        late = dropped.groupBy("area_code", "date").agg(F.count(F.lit(1)).alias("n_dropped_late"))
-    except Exception:
-        late = spark.createDataFrame([], "area_code string, date date, n_dropped_late bigint")
+    # Every micro-batch writes its dropped records, if none then an empty table.
+    dropped = spark.read.schema("row_no bigint, area_code string, date date, batch string").parquet(os.path.join(state, "dropped"))
+    dropped = dropped.join(upsert.committed(spark, state).select("batch"), "batch").dropDuplicates(["row_no"])
+    late = dropped.groupBy("area_code", "date").agg(F.count(F.lit(1)).alias("n_dropped_late"))
     out = daily.join(late, ["area_code", "date"], "full")
     return out.select(
         "area_code",

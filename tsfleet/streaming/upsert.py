@@ -3,21 +3,28 @@
 Layout under a state folder::
 
     data/batch=<id>/ym=<yyyy-MM>/...   rows of the months a batch touched, merged
-    manifest/                          (batch, ym): which batch holds the current rows of a month
-    commits/                           one row per applied batch (its id and high-water mark)
+    manifest/batch=<id>/               the months that a batch wrote
+    arrivals/batch=<id>/               the arrival days that a batch covered, with a signature of their records
+    commits/                           one row per applied batch (its id, number, stream epoch and high-water mark)
     quarantine/batch=<id>/             invalid records seen by a batch
 
 A batch writes only the months it touches (old rows of those months merged
-with its winners), then records them in the manifest, then commits. Readers
-take, for every month, the rows of the latest committed batch that wrote it.
-A stop at any point leaves the last commit intact; re-running a batch
-overwrites its own folder, and the winner rule (latest ``received_at``,
-then highest ``row_no``) is idempotent, so no record is lost or applied twice.
+with its winners) to folders of its own, and then commits. Readers take, for
+every month, the rows of the latest committed batch that wrote it. A stop at any
+point leaves the last commit intact, and what an uncommitted batch left behind
+is never read. The winner rule (latest ``received_at``, then highest ``row_no``)
+is idempotent, so no record is lost or applied twice.
+
+What is left to do follows from the records themselves: arrival days whose
+signature differs from the one last applied are merged again. A feed may
+therefore grow anywhere, and be resumed with any batch size.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,13 +42,24 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def committed(spark: SparkSession, state: str) -> DataFrame | None:
-    """Commit log: one row per applied batch (batch, hwm)."""
+    """Commit log: one row per applied batch (batch, number, epoch, hwm)."""
     return _read_or_none(spark, os.path.join(state, "commits"))
 
 
-def applied_batches(spark: SparkSession, state: str) -> set[int]:
+def applied_batches(spark: SparkSession, state: str) -> list[str]:
     c = committed(spark, state)
-    return set() if c is None else {r["batch"] for r in c.select("batch").distinct().collect()}
+    return [] if c is None else [r["batch"] for r in c.orderBy("number").collect()]
+
+
+def applied_epoch(spark: SparkSession, state: str, epoch: int) -> bool:
+    """Whether a stream's micro-batch has been committed."""
+    c = committed(spark, state)
+    return c is not None and not c.where(F.col("epoch") == epoch).isEmpty()
+
+
+def new_batch(spark: SparkSession, state: str) -> str:
+    """An id that sorts after all committed batches and that no earlier attempt has used."""
+    return f"b{len(applied_batches(spark, state)):010d}-{uuid.uuid4().hex[:12]}"
 
 
 def high_water_mark(spark: SparkSession, state: str):
@@ -67,7 +85,7 @@ def current_table(spark: SparkSession, state: str, months: DataFrame | None = No
     return data.join(F.broadcast(latest), ["batch", "ym"]).drop("batch")
 
 
-def merge_winners(spark: SparkSession, winners: DataFrame, state: str, batch: int, keys=("area_code", "ts")) -> None:
+def merge_winners(spark: SparkSession, winners: DataFrame, state: str, batch: str, keys=("area_code", "ts")) -> None:
     """Merge already validated rows into the state table as batch ``batch`` (not yet committed)."""
     keys = list(keys)
     cols = winners.columns
@@ -76,49 +94,60 @@ def merge_winners(spark: SparkSession, winners: DataFrame, state: str, batch: in
     current = current_table(spark, state, months)
     merged_input = incoming if current is None else current.select(*cols, "ym").unionByName(incoming)
     merged = latest_per_key(merged_input.drop("ym"), keys).withColumn("ym", year_month_key(F.col("ts")))
-    merged.write.mode("overwrite").partitionBy("ym").parquet(os.path.join(state, "data", f"batch={batch}"))
-    months.withColumn("batch", F.lit(batch)).write.mode("append").parquet(os.path.join(state, "manifest"))
+    merged.write.partitionBy("ym").parquet(os.path.join(state, "data", f"batch={batch}"))
+    months.write.parquet(os.path.join(state, "manifest", f"batch={batch}"))
     months.unpersist()
 
 
-def commit(spark: SparkSession, state: str, batch: int, hwm=None) -> None:
-    row = spark.range(1).select(F.lit(batch).alias("batch"), F.lit(hwm).cast("timestamp_ntz").alias("hwm"))
+def commit(spark: SparkSession, state: str, batch: str, hwm=None, epoch: int | None = None) -> None:
+    number = len(applied_batches(spark, state))
+    row = spark.range(1).select(
+        F.lit(batch).alias("batch"), F.lit(number).cast("long").alias("number"), F.lit(epoch).cast("long").alias("epoch"), F.lit(hwm).cast("timestamp_ntz").alias("hwm")
+    )
     row.write.mode("append").parquet(os.path.join(state, "commits"))
 
 
-def apply_hourly_batch(spark: SparkSession, raw_batch: DataFrame, state: str, batch: int) -> None:
-    """Validate one batch of raw records, quarantine the invalid ones and merge the winners."""
-    quarantine_hourly(raw_batch).write.mode("overwrite").parquet(os.path.join(state, "quarantine", f"batch={batch}"))
+def apply_hourly_batch(spark: SparkSession, raw_batch: DataFrame, state: str, epoch: int | None = None, arrivals: DataFrame | None = None) -> None:
+    """Validate one batch of raw records, quarantine the invalid ones, merge the winners and commit."""
+    batch = new_batch(spark, state)
+    quarantine_hourly(raw_batch).write.parquet(os.path.join(state, "quarantine", f"batch={batch}"))
     winners = latest_per_key(valid_hourly(raw_batch), ["area_code", "ts"]).select(*CLEAN_HOURLY_COLUMNS)
     merge_winners(spark, winners, state, batch)
-    commit(spark, state, batch)
+    if arrivals is not None:
+        arrivals.write.parquet(os.path.join(state, "arrivals", f"batch={batch}"))
+    commit(spark, state, batch, epoch=epoch)
+
+
+def pending_days(spark: SparkSession, raw: DataFrame, state: str) -> DataFrame:
+    """Arrival days (``day``, ``records``, ``signature``) whose records aren't those that were last applied."""
+    sign = F.sum(F.xxhash64("row_no", "received_at").cast("decimal(38,0)"))
+    now = raw.groupBy(F.to_date("received_at").alias("day")).agg(F.count(F.lit(1)).alias("records"), sign.alias("signature"))
+    seen, commits = _read_or_none(spark, os.path.join(state, "arrivals")), committed(spark, state)
+    if seen is None or commits is None:
+        return now
+    latest = seen.join(commits.select("batch", "number"), "batch").groupBy("day").agg(F.max_by(F.struct("records", "signature"), "number").alias("last"))
+    known = latest.select("day", "last.*")
+    return now.join(known, ["day", "records", "signature"], "left_anti")
 
 
 def upsert_in_batches(spark: SparkSession, raw: DataFrame, state: str, batch_days: int = 30, max_batches: int | None = None) -> DataFrame | None:
-    """Apply ``raw`` in arrival batches of ``batch_days`` days of ``received_at``, skipping applied ones.
+    """Apply the records of ``raw`` that aren't applied yet, in batches of at most ``batch_days`` arrival days.
 
-    ``max_batches`` stops after that many new batches (a planned stop); calling
-    again resumes from the commit log.
+    ``max_batches`` stops after that many batches (a planned stop); calling
+    again goes on from there, with the same batch size or another.
     """
-    bounds = raw.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).collect()[0]
-    if bounds["lo"] is None:
-        return current_table(spark, state)
-    lo = bounds["lo"].replace(hour=0, minute=0, second=0, microsecond=0)
-    import datetime as dt
-
-    n_batches = (bounds["hi"] - lo).days // batch_days + 1
-    done = applied_batches(spark, state)
-    new = 0
-    for b in range(n_batches):
-        if b in done:
-            continue
-        if max_batches is not None and new >= max_batches:
-            break
-        start = lo + dt.timedelta(days=b * batch_days)
-        end = start + dt.timedelta(days=batch_days)
-        part = raw.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end)))
-        apply_hourly_batch(spark, part, state, b)
-        new += 1
+    # One row per arrival day, so the list is bounded by the calendar.
+    days = sorted(pending_days(spark, raw, state).collect(), key=lambda r: r["day"])
+    done = 0
+    while days and (max_batches is None or done < max_batches):
+        end = days[0]["day"] + dt.timedelta(days=batch_days)
+        now, days = [r for r in days if r["day"] < end], [r for r in days if r["day"] >= end]
+        arrivals = spark.createDataFrame(now, "day date, records long, signature decimal(38,0)")
+        # The range lets the scan skip files; the list leaves out the days between that are applied.
+        first, last = dt.datetime.combine(now[0]["day"], dt.time()), dt.datetime.combine(now[-1]["day"], dt.time()) + dt.timedelta(days=1)
+        part = raw.where((F.col("received_at") >= F.lit(first)) & (F.col("received_at") < F.lit(last)) & F.to_date("received_at").isin([r["day"] for r in now]))
+        apply_hourly_batch(spark, part, state, arrivals=arrivals)
+        done += 1
     return current_table(spark, state)
 
 
