@@ -73,7 +73,7 @@ def labelled(docs: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
 
 
 def calibrated(
-    counted: DataFrame, names: Sequence[str], targets: Mapping[str, Mapping[str, float]] | None = None, exponent: float = 0.7
+    counted: DataFrame, names: Sequence[str], targets: Mapping[str, Mapping[str, float]] | None = None, exponent: float = 0.9
 ) -> DataFrame:
     """One row per combination of labels: its tokens, documents and ``probability``.
 
