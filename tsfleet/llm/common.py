@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tsfleet.session import run_folder
@@ -25,6 +25,16 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def set_aside(docs: DataFrame, *names: str) -> DataFrame:
+    """``docs`` with the columns that a step would replace under names of their own; see ``own_columns``."""
+    return docs.withColumnsRenamed({n: f"_own_{n}" for n in names if n in docs.columns})
+
+
+def own_columns(docs: DataFrame, *names: str) -> dict[str, Column]:
+    """The columns of ``docs`` after ``set_aside(docs, *names)``, under their first names."""
+    return {c: F.col(f"`_own_{c}`" if c in names else f"`{c}`").alias(c) for c in docs.columns}
+
+
 def one_row_each(docs: DataFrame) -> DataFrame:
     """``docs`` without the repeated rows of an id; of differing rows with one id, the first text stays."""
     from pyspark.sql.window import Window

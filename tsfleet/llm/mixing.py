@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tsfleet.llm.common import read_documents, written
+from tsfleet.llm.common import own_columns, read_documents, set_aside, written
 from tsfleet.llm.encoding import tokenizer_path
 from tsfleet.llm.token_counts import with_token_count
 
@@ -116,10 +116,10 @@ def mixed_documents(docs: DataFrame, tokenizer: str, seed: int = 0) -> DataFrame
     The text is read twice, to count tokens and to choose, and never shuffled.
     """
     columns = corpus_columns()
-    marked = labelled(docs, columns)
+    marked = labelled(set_aside(docs, "probability", "sampled"), columns)
     counted = with_token_count(marked.select(*[f"_mix_{n}" for n in columns], F.col("text").alias("_text")), tokenizer, "_text")
     chosen = sampled(marked, calibrated(counted, list(columns)), list(columns), seed)
-    return chosen.where("sampled").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return chosen.where("sampled").select(*own_columns(docs, "probability", "sampled").values())
 
 
 def document_mixture(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tsfleet.llm.common import one_row_each, read_documents, task_count
+from tsfleet.llm.common import one_row_each, own_columns, read_documents, set_aside, task_count
 from tsfleet.session import ship_package
 
 #: Bytes that the rolling hash looks at. Shorter windows make fewer phrases, longer ones fewer chance meetings.
@@ -252,12 +252,14 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     def readable(texts: pd.Series) -> pd.Series:
         return pd.Series([t.decode("utf-8", "ignore") for t in texts], dtype="object")
 
-    found = repeated_passages(docs, length).withColumn("_left", readable("kept"))
+    added = ("kept", "n_removed", "n_spans")
+    found = repeated_passages(set_aside(docs, *added), length).withColumn("_left", readable("kept"))
     found = found.where("n_removed = 0 or trim(_left) != ''")
-    new = {"text": F.when(F.col("n_removed") > 0, F.col("_left")).otherwise(F.col("text"))}
+    columns = own_columns(docs, *added)
+    columns["text"] = F.when(F.col("n_removed") > 0, F.col("_left")).otherwise(F.col("text")).alias("text")
     if "n_chars" in docs.columns:
-        new["n_chars"] = F.when(F.col("n_removed") > 0, F.length("_left").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    return found.select(*[new.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])
+        columns["n_chars"] = F.when(F.col("n_removed") > 0, F.length("_left").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")).alias("n_chars")
+    return found.select(*columns.values())
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
