@@ -97,7 +97,7 @@ def _ask_keys(length: int, groups: int):
 
 
 def _shared_keys(frame: pd.DataFrame) -> pd.DataFrame:
-    """For each document, the halves of its keys that other documents have too."""
+    """Documents and the halves of those of their keys that other documents have too."""
     out = []
     for known in (False, True):
         part = frame[frame["known"] == known]
@@ -107,10 +107,8 @@ def _shared_keys(frame: pd.DataFrame) -> pd.DataFrame:
             docs, keys = distinct[0], distinct[1].astype("<u4")
             meet = _shared(docs, keys)
             docs, keys = docs[meet], keys[meet]
-        order = np.argsort(docs, kind="stable")
-        docs, keys = docs[order], keys[order]
-        out += [(doc, keys[at].tobytes()) for doc, at in _grouped(docs)]
-    return pd.DataFrame(out, columns=["doc_id", "keys"])
+        out.append(pd.DataFrame({"doc_id": docs, "key": keys.view("<i4")}))
+    return pd.concat(out)
 
 
 def _ask_phrases(length: int, groups: int):
@@ -122,7 +120,7 @@ def _ask_phrases(length: int, groups: int):
             found = []
             for doc, text, shared in zip(frame["doc_id"].tolist(), frame["text"], frame["keys"], strict=True):
                 keys, start, stop = phrases(text, length)
-                halves = np.frombuffer(b"".join(shared), "<u4")
+                halves = np.asarray(shared, "<i4").view("<u4")
                 at = np.flatnonzero(np.isin((keys >> np.uint64(32)).astype("<u4"), halves))
                 group, piece = keys[at] % np.uint64(groups), keys[at] // np.uint64(groups) % np.uint64(SLICES)
                 for g, s, a, z in zip(group.tolist(), piece.tolist(), start[at].tolist(), stop[at].tolist(), strict=True):
@@ -181,10 +179,19 @@ def _repeated(length: int):
 def _repeated_runs(text: bytes, docs: np.ndarray, start: np.ndarray, stop: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Documents and ranges of starts whose strings an earlier document has too; ``text`` holds the phrases in a row."""
     n = stop - start
-    begins = np.cumsum(n + length - 1) - (n + length - 1)
+    ends = np.cumsum(n + length - 1)
+    # Equal phrases are one entry of the dictionary, with their smallest document.
+    dictionary: dict[bytes, int] = {}
+    code = np.array([dictionary.setdefault(text[a:z], len(dictionary)) for a, z in zip((ends - n - length + 1).tolist(), ends.tolist(), strict=True)], np.int64)
+    first = np.full(len(dictionary), np.iinfo(np.int64).max)
+    np.minimum.at(first, code, docs)
+    sizes = np.array([len(p) - length + 1 for p in dictionary], np.int64)
+    strings, begins = np.cumsum(sizes) - sizes, np.cumsum(sizes + length - 1) - (sizes + length - 1)
+    word = np.repeat(np.arange(len(dictionary)), sizes)
+    low = earliest(b"".join(dictionary), begins[word] + np.arange(len(word)) - strings[word], first[word], length)
     entry = np.repeat(np.arange(len(docs)), n)
     step = np.arange(len(entry)) - np.repeat(np.cumsum(n) - n, n)
-    seen = np.flatnonzero(earliest(text, begins[entry] + step, docs[entry], length) < docs[entry])
+    seen = np.flatnonzero(low[strings[code[entry]] + step] < docs[entry])
     entry, at = entry[seen], start[entry[seen]] + step[seen]
     fresh = np.ones(len(at) + 1, bool)
     fresh[1:-1] = (entry[1:] != entry[:-1]) | (at[1:] != at[:-1] + 1)
@@ -220,7 +227,7 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     data = F.coalesce("text", F.lit("")).cast("binary")
     named = docs.where("doc_id is not null")
     asked = named.select("doc_id", data.alias("text")).mapInPandas(_ask_keys(length, groups), "group long, known boolean, docs binary, keys binary")
-    shared = asked.groupBy("group").applyInPandas(_shared_keys, "doc_id long, keys binary").groupBy("doc_id").agg(F.collect_list("keys").alias("keys"))
+    shared = asked.groupBy("group").applyInPandas(_shared_keys, "doc_id long, key int").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
 
     # Both joins read one shuffle of the documents by id. Rows without an id take no part in
     # it: the first join would leave them out and the second not, which takes two shuffles.
