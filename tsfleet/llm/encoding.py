@@ -19,7 +19,7 @@ class _Words(dict):
     """Ids of words as little-endian 32-bit integers, filled on first use."""
 
     def __init__(self, tokenizer, limit: int):
-        self.tokenizer, self.limit = tokenizer, limit
+        self.tokenizer, self.model, self.limit = tokenizer, tokenizer.model, limit
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.limit:
@@ -29,7 +29,11 @@ class _Words(dict):
             # Letters and the marks behind them are encoded apart, so marks make no new words.
             self[word] = packed = self[stem] + self[word[len(stem) :]]
             return packed
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        if word.isalpha():
+            # ASCII letters alone need no normalising or splitting, which take most of the time.
+            ids = [t.id for t in self.model.tokenize(word.decode())]
+        else:
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
         self[word] = packed = np.array(ids, "<u4").tobytes()
         return packed
 
@@ -51,6 +55,7 @@ class Encoder:
         whole = self._whole("In the  ABC\n\tend. A")
         self.by_word = whole == b"".join(map(self._whole, ("in", "the", "abc", "end", ".", "a")))
         self.words = _Words(self.tokenizer, limit)
+        self.by_word = self.by_word and all(self.words[w.encode()] == self._whole(w) for w in ("in", "abc", "nevertheless"))
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
