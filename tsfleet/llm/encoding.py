@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
+import struct
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+#: Words whose ids a Python worker keeps, about 60 MB for 250,000. Fewer take less memory and more time.
+KEPT_WORDS = 500_000
 
 
 def tokenizer_path(name: str = WORD_TOKENIZER, folder: str | None = None) -> str:
@@ -27,14 +32,13 @@ class _Words(dict):
         stem = word.rstrip(b".,;:!?")
         if stem != word and stem[-1:].isalpha():
             # Letters and the marks behind them are encoded apart, so marks make no new words.
-            self[word] = packed = self[stem] + self[word[len(stem) :]]
-            return packed
+            return self[stem] + self[word[len(stem) :]]
         if word.isalpha():
             # ASCII letters alone need no normalising or splitting, which take most of the time.
             ids = [t.id for t in self.model.tokenize(word.decode())]
         else:
             ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        self[word] = packed = np.array(ids, "<u4").tobytes()
+        self[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
         return packed
 
 
@@ -47,7 +51,7 @@ class Encoder:
     ``limit`` words at most.
     """
 
-    def __init__(self, path: str, limit: int = 500_000):
+    def __init__(self, path: str, limit: int = KEPT_WORDS):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -71,7 +75,16 @@ class Encoder:
         return b"".join(map(self.words.__getitem__, text.encode().lower().split()))
 
 
+def _return_freed_memory() -> None:
+    """Give the system what earlier tasks of this worker freed, before the encoder's words add to it."""
+    pa.default_memory_pool().release_unused()
+    libc = ctypes.CDLL(None)
+    if hasattr(libc, "malloc_trim"):  # glibc only
+        libc.malloc_trim(0)
+
+
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, kept_words: int = KEPT_WORDS) -> Encoder:
     """One encoder for each Python worker, kept between its tasks."""
-    return Encoder(path)
+    _return_freed_memory()
+    return Encoder(path, kept_words)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tsfleet.llm.common import own_columns, read_documents, set_aside, written
-from tsfleet.llm.encoding import tokenizer_path
+from tsfleet.llm.encoding import KEPT_WORDS, tokenizer_path
 from tsfleet.llm.token_counts import with_token_count
 
 #: Values of one column that get a share of their own; rarer ones share one.
@@ -110,14 +110,14 @@ def corpus_columns() -> dict[str, Column]:
     return {"source": F.col("source"), "lang": F.col("lang"), "topic": text_form(F.col("text"))}
 
 
-def mixed_documents(docs: DataFrame, tokenizer: str, seed: int = 0) -> DataFrame:
+def mixed_documents(docs: DataFrame, tokenizer: str, seed: int = 0, kept_words: int = KEPT_WORDS) -> DataFrame:
     """The documents that the sample keeps, with their own columns.
 
     The text is read twice, to count tokens and to choose, and never shuffled.
     """
     columns = corpus_columns()
     marked = labelled(set_aside(docs, "probability", "sampled"), columns)
-    counted = with_token_count(marked.select(*[f"_mix_{n}" for n in columns], F.col("text").alias("_text")), tokenizer, "_text")
+    counted = with_token_count(marked.select(*[f"_mix_{n}" for n in columns], F.col("text").alias("_text")), tokenizer, "_text", kept_words=kept_words)
     chosen = sampled(marked, calibrated(counted, list(columns)), list(columns), seed)
     return chosen.where("sampled").select(*own_columns(docs, "probability", "sampled").values())
 

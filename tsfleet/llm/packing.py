@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tsfleet.llm.common import read_documents, written
-from tsfleet.llm.encoding import encoder, tokenizer_path
+from tsfleet.llm.encoding import KEPT_WORDS, encoder, tokenizer_path
 from tsfleet.session import ship_package
 
 #: Pieces that one task packs together. Larger groups leave less unused space, and need more memory.
@@ -23,7 +23,7 @@ GROUP_ITEMS = 50_000
 EXCHANGES = 4
 
 
-def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
+def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, kept_words: int = KEPT_WORDS) -> DataFrame:
     """Encode each document, append ``end_id``, and cut it into pieces of at most ``capacity`` ids.
 
     One row per piece: ``doc_id``, ``piece`` from 0, ``start`` in its document,
@@ -34,7 +34,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
     step = 4 * capacity
 
     def pieces(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(tokenizer).encode
+        encode = encoder(tokenizer, kept_words).encode
         end = np.array([end_id], "<u4").tobytes()
         for frame in frames:
             rows = []

@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tsfleet.llm.common import read_documents
-from tsfleet.llm.encoding import encoder, tokenizer_path
+from tsfleet.llm.encoding import KEPT_WORDS, encoder, tokenizer_path
 from tsfleet.session import ship_package
 
 
-def with_token_count(docs: DataFrame, tokenizer: str, text: str = "text", to: str = "n_tokens") -> DataFrame:
+def with_token_count(docs: DataFrame, tokenizer: str, text: str = "text", to: str = "n_tokens", kept_words: int = KEPT_WORDS) -> DataFrame:
     """``docs`` with the number of tokens of ``text`` as long; a null or empty text has none."""
     ship_package(docs.sparkSession)
 
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        encode = encoder(tokenizer).encode
+        encode = encoder(tokenizer, kept_words).encode
         return pd.Series([len(encode(t)) // 4 for t in texts], dtype="int64")
 
     return docs.withColumn(to, count(F.col(text)))
