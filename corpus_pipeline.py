@@ -18,6 +18,8 @@ from tsfleet.llm.simhash import without_near_copies
 
 #: Tokens of one training sequence.
 CAPACITY = 2048
+#: Words whose token ids a Python worker keeps: few, as workers also hold what earlier stages left.
+KEPT_WORDS = 100_000
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,12 +39,12 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The largest sample in which rare sources, languages and topics weigh more than in the corpus."""
-    return mixed_documents(docs, tokenizer_path())
+    return mixed_documents(docs, tokenizer_path(), kept_words=KEPT_WORDS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of every piece of the documents in the training sequences."""
-    return pack_pieces(cut_pieces(docs, tokenizer_path(), CAPACITY, end_id=0), CAPACITY)
+    return pack_pieces(cut_pieces(docs, tokenizer_path(), CAPACITY, end_id=0, kept_words=KEPT_WORDS), CAPACITY)
 
 
 STAGES = [
