@@ -4,7 +4,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["air_hourly", "air_daily", "areas", "networks", "holidays", "weather_outlook", "interventions"]
+TABLES = ["air_hourly", "air_daily", "air_archive","areas", "networks", "holidays", "weather_outlook", "interventions"]
 
 
 def _connect(root: str):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tsfleet.operators.ingest import clean_daily, clean_hourly, quarantine_hourly
 from tsfleet.operators.rollup import HOURLY_ROLLUP_SPEC, hourly_to_daily, hourly_to_iso_weekly
 from tsfleet.sources.schemas import DAILY_MEASURES, HOURLY_MEASURES
-from tsfleet.plans.model_ready import model_ready_daily, series_s
+from tsfleet.plans.model_ready import INTERPOLATED, model_ready_daily, series_s
 from tsfleet.sources.tables import read_table
 
 KEYS = ["area_code"]
@@ -57,8 +57,9 @@ def weekly_pm(spark: SparkSession, root: str) -> DataFrame:
     return weekly_rollup(spark, root, ["PM_CENTRO"]).where(F.col("PM_CENTRO").isNotNull()).select("area_code", "week_end", "PM_CENTRO")
 
 
-def model_ready(spark: SparkSession, root: str) -> DataFrame:
-    return model_ready_daily(daily_readings(spark, root))
+def model_ready(spark: SparkSession, root: str, measures=INTERPOLATED) -> DataFrame:
+    """The model-ready daily table with ``measures`` and what derives from them."""
+    return model_ready_daily(daily_readings(spark, root, measures), measures=measures)
 
 
 def series(spark: SparkSession, root: str) -> DataFrame:

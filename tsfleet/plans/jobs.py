@@ -213,7 +213,7 @@ def monthly_volatility_bands(spark: SparkSession, root: str) -> DataFrame:
 
 def seasonal_profile(spark: SparkSession, root: str) -> DataFrame:
     """Mean interpolated PM_CENTRO per area, year and month with a 95% standard-error band."""
-    mr = inputs.model_ready(spark, root)
+    mr = inputs.model_ready(spark, root, ["PM_CENTRO"])
     return describe.seasonal_profile(mr, ["area_code", "year", "month"], "PM_CENTRO")
 
 
@@ -467,7 +467,7 @@ def future_frame(spark: SparkSession, root: str, periods: int = 15) -> DataFrame
 
 
 def changepoint_candidates(spark: SparkSession, root: str) -> DataFrame:
-    mr = inputs.model_ready(spark, root).where(F.col("log_pmcentro").isNotNull())
+    mr = inputs.model_ready(spark, root, ["PM_CENTRO"]).where(F.col("log_pmcentro").isNotNull())
     return calendar_ops.changepoint_candidates(mr, KEYS, "Date", 30, 0.95)
 
 

@@ -21,8 +21,13 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mo
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite") -> None:
-    """Write ``df`` as delimited text with a header row."""
-    df.write.mode(mode).option("header", True).option("sep", sep).csv(path)
+    """Write ``df`` as delimited text with a header row.
+
+    Padding spaces, quotes and line breaks are kept. NULL is an empty field and
+    empty text a pair of quotes.
+    """
+    writer = df.write.mode(mode).option("header", True).option("sep", sep).option("quote", '"').option("escape", '"').option("lineSep", "\n")
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def write_report(df: DataFrame, path: str, by: Sequence[str]) -> DataFrame:

@@ -30,13 +30,20 @@ def read_csv(
     sep: str = ",",
     schema: StructType | None = None,
     header: bool = True,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read delimited text with a header row, ``,`` or ``;`` separated, quoted fields allowed.
 
     Pass a schema in production; without one the types are inferred, which
-    costs an extra pass over the data.
+    costs an extra pass over the data. ``multiline`` allows line breaks inside
+    quotes; each file is then read by one task. An empty field is NULL, a pair
+    of quotes is empty text.
     """
     reader = spark.read.option("header", header).option("sep", sep).option("quote", '"').option("escape", '"')
+    # The parser returns this for empty fields; the default, empty text, would also match a pair of quotes.
+    reader = reader.option("nullValue", "\0")
+    if multiline:
+        reader = reader.option("multiLine", True).option("lineSep", "\n")
     if schema is not None:
         reader = reader.schema(schema)
     else:
