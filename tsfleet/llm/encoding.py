@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-#: Words whose ids a Python worker keeps, about 60 MB for 250,000. Fewer take less memory and more time.
+#: Words whose ids a Python worker keeps, which takes up to about 140 MB. Fewer take less memory and more time.
 KEPT_WORDS = 500_000
 
 
