@@ -1,67 +1,10 @@
-"""Small derivative-free optimiser and numerical Hessian for per-series likelihoods."""
+"""Numerical Hessian for per-series likelihoods."""
 
 from __future__ import annotations
 
 import numpy as np
 
 
-def nelder_mead(f, x0, step=0.1, max_iter=2000, xtol=1e-6, ftol=1e-9):
-    """Minimise ``f`` from ``x0``; returns (x, fx, converged)."""
-    x0 = np.asarray(x0, dtype=float)
-    n = len(x0)
-    simplex = [x0]
-    for i in range(n):
-        x = x0.copy()
-        x[i] = x[i] + (step if x[i] == 0 else step * max(abs(x[i]), 1.0))
-        simplex.append(x)
-    simplex = np.array(simplex)
-    fvals = np.array([f(x) for x in simplex])
-    converged = False
-    for _ in range(max_iter):
-        order = np.argsort(fvals)
-        simplex, fvals = simplex[order], fvals[order]
-        if np.max(np.abs(simplex[1:] - simplex[0])) < xtol and np.max(np.abs(fvals[1:] - fvals[0])) < ftol:
-            converged = True
-            break
-        centroid = simplex[:-1].mean(axis=0)
-        xr = centroid + (centroid - simplex[-1])
-        fr = f(xr)
-        if fr < fvals[0]:
-            xe = centroid + 2.0 * (centroid - simplex[-1])
-            fe = f(xe)
-            if fe < fr:
-                simplex[-1], fvals[-1] = xe, fe
-            else:
-                simplex[-1], fvals[-1] = xr, fr
-        elif fr < fvals[-2]:
-            simplex[-1], fvals[-1] = xr, fr
-        else:
-            if fr < fvals[-1]:
-                xc = centroid + 0.5 * (xr - centroid)
-            else:
-                xc = centroid + 0.5 * (simplex[-1] - centroid)
-            fc = f(xc)
-            if fc < min(fr, fvals[-1]):
-                simplex[-1], fvals[-1] = xc, fc
-            else:
-                simplex[1:] = simplex[0] + 0.5 * (simplex[1:] - simplex[0])
-                fvals[1:] = [f(x) for x in simplex[1:]]
-    best = int(np.argmin(fvals))
-    return simplex[best], float(fvals[best]), converged or np.isfinite(fvals[best])
-
-
-def minimize(f, x0, restarts: int = 2, step: float = 0.1, max_iter: int = 2000):
-    """Nelder-Mead with restarts from the previous optimum (escapes early collapse of the simplex)."""
-    x, fx, ok = nelder_mead(f, x0, step=step, max_iter=max_iter)
-    for _ in range(restarts):
-        x2, f2, ok2 = nelder_mead(f, x, step=step / 2, max_iter=max_iter)
-        if f2 < fx - 1e-9:
-            x, fx, ok = x2, f2, ok2
-        else:
-            break
-    return x, fx, ok
-
-
 def hessian(f, x, rel: float = 1e-4):
     """Central-difference Hessian of ``f`` at ``x``."""
     x = np.asarray(x, dtype=float)

@@ -95,18 +95,6 @@ def forecast_sarimax(spark: SparkSession, root: str, horizon: int = 15) -> DataF
     return written.select(*out.columns)
 
 
-def _sarimax_fold_model(model: forecasting.RegressionArima):
-    def model_fn(train: pd.DataFrame, test: pd.DataFrame):
-        fit = model.fit(train.rename(columns={"y": model.target}))
-        if fit is None:
-            return None
-        xf = test[model.xreg].to_numpy(dtype=float)
-        mean, sd = model.forecast(train.rename(columns={"y": model.target}), fit, xf, len(test))
-        return {"yhat": mean, "yhat_lower": mean - forecasting.Z_95 * sd, "yhat_upper": mean + forecasting.Z_95 * sd}
-
-    return model_fn
-
-
 def _original_scale(fc: DataFrame, offsets: DataFrame) -> DataFrame:
     fc = fc.join(offsets, "area_code")
     back = {c: F.exp(F.col(c)) - F.col("__off") for c in ("y", "yhat", "yhat_lower", "yhat_upper")}
