@@ -106,6 +106,17 @@ def test_raking_meets_the_targets():
         assert got.to_dict() == pytest.approx(goal, abs=1e-6)
 
 
+def test_one_odd_document_leaves_the_sample_its_size(spark):
+    rows = [(f"s{i}", lang, 10_000_000 // (i + 1)) for i in range(20) for lang in ("en", "de")]
+
+    def share(rows):
+        cells = mixing.calibrated(spark.createDataFrame(rows, "_mix_source string, _mix_lang string, n_tokens long"), ["source", "lang"]).toPandas()
+        assert cells["missed_share"].sum() <= 0.01 + 1e-9
+        return (cells["tokens"] * cells["probability"]).sum() / cells["tokens"].sum()
+
+    assert share([*rows, ("s0", "(null)", 500)]) == pytest.approx(share(rows), abs=0.01)
+
+
 def test_packing_stays_near_its_bound(spark):
     rng = np.random.default_rng(1)
     lengths = rng.integers(1, 101, 3000)

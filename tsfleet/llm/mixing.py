@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -16,6 +16,8 @@ from tsfleet.llm.token_counts import with_token_count
 #: Values of one column that get a share of their own; rarer ones share one.
 MOST_VALUES = 200
 OTHER = "(other)"
+#: Columns that sampling adds.
+ADDED = ("probability", "missed_share", "sampled")
 
 
 def text_form(text: Column) -> Column:
@@ -56,6 +58,23 @@ def rake(cells: pd.DataFrame, targets: Mapping[str, Mapping[str, float]], rounds
     return weight
 
 
+def scarce_level(above: Callable[[float], tuple[float, float]], missed: float) -> float:
+    """The weight from which combinations count as scarce and are kept whole.
+
+    It is the smallest one at which the tokens that scarce combinations lack
+    make up at most the share ``missed`` of the wanted sample. ``above`` gives
+    the weighted and the plain sum of the tokens whose weight is over a level.
+    """
+    level, (total, _) = 0.0, above(0.0)
+    while True:
+        # The lack falls as a convex line of straight pieces, so Newton's steps end on the level itself.
+        wanted, tokens = above(level)
+        higher = (wanted - missed * total) / tokens if tokens else level
+        if higher <= level * (1 + 1e-12):
+            return level
+        level = higher
+
+
 def labelled(docs: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """``docs`` with the values of ``columns`` as strings, named ``_mix_<name>``.
 
@@ -73,36 +92,39 @@ def labelled(docs: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
 
 
 def calibrated(
-    counted: DataFrame, names: Sequence[str], targets: Mapping[str, Mapping[str, float]] | None = None, exponent: float = 0.9
+    counted: DataFrame, names: Sequence[str], targets: Mapping[str, Mapping[str, float]] | None = None, exponent: float = 0.9, missed: float = 0.01
 ) -> DataFrame:
-    """One row per combination of labels: its tokens, documents and ``probability``.
+    """One row per combination of labels: its tokens, documents, ``probability`` and ``missed_share``.
 
     ``counted`` has the labels of ``labelled`` and ``n_tokens``. ``targets`` maps
     a name to the wanted share of each of its values; names without a target
     keep their present shares raised to ``exponent``, which lifts rare values.
-    The largest probability is 1, which gives the largest sample with these
-    shares. The driver fits the bounded table of combinations, never documents.
+    Combinations too scarce for their share are kept whole, and ``missed_share``
+    is what each lacks, as a share of the wanted sample. The sample is the
+    largest one in which that sums to at most ``missed``, so its size follows
+    from the bulk of the tokens and not from the rarest label. The driver fits the bounded table of combinations, never documents.
     """
     keys = [f"_mix_{n}" for n in names]
     cells = counted.groupBy(*keys).agg(F.sum("n_tokens").alias("tokens"), F.count(F.lit(1)).alias("n_docs")).toPandas()
     shares = {f"_mix_{n}": t for n, t in (targets or {}).items()}
     weight = rake(cells, {k: shares.get(k) or smoothed_shares(cells, k, exponent) for k in keys})
     # Documents without tokens change no share, so they are kept.
-    empty = cells["tokens"].to_numpy() == 0
-    top = weight[~empty].max(initial=0.0)
-    cells["probability"] = np.where(empty, 1.0, weight / top if top else 0.0)
-    schema = ", ".join([*(f"{k} string" for k in keys), "tokens long, n_docs long, probability double"])
+    tokens = cells["tokens"].to_numpy(float)
+    level = scarce_level(lambda w: (float(tokens[weight > w] @ weight[weight > w]), float(tokens[weight > w].sum())), missed)
+    cells["probability"] = np.where(tokens == 0, 1.0, np.minimum(weight / level, 1.0) if level else 0.0)
+    cells["missed_share"] = tokens * np.maximum(weight - level, 0.0) / max(float(tokens @ weight), 1e-300)
+    schema = ", ".join([*(f"{k} string" for k in keys), "tokens long, n_docs long, probability double, missed_share double"])
     return counted.sparkSession.createDataFrame(cells.astype({"tokens": "int64", "n_docs": "int64", "probability": "float64"}), schema)
 
 
 def sampled(docs: DataFrame, cells: DataFrame, names: Sequence[str], seed: int = 0) -> DataFrame:
-    """``docs`` with ``probability`` and ``sampled``, drawn from the id, so a rerun draws the same documents.
+    """``docs`` with ``probability``, ``missed_share`` and ``sampled``, drawn from the id, so a rerun draws the same documents.
 
     Rows that repeat an id are kept or dropped together, and null ids count as one id.
     """
     keys = [f"_mix_{n}" for n in names]
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    chosen = docs.drop("probability", "sampled").join(F.broadcast(cells.select(*keys, "probability")), keys, "left")
+    chosen = docs.drop(*ADDED).join(F.broadcast(cells.select(*keys, "probability", "missed_share")), keys, "left")
     return chosen.withColumn("sampled", draw < F.col("probability"))
 
 
@@ -116,17 +138,17 @@ def mixed_documents(docs: DataFrame, tokenizer: str, seed: int = 0, kept_words:
     The text is read twice, to count tokens and to choose, and never shuffled.
     """
     columns = corpus_columns()
-    marked = labelled(set_aside(docs, "probability", "sampled"), columns)
+    marked = labelled(set_aside(docs, *ADDED), columns)
     counted = with_token_count(marked.select(*[f"_mix_{n}" for n in columns], F.col("text").alias("_text")), tokenizer, "_text", kept_words=kept_words)
     chosen = sampled(marked, calibrated(counted, list(columns)), list(columns), seed)
-    return chosen.where("sampled").select(*own_columns(docs, "probability", "sampled").values())
+    return chosen.where("sampled").select(*own_columns(docs, *ADDED).values())
 
 
 def document_mixture(spark: SparkSession, root: str) -> DataFrame:
-    """Each document's labels, tokens, sampling probability and whether the sample keeps it."""
+    """Each document's labels, tokens, sampling probability, what its labels lack of their share, and whether the sample keeps it."""
     columns = corpus_columns()
     marked = labelled(read_documents(spark, root), columns)
     labels = [F.col(f"_mix_{n}") for n in columns]
     counted = written(with_token_count(marked.select("doc_id", *labels, F.col("text").alias("_text")), tokenizer_path(), "_text").drop("_text"), "mixture")
     chosen = sampled(counted, calibrated(counted, list(columns)), list(columns))
-    return chosen.select("doc_id", *[F.col(f"_mix_{n}").alias(n) for n in columns], "n_tokens", "probability", "sampled")
+    return chosen.select("doc_id", *[F.col(f"_mix_{n}").alias(n) for n in columns], "n_tokens", *ADDED)
