@@ -38,7 +38,7 @@ def tokenizer():
 
 def test_encoder_gives_the_ids_of_the_library(tokenizer):
     enc = Encoder(tokenizer, limit=20)
-    texts = ["", "In the  End., it's O.K.!\x1f x y", "été ÉTÉ <|endoftext|>. don't,, 12,5.", PROSE, "ΟΔΟΣ ΟΔΟΣ."]
+    texts = ["", "In the  End., it's O.K.!\x1f x y", "été ÉTÉ <|endoftext|>. don't,, 12,5.", PROSE, "ΟΔΟΣ ΟΔΟΣ.", "<|ENDOFTEXT|> The THE the", "H\u0331 J\u030c T\u0308."]
     for t in texts:
         assert np.frombuffer(enc.encode(t), "<u4").tolist() == enc.tokenizer.encode(t, add_special_tokens=False).ids
     assert enc.by_word and enc.encode(None) == b""

@@ -34,7 +34,11 @@ class _Words(dict):
             # Letters and the marks behind them are encoded apart, so marks make no new words.
             return self[stem] + self[word[len(stem) :]]
         if word.isalpha():
-            # ASCII letters alone need no normalising or splitting, which take most of the time.
+            small = word.lower()
+            if small != word:
+                # Only the small form is kept, so capitals make no new words.
+                return self[small]
+            # Small ASCII letters alone need no normalising or splitting, which take most of the time.
             ids = [t.id for t in self.model.tokenize(word.decode())]
         else:
             ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
@@ -70,9 +74,10 @@ class Encoder:
             return b""
         if not self.by_word:
             return self._whole(text)
-        # bytes.lower and bytes.split know ASCII letters and white space only; the
-        # tokenizer itself treats all others, inside the words.
-        return b"".join(map(self.words.__getitem__, text.encode().lower().split()))
+        # bytes.split knows ASCII white space only; the tokenizer itself treats all other,
+        # inside the words. They stay as written: special tokens and letters with combining
+        # marks have other ids in small letters.
+        return b"".join(map(self.words.__getitem__, text.encode().split()))
 
 
 def _return_freed_memory() -> None:
