@@ -137,6 +137,28 @@ def test_repeated_passages_on_periodic_text(spark):
     assert got == {1: (rows[0][1], 0), 2: ("xxyy" + "é" * 60, 1), 3: ("z" * 49, 1), 4: ("z" * 49, 0)}
 
 
+def test_a_frequent_line_burdens_no_group(spark, monkeypatch):
+    import pandas as pd
+
+    rng = np.random.default_rng(4)
+    line = b"This line stands at the top of every page of the site, whatever follows it. "
+    # Made-up pages: the line, then text that two neighbours share.
+    texts = [line + rng.bytes(40).hex().encode() for _ in range(600)]
+    pages = pd.DataFrame({"doc_id": range(1200), "text": [texts[i // 2] for i in range(1200)]})
+    docs = spark.createDataFrame([(i, t.decode()) for i, t in enumerate(pages["text"])], "doc_id long, text string")
+    crowded = repeats.crowded_keys(docs.select(F.col("text").cast("binary").alias("text")), 50, sample=1.0)
+    keys = [(repeats.phrases(t, 50)[0] >> np.uint64(32)).astype("<u4").view("<i4") for t in pages["text"]]
+    (dealt,) = repeats._ask_phrases(50, 8, crowded)(iter([pages.assign(keys=keys)]))
+    strings = {g: sum((np.frombuffer(b"".join(f["stop"]), "<i8") - np.frombuffer(b"".join(f["start"]), "<i8")).tolist()) for g, f in dealt[~dealt["known"]].groupby("group")}
+    assert len(strings) == 8 and max(strings.values()) < 1.3 * sum(strings.values()) / 8
+
+    monkeypatch.setattr(repeats, "crowded_keys", lambda *_: crowded)
+    got = {r["doc_id"]: bytes(r["kept"]) for r in repeats.repeated_passages(docs).collect()}
+    monkeypatch.setattr(repeats, "crowded_keys", lambda *_: np.zeros(0, np.uint64))
+    assert got == {r["doc_id"]: bytes(r["kept"]) for r in repeats.repeated_passages(docs).collect()}
+    assert got[0] == texts[0] and not any(got[i] for i in range(1, 1200, 2)) and len(got[2]) == 80
+
+
 def test_fingerprints_merge_and_contain():
     words = [f"w{i}" for i in range(4000)]
     a, b = " ".join(words[:3000]), " ".join(words[1000:])

@@ -5,7 +5,9 @@ string of the match length belongs to one phrase, and the key of that phrase
 depends on the string alone. Equal strings therefore meet under one key
 wherever they stand. Keys that one document has alone are sorted out first;
 the phrases under the others form a dictionary, whose suffixes are sorted by
-their first bytes to find the earliest document of every string.
+their first bytes to find the earliest document of every string. Where a
+frequent passage ends, each document has a phrase of its own under one key;
+the strings of such phrases are dealt out one by one instead.
 """
 
 from __future__ import annotations
@@ -25,6 +27,10 @@ from tsfleet.session import ship_package
 WINDOW = 16
 #: Parts by key in which a group of phrases is sorted, one after the other, to save memory.
 SLICES = 8
+#: Share of the documents in which keys with many phrases are looked for, and the phrases there that count as many.
+SAMPLE, MANY_PHRASES = 0.01, 50
+#: Phrases that are compared before they are dealt out. More leave less to deal, and need more memory.
+BATCH_PHRASES = 300_000
 _FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -111,32 +117,75 @@ def _shared_keys(frame: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(out)
 
 
-def _ask_phrases(length: int, groups: int):
-    """Deals the phrases under shared keys into groups, and settles those that documents of one batch share."""
+def crowded_keys(docs: DataFrame, length: int, sample: float = SAMPLE, many: int = MANY_PHRASES) -> np.ndarray:
+    """Keys under which a sample of the documents has ``many`` different phrases or more.
+
+    They decide how phrases are dealt out and not what is found, so a sample
+    will do. Its size grows with the corpus, so what a key left out can bring
+    to one group doesn't.
+    """
+
+    def found(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            pairs = [np.zeros((2, 0), np.int64)]
+            for text in frame["text"]:
+                keys, start, stop = phrases(text, length)
+                if len(keys):
+                    # The sum of its rolling hashes tells a phrase from others.
+                    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_rolling(np.frombuffer(text, np.uint8)))])
+                    pairs.append(np.stack([keys, sums[stop + length - WINDOW] - sums[start]]).view(np.int64))
+            key, phrase = np.unique(np.concatenate(pairs, axis=1), axis=1)
+            yield pd.DataFrame({"key": key, "phrase": phrase})
+
+    pairs = docs.sample(sample, seed=0).mapInPandas(found, "key long, phrase long").distinct()
+    keys = pairs.groupBy("key").count().where(F.col("count") >= many).select("key").toPandas()["key"]
+    return np.sort(keys.to_numpy(np.int64).view(np.uint64))
+
+
+def _ask_phrases(length: int, groups: int, crowded: np.ndarray):
+    """Deals the phrases under shared keys into groups, and settles those that documents of one batch share.
+
+    Phrases under ``crowded`` keys are cut into their single strings, dealt by what they hold.
+    """
+
+    def dealt(key: int, is_crowded: bool, text: bytes, start: int, stop: int) -> Iterator[tuple[int, int, int, bytes]]:
+        if not is_crowded:
+            yield key, start, stop, text[start : stop + length - 1]
+            return
+        for a in range(start, stop):
+            string = text[a : a + length]
+            yield zlib.crc32(string), a, a + 1, string
+
+    def grouped(found: list[tuple[int, int, int, int, int, bytes]]) -> pd.DataFrame:
+        first: dict[bytes, int] = {}
+        for _, _, doc, _, _, phrase in found:
+            first[phrase] = min(doc, first.get(phrase, doc))
+        rows: dict[tuple[int, bool], list] = {}
+        for g, s, doc, a, z, phrase in found:
+            # A phrase of a smaller document in this batch is a repeat already.
+            known = first[phrase] < doc
+            rows.setdefault((doc % groups if known else g, known), []).append((s, doc, a, z, b"" if known else phrase))
+        out = []
+        for (group, known), entries in rows.items():
+            *numbers, texts = zip(*entries, strict=True)
+            out.append((group, known, *(np.array(x, "<i8").tobytes() for x in numbers), zlib.compress(b"".join(texts), 1)))
+        return pd.DataFrame(out, columns=["group", "known", "slice", "docs", "start", "stop", "text"])
 
     def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            first: dict[bytes, int] = {}
             found = []
             for doc, text, shared in zip(frame["doc_id"].tolist(), frame["text"], frame["keys"], strict=True):
                 keys, start, stop = phrases(text, length)
                 halves = np.asarray(shared, "<i4").view("<u4")
                 at = np.flatnonzero(np.isin((keys >> np.uint64(32)).astype("<u4"), halves))
-                group, piece = keys[at] % np.uint64(groups), keys[at] // np.uint64(groups) % np.uint64(SLICES)
-                for g, s, a, z in zip(group.tolist(), piece.tolist(), start[at].tolist(), stop[at].tolist(), strict=True):
-                    phrase = text[a : z + length - 1]
-                    first[phrase] = min(doc, first.get(phrase, doc))
-                    found.append((g, s, doc, a, z, phrase))
-            rows: dict[tuple[int, bool], list] = {}
-            for g, s, doc, a, z, phrase in found:
-                # A phrase of a smaller document in this batch is a repeat already.
-                known = first[phrase] < doc
-                rows.setdefault((doc % groups if known else g, known), []).append((s, doc, a, z, b"" if known else phrase))
-            out = []
-            for (group, known), entries in rows.items():
-                *numbers, texts = zip(*entries, strict=True)
-                out.append((group, known, *(np.array(x, "<i8").tobytes() for x in numbers), zlib.compress(b"".join(texts), 1)))
-            yield pd.DataFrame(out, columns=["group", "known", "slice", "docs", "start", "stop", "text"])
+                of_many = np.isin(keys[at], crowded)
+                for entry in zip(keys[at].tolist(), of_many.tolist(), start[at].tolist(), stop[at].tolist(), strict=True):
+                    for by, a, z, phrase in dealt(*entry[:2], text, *entry[2:]):
+                        found.append((by % groups, by // groups % SLICES, doc, a, z, phrase))
+                if len(found) >= BATCH_PHRASES:
+                    yield grouped(found)
+                    found = []
+            yield grouped(found)
 
     return ask
 
@@ -233,7 +282,8 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     # it: the first join would leave them out and the second not, which takes two shuffles.
     each = one_row_each(named)
     asked = each.join(shared, "doc_id").select("doc_id", data.alias("text"), "keys")
-    asked = asked.mapInPandas(_ask_phrases(length, groups), "group long, known boolean, slice binary, docs binary, start binary, stop binary, text binary")
+    crowded = crowded_keys(named.select(data.alias("text")), length)
+    asked = asked.mapInPandas(_ask_phrases(length, groups, crowded), "group long, known boolean, slice binary, docs binary, start binary, stop binary, text binary")
     spans = asked.groupBy("group").applyInPandas(_repeated(length), "doc_id long, start long, stop long")
     spans = spans.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("start", "stop")).alias("_spans"))
 
