@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tsfleet.operators import correlation, residual_tests, unitroot
+from tsfleet.operators import correlation, forecasting, residual_tests, unitroot
 from tsfleet.plans import jobs
 from tsfleet.sources.schemas import AIR_DAILY, AIR_HOURLY
 
@@ -52,3 +52,22 @@ def test_every_area_has_a_row(spark, tmp_path):
     for job in (jobs.ljung_box_test, jobs.jarque_bera_test, jobs.arch_lm_test, jobs.forecast_error_metrics, jobs.direction_accuracy):
         assert sorted(r["area_code"] for r in job(spark, str(tmp_path)).collect()) == ["a0", "a1", "a2"], job
     assert jobs.pearson_drivers(spark, str(tmp_path)).count() == 3 * len(jobs.WEATHER_DRIVERS)
+
+
+def test_short_series_get_a_trend_seasonal_model(spark):
+    import datetime as dt
+
+    import pandas as pd
+
+    day = dt.date(2015, 3, 2)
+    rows = [(f"a{n}", day + dt.timedelta(days=i), 3.0 + 0.01 * i, 0.1 * (i % 5), "fair" if i == 1 else None) for n in (1, 2, 3, 8, 29) for i in range(n)]
+    history = spark.createDataFrame(rows, "area_code string, Date date, y double, x double, holiday_name string")
+    future = spark.createDataFrame([(f"a{n}", day + dt.timedelta(days=n), 0.2, None) for n in (1, 2, 3, 8, 29)], "area_code string, ds date, x double, holiday_name string")
+    for regressors in ([], ["x"]):
+        models = forecasting.fit_trend_seasonal_models(history, ["area_code"], "Date", "y", regressors).collect()
+        assert {r["area_code"]: r["status"] for r in models} == {"a1": "failed", "a2": "ok", "a3": "ok", "a8": "ok", "a29": "ok"}
+        found = {r["area_code"]: r["yhat"] for r in forecasting.forecast_trend_seasonal(history, future, ["area_code"], "Date", "y", regressors).collect()}
+        assert sorted(found) == ["a2", "a29", "a3", "a8"] and all(2 < v < 4.5 for v in found.values()), found
+    frame = pd.DataFrame([r[1:] for r in rows if r[0] == "a29"], columns=["Date", "y", "x", "holiday_name"])
+    model = forecasting.trend_seasonal_fold_model("Date")
+    assert np.isfinite(model(frame[:20], frame[20:])["yhat"]).all() and model(frame[:1], frame[1:]) is None

@@ -434,6 +434,11 @@ def _days(values) -> np.ndarray:
     return pd.to_datetime(pd.Series(values)).to_numpy(dtype="datetime64[D]").astype("int64").astype(float)
 
 
+def _has_trend(dates: pd.Series) -> bool:
+    """Whether a trend can be fitted: two dates are enough, as penalties steady all other terms."""
+    return dates.nunique() >= 2
+
+
 def _holiday_matrix(names: pd.Series, vocabulary: list[str]) -> np.ndarray:
     if not vocabulary:
         return np.zeros((len(names), 0))
@@ -454,9 +459,9 @@ def _fit_ts(pdf: pd.DataFrame, ts: str, target: str, regressors, holiday_col, n_
 TS_COMPONENTS = ["yhat", "yhat_lower", "yhat_upper", "trend", "yearly", "weekly", "holidays", "additive_terms", "multiplicative_terms"]
 
 
-def fit_trend_seasonal_models(df: DataFrame, keys: Sequence[str], ts: str, target: str, regressors=(), holiday_col: str | None = "holiday_name", n_changepoints: int = 30, changepoint_range: float = 0.95, min_n: int = 30) -> DataFrame:
+def fit_trend_seasonal_models(df: DataFrame, keys: Sequence[str], ts: str, target: str, regressors=(), holiday_col: str | None = "holiday_name", n_changepoints: int = 30, changepoint_range: float = 0.95) -> DataFrame:
     """One trend-seasonal model row per series: changepoints and their slope changes, Fourier and holiday
-    coefficients, multiplicative regressor coefficients and the noise scale."""
+    coefficients, multiplicative regressor coefficients and the noise scale. Series of fewer than two dates have status 'failed'."""
     keys = list(keys)
     arr = ArrayType(DoubleType())
     schema = StructType(
@@ -486,7 +491,7 @@ def fit_trend_seasonal_models(df: DataFrame, keys: Sequence[str], ts: str, targe
         row.update({k: pdf[k].iloc[0] for k in keys})
         row["n"] = len(pdf)
         row["status"] = "failed"
-        if len(pdf) >= min_n:
+        if _has_trend(pdf[ts]):
             try:
                 m = _fit_ts(pdf, ts, target, regressors, holiday_col, n_changepoints, changepoint_range)
                 cps = [pd.Timestamp(int(round(c * m.t_scale + m.t0)), unit="D").date() for c in m.changepoints]
@@ -522,7 +527,7 @@ def forecast_trend_seasonal(history: DataFrame, future: DataFrame, keys: Sequenc
     fcols = [*keys, "ds", *regressors] + ([holiday_col] if holiday_col else [])
 
     def run(hist: pd.DataFrame, fut: pd.DataFrame) -> pd.DataFrame:
-        if hist.empty or fut.empty or len(hist) < 30:
+        if fut.empty or not _has_trend(hist[ts]):
             return pd.DataFrame(columns=names)
         hist = hist.sort_values(ts)
         m = _fit_ts(hist, ts, target, regressors, holiday_col, n_changepoints, changepoint_range)
@@ -547,7 +552,7 @@ def trend_seasonal_fold_model(ts: str, regressors=(), holiday_col: str | None =
     """A fold model for :func:`fold_forecasts`: fit on the training rows, forecast the test rows."""
 
     def model_fn(train: pd.DataFrame, test: pd.DataFrame):
-        if len(train) < 30:
+        if not _has_trend(train[ts]):
             return None
         m = _fit_ts(train, ts, "y", regressors, holiday_col, 30, 0.95)
         H = _holiday_matrix(test[holiday_col], m.holiday_names) if holiday_col else np.zeros((len(test), 0))
