@@ -117,6 +117,21 @@ def test_one_odd_document_leaves_the_sample_its_size(spark):
     assert share([*rows, ("s0", "(null)", 500)]) == pytest.approx(share(rows), abs=0.01)
 
 
+@pytest.mark.parametrize("on_driver", [True, False])
+def test_every_source_keeps_its_target(spark, monkeypatch, on_driver):
+    monkeypatch.setattr(mixing, "DRIVER_CELLS", 10_000 if on_driver else 0)
+    rows = [(f"s{i}", lang, 1000 + 10 * i + 500 * j * (i % 3)) for i in range(300) for j, lang in enumerate(("en", "de"))]
+    docs = mixing.labelled(spark.createDataFrame(rows, "source string, lang string, n_tokens long"), {n: F.col(n) for n in ("source", "lang")})
+    targets = {"source": {f"s{i}": 1 + i % 2 for i in range(300)}}
+    cells = mixing.calibrated(docs, ["source", "lang"], targets, missed=0.0).toPandas()
+    share = (cells["tokens"] * cells["probability"]).groupby(cells["_mix_source"]).sum()
+    assert (share / share.sum() * 450).to_dict() == pytest.approx(targets["source"], rel=1e-4)
+    assert cells["probability"].max() == pytest.approx(1)
+    lang = (cells["tokens"] * cells["probability"]).groupby(cells["_mix_lang"]).sum()
+    before = cells.groupby("_mix_lang")["tokens"].sum() ** 0.9
+    assert (lang / lang.sum()).to_dict() == pytest.approx((before / before.sum()).to_dict(), rel=1e-4)
+
+
 def test_packing_stays_near_its_bound(spark):
     rng = np.random.default_rng(1)
     lengths = rng.integers(1, 101, 3000)

@@ -8,14 +8,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tsfleet.llm.common import own_columns, read_documents, set_aside, written
 from tsfleet.llm.encoding import KEPT_WORDS, tokenizer_path
 from tsfleet.llm.token_counts import with_token_count
 
-#: Values of one column that get a share of their own; rarer ones share one.
-MOST_VALUES = 200
-OTHER = "(other)"
+#: Combinations of labels that the driver fits itself, which is faster; Spark fits larger tables.
+DRIVER_CELLS = 200_000
 #: Columns that sampling adds.
 ADDED = ("probability", "missed_share", "sampled")
 
@@ -58,6 +58,47 @@ def rake(cells: pd.DataFrame, targets: Mapping[str, Mapping[str, float]], rounds
     return weight
 
 
+def rake_by_spark(cells: DataFrame, targets: Mapping[str, Mapping[str, float] | None], exponent: float, rounds: int = 200, tolerance: float = 1e-6) -> DataFrame:
+    """``cells`` with the ``weight`` that ``rake`` gives them, for tables of any size.
+
+    A weight is the product of one factor for each label, and only the factors
+    are written anew. Columns without targets get their smoothed shares.
+    """
+    spark = cells.sparkSession
+    filled = cells.where("tokens > 0")
+    goals, factors = {}, {}
+    for k, shares in targets.items():
+        goal = filled.groupBy(k).agg(F.pow(F.sum("tokens"), F.lit(exponent)).alias("_goal"))
+        if shares:
+            wanted = spark.createDataFrame([(v, float(s)) for v, s in shares.items() if s > 0], f"`{k}` string, _goal double")
+            goal = wanted.join(goal.select(k), k)
+        goal = written(goal, "goals")
+        total = goal.agg(F.sum("_goal")).first()[0]
+        goals[k] = goal.withColumn("_goal", F.col("_goal") / F.lit(total))
+        factors[k] = goal.select(k, F.lit(1.0).alias(f"_factor{k}"))
+
+    def weighted(table: DataFrame, names: Sequence[str], how: str) -> tuple[DataFrame, Column]:
+        product = F.lit(1.0)
+        for k in names:
+            table, product = table.join(factors[k], k, how), product * F.col(f"`_factor{k}`")
+        return table, product
+
+    for _ in range(rounds):
+        moved = 0.0
+        for k in targets:
+            table, others = weighted(filled, [o for o in targets if o != k], "inner")
+            now = table.groupBy(k).agg(F.sum(F.col("tokens") * others).alias("_now"))
+            factor = F.col("_goal") / F.col("_now")
+            step = goals[k].join(now, k).join(factors[k], k).select(k, factor.alias(f"_factor{k}"), F.abs(factor / F.col(f"`_factor{k}`") - 1).alias("_moved"))
+            step = written(step, "factors")
+            moved = max(moved, step.agg(F.max("_moved")).first()[0] or 0.0)
+            factors[k] = step.drop("_moved")
+        if moved < tolerance:
+            break
+    table, product = weighted(cells, list(targets), "left")
+    return table.select(*cells.columns, F.coalesce(product, F.lit(0.0)).alias("weight"))
+
+
 def scarce_level(above: Callable[[float], tuple[float, float]], missed: float) -> float:
     """The weight from which combinations count as scarce and are kept whole.
 
@@ -78,17 +119,9 @@ def scarce_level(above: Callable[[float], tuple[float, float]], missed: float) -
 def labelled(docs: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """``docs`` with the values of ``columns`` as strings, named ``_mix_<name>``.
 
-    Nulls become ``(null)``. All but the ``MOST_VALUES`` most frequent values of
-    a column become ``(other)``, so the number of combinations is bounded.
+    Nulls become ``(null)``.
     """
-    for name, value in columns.items():
-        docs = docs.withColumn(f"_mix_{name}", F.coalesce(value.cast("string"), F.lit("(null)")))
-    for name in columns:
-        c = f"_mix_{name}"
-        common = [r[0] for r in docs.groupBy(c).count().orderBy(F.desc("count"), c).limit(MOST_VALUES + 1).collect()]
-        if len(common) > MOST_VALUES:
-            docs = docs.withColumn(c, F.when(F.col(c).isin(common[:MOST_VALUES]), F.col(c)).otherwise(OTHER))
-    return docs
+    return docs.withColumns({f"_mix_{name}": F.coalesce(value.cast("string"), F.lit("(null)")) for name, value in columns.items()})
 
 
 def calibrated(
@@ -105,16 +138,31 @@ def calibrated(
     from the bulk of the tokens and not from the rarest label. The driver fits the bounded table of combinations, never documents.
     """
     keys = [f"_mix_{n}" for n in names]
-    cells = counted.groupBy(*keys).agg(F.sum("n_tokens").alias("tokens"), F.count(F.lit(1)).alias("n_docs")).toPandas()
-    shares = {f"_mix_{n}": t for n, t in (targets or {}).items()}
-    weight = rake(cells, {k: shares.get(k) or smoothed_shares(cells, k, exponent) for k in keys})
+    cells = written(counted.groupBy(*keys).agg(F.sum("n_tokens").alias("tokens"), F.count(F.lit(1)).alias("n_docs")), "combinations")
+    shares = {k: (targets or {}).get(n) for k, n in zip(keys, names, strict=True)}
+    if cells.count() <= DRIVER_CELLS:
+        few = cells.toPandas()
+        tokens = few["tokens"].to_numpy(float)
+        few["weight"] = weight = rake(few, {k: s or smoothed_shares(few, k, exponent) for k, s in shares.items()})
+        cells = cells.sparkSession.createDataFrame(few, StructType([*cells.schema.fields, StructField("weight", DoubleType())]))
+
+        def above(level: float) -> tuple[float, float]:
+            over = weight > level
+            return float(tokens[over] @ weight[over]), float(tokens[over].sum())
+
+    else:
+        cells = written(rake_by_spark(cells, shares, exponent), "weights")
+
+        def above(level: float) -> tuple[float, float]:
+            sums = cells.where(F.col("weight") > level).agg(F.sum(F.col("tokens") * F.col("weight")), F.sum("tokens")).first()
+            return sums[0] or 0.0, float(sums[1] or 0)
+
+    level, total = scarce_level(above, missed), above(0.0)[0]
     # Documents without tokens change no share, so they are kept.
-    tokens = cells["tokens"].to_numpy(float)
-    level = scarce_level(lambda w: (float(tokens[weight > w] @ weight[weight > w]), float(tokens[weight > w].sum())), missed)
-    cells["probability"] = np.where(tokens == 0, 1.0, np.minimum(weight / level, 1.0) if level else 0.0)
-    cells["missed_share"] = tokens * np.maximum(weight - level, 0.0) / max(float(tokens @ weight), 1e-300)
-    schema = ", ".join([*(f"{k} string" for k in keys), "tokens long, n_docs long, probability double, missed_share double"])
-    return counted.sparkSession.createDataFrame(cells.astype({"tokens": "int64", "n_docs": "int64", "probability": "float64"}), schema)
+    probability = F.when(F.col("tokens") == 0, 1.0).otherwise(F.least(F.col("weight") / level, F.lit(1.0)) if level else F.lit(0.0))
+    lack = F.col("tokens") * F.greatest(F.col("weight") - level, F.lit(0.0)) / total if total else F.lit(0.0)
+    # Read from files, the table has a known size, by which Spark chooses how to join it.
+    return written(cells.select(*keys, "tokens", "n_docs", probability.alias("probability"), lack.alias("missed_share")), "probabilities")
 
 
 def sampled(docs: DataFrame, cells: DataFrame, names: Sequence[str], seed: int = 0) -> DataFrame:
@@ -124,7 +172,7 @@ def sampled(docs: DataFrame, cells: DataFrame, names: Sequence[str], seed: int =
     """
     keys = [f"_mix_{n}" for n in names]
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    chosen = docs.drop(*ADDED).join(F.broadcast(cells.select(*keys, "probability", "missed_share")), keys, "left")
+    chosen = docs.drop(*ADDED).join(cells.select(*keys, "probability", "missed_share"), keys, "left")
     return chosen.withColumn("sampled", draw < F.col("probability"))
 
 
@@ -135,7 +183,8 @@ def corpus_columns() -> dict[str, Column]:
 def mixed_documents(docs: DataFrame, tokenizer: str, seed: int = 0, kept_words: int = KEPT_WORDS) -> DataFrame:
     """The documents that the sample keeps, with their own columns.
 
-    The text is read twice, to count tokens and to choose, and never shuffled.
+    The text is read twice, to count tokens and to choose. It is shuffled only
+    if the table of label combinations is too large to broadcast.
     """
     columns = corpus_columns()
     marked = labelled(set_aside(docs, *ADDED), columns)
