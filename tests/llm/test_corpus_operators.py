@@ -146,6 +146,19 @@ def test_packing_stays_near_its_bound(spark):
     assert packing.pack_pieces(pieces.limit(0), 100).count() == 0
 
 
+def test_packing_goes_on_while_it_saves_sequences(spark, monkeypatch):
+    tables = []
+    write = packing.written
+    monkeypatch.setattr(packing, "written", lambda df, name: tables.append(name) or write(df, name))
+    monkeypatch.setattr(packing, "GROUP_ITEMS", 30)
+    lengths = np.random.default_rng(1).integers(20, 61, 30_000)
+    pieces = spark.createDataFrame(spark.sparkContext.parallelize([(i, int(n)) for i, n in enumerate(lengths)], 8), "id long, length long")
+    placed = packing.pack_pieces(pieces, 100).toPandas()
+    assert len(placed) == 30_000 and placed.groupby("sequence_id")["length"].sum().max() <= 100
+    # Groups this small save sequences in more than four exchanges.
+    assert tables.count("packed") > 5
+
+
 def test_repeated_passages_on_periodic_text(spark):
     rows = [(1, "ab" * 40), (2, "xx" + "ab" * 30 + "yy" + "é" * 60), (3, "z" * 49 + "é" * 60), (4, "z" * 49)]
     got = {r["doc_id"]: (bytes(r["kept"]).decode(), r["n_spans"]) for r in repeats.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}

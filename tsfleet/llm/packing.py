@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import zlib
 from collections.abc import Callable, Iterator
@@ -19,8 +20,6 @@ from tsfleet.session import ship_package
 
 #: Pieces that one task packs together. Larger groups leave less unused space, and need more memory.
 GROUP_ITEMS = 50_000
-#: Times that groups above their bound exchange pieces.
-EXCHANGES = 4
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, kept_words: int = KEPT_WORDS) -> DataFrame:
@@ -100,7 +99,7 @@ def _packer(capacity: int, turn: int) -> Callable[[tuple, pd.DataFrame], pd.Data
         lengths = frame["length"].to_numpy(np.int64)
         bins, offsets, used = best_fit_decreasing(lengths, capacity)
         filled = np.bincount(bins, lengths, minlength=used).astype(np.int64)
-        first = (turn << 56) + (int(key[0]) << 28)
+        first = (turn << 48) + (int(key[0]) << 20)
         return frame.drop(columns="_group").assign(sequence_id=first + bins, offset=offsets, _filled=filled[bins], _gap=used - fewest_bins(lengths, capacity))
 
     return packed
@@ -125,7 +124,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     schema = StructType([*todo.schema.fields, *added])
     n, sequences_before = todo.count(), None
     done: list[DataFrame] = []
-    for turn in range(EXCHANGES + 1):
+    for turn in itertools.count():
         groups = max(1, math.ceil(n / GROUP_ITEMS))
 
         dealt = todo.withColumn("_group", F.pmod(F.xxhash64("_item", F.lit(turn)), F.lit(groups)))
