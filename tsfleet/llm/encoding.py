@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import ctypes
 import os
 import struct
 from functools import lru_cache
 
 import numpy as np
-import pyarrow as pa
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 #: Words whose ids a Python worker keeps, which takes up to about 140 MB. Fewer take less memory and more time.
@@ -80,16 +78,12 @@ class Encoder:
         return b"".join(map(self.words.__getitem__, text.encode().split()))
 
 
-def _return_freed_memory() -> None:
-    """Give the system what earlier tasks of this worker freed, before the encoder's words add to it."""
-    pa.default_memory_pool().release_unused()
-    libc = ctypes.CDLL(None)
-    if hasattr(libc, "malloc_trim"):  # glibc only
-        libc.malloc_trim(0)
-
-
 @lru_cache(maxsize=2)
 def encoder(path: str, kept_words: int = KEPT_WORDS) -> Encoder:
     """One encoder for each Python worker, kept between its tasks."""
-    _return_freed_memory()
     return Encoder(path, kept_words)
+
+
+def forget_encoders() -> None:
+    """Free the encoders of this worker and the words they keep."""
+    encoder.cache_clear()

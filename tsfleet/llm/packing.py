@@ -16,6 +16,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tsfleet.llm.common import read_documents, written
 from tsfleet.llm.encoding import KEPT_WORDS, encoder, tokenizer_path
+from tsfleet.llm.workers import lean_encoding, lean_group
 from tsfleet.session import ship_package
 
 #: Pieces that one task packs together. Larger groups leave less unused space, and need more memory.
@@ -44,7 +45,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, kept
             out.insert(0, "doc_id", frame["doc_id"].to_numpy()[out.pop("row").to_numpy(dtype=np.int64)])
             yield out
 
-    return docs.select("doc_id", "text").mapInPandas(pieces, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return docs.select("doc_id", "text").mapInPandas(lean_encoding(pieces), "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
 def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
@@ -94,12 +95,12 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return bins, offsets, n
 
 
-def _packer(capacity: int, turn: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
-    def packed(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
+def _packer(capacity: int, turn: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def packed(frame: pd.DataFrame) -> pd.DataFrame:
         lengths = frame["length"].to_numpy(np.int64)
         bins, offsets, used = best_fit_decreasing(lengths, capacity)
         filled = np.bincount(bins, lengths, minlength=used).astype(np.int64)
-        first = (turn << 48) + (int(key[0]) << 20)
+        first = (turn << 48) + (int(frame["_group"].iloc[0]) << 20)
         return frame.drop(columns="_group").assign(sequence_id=first + bins, offset=offsets, _filled=filled[bins], _gap=used - fewest_bins(lengths, capacity))
 
     return packed
@@ -128,7 +129,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         groups = max(1, math.ceil(n / GROUP_ITEMS))
 
         dealt = todo.withColumn("_group", F.pmod(F.xxhash64("_item", F.lit(turn)), F.lit(groups)))
-        result = written(dealt.groupBy("_group").applyInPandas(_packer(capacity, turn), schema), "packed")
+        result = written(dealt.groupBy("_group").applyInPandas(lean_group(_packer(capacity, turn)), schema), "packed")
         # Every sequence has one piece at offset 0.
         sequences = result.where("offset = 0").count()
         if sequences_before is not None and sequences >= sequences_before:

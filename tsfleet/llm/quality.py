@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tsfleet.llm.common import read_documents
+from tsfleet.llm.workers import lean
 from tsfleet.session import ship_package
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -113,7 +114,7 @@ def rule_order(docs: DataFrame, rules: Rules, fraction: float = 0.02, seed: int
                     spent[name] += time.perf_counter() - began
             yield pd.DataFrame({"name": list(rules), "rejected": [rejected[n] for n in rules], "seconds": [float(spent[n]) for n in rules]})
 
-    sample = docs.select("text").sample(fraction=fraction, seed=seed).mapInPandas(trial, "name string, rejected long, seconds double")
+    sample = docs.select("text").sample(fraction=fraction, seed=seed).mapInPandas(lean(trial), "name string, rejected long, seconds double")
     found = {r["name"]: (r["rejected"], r["seconds"]) for r in sample.groupBy("name").agg(F.sum("rejected").alias("rejected"), F.sum("seconds").alias("seconds")).collect()}
     rate = {n: found[n][0] / max(found[n][1], 1e-9) if n in found else 0.0 for n in rules}
     return sorted(rules, key=lambda n: (-rate[n], list(rules).index(n)))
@@ -134,14 +135,16 @@ def with_verdict(docs: DataFrame, rules: Rules = RULES, base: Rules = BASE_RULES
     names = [x.split()[0] for x in MEASURES.split(", ")]
 
     @F.pandas_udf(MEASURES)
-    def judge(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts:
-            t = Measured(text)
-            failed = any(rule(t) for rule in base.values())
-            kept = not failed and not any(rule(t) for rule in ordered)
-            rows.append((t.n_words, t.word_chars, t.n_symbols, t.n_dup_lines, t.n_repeat_words, failed, kept))
-        return pd.DataFrame(rows, columns=names)
+    @lean
+    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            rows = []
+            for text in texts:
+                t = Measured(text)
+                failed = any(rule(t) for rule in base.values())
+                kept = not failed and not any(rule(t) for rule in ordered)
+                rows.append((t.n_words, t.word_chars, t.n_symbols, t.n_dup_lines, t.n_repeat_words, failed, kept))
+            yield pd.DataFrame(rows, columns=names)
 
     return docs.withColumn("verdict", judge("text"))
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tsfleet.llm.common import one_row_each, own_columns, read_documents, set_aside, task_count
+from tsfleet.llm.workers import lean, lean_group
 from tsfleet.session import ship_package
 
 #: Bytes that the rolling hash looks at. Shorter windows make fewer phrases, longer ones fewer chance meetings.
@@ -275,16 +276,16 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     groups = task_count(spark)
     data = F.coalesce("text", F.lit("")).cast("binary")
     named = docs.where("doc_id is not null")
-    asked = named.select("doc_id", data.alias("text")).mapInPandas(_ask_keys(length, groups), "group long, known boolean, docs binary, keys binary")
-    shared = asked.groupBy("group").applyInPandas(_shared_keys, "doc_id long, key int").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
+    asked = named.select("doc_id", data.alias("text")).mapInPandas(lean(_ask_keys(length, groups)), "group long, known boolean, docs binary, keys binary")
+    shared = asked.groupBy("group").applyInPandas(lean_group(_shared_keys), "doc_id long, key int").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
 
     # Both joins read one shuffle of the documents by id. Rows without an id take no part in
     # it: the first join would leave them out and the second not, which takes two shuffles.
     each = one_row_each(named)
     asked = each.join(shared, "doc_id").select("doc_id", data.alias("text"), "keys")
     crowded = crowded_keys(named.select(data.alias("text")), length)
-    asked = asked.mapInPandas(_ask_phrases(length, groups, crowded), "group long, known boolean, slice binary, docs binary, start binary, stop binary, text binary")
-    spans = asked.groupBy("group").applyInPandas(_repeated(length), "doc_id long, start long, stop long")
+    asked = asked.mapInPandas(lean(_ask_phrases(length, groups, crowded)), "group long, known boolean, slice binary, docs binary, start binary, stop binary, text binary")
+    spans = asked.groupBy("group").applyInPandas(lean_group(_repeated(length)), "doc_id long, start long, stop long")
     spans = spans.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("start", "stop")).alias("_spans"))
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")

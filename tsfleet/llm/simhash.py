@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tsfleet.llm.common import one_row_each, read_documents, written
 from tsfleet.llm.components import connected_components
+from tsfleet.llm.workers import lean
 from tsfleet.session import ship_package
 
 
@@ -36,8 +39,10 @@ def with_simhash(docs: DataFrame, shingle_words: int = 3, to: str = "simhash") -
     ship_package(docs.sparkSession)
 
     @F.pandas_udf("long")
-    def fingerprint(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.array([simhash(t, shingle_words) for t in texts], np.uint64).view(np.int64))
+    @lean
+    def fingerprint(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series(np.array([simhash(t, shingle_words) for t in texts], np.uint64).view(np.int64))
 
     return docs.withColumn(to, fingerprint("text"))
 

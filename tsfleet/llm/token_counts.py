@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql.window import Window
 
 from tsfleet.llm.common import read_documents
 from tsfleet.llm.encoding import KEPT_WORDS, encoder, tokenizer_path
+from tsfleet.llm.workers import lean_encoding
 from tsfleet.session import ship_package
 
 
@@ -19,9 +20,11 @@ def with_token_count(docs: DataFrame, tokenizer: str, text: str = "text", to: st
     ship_package(docs.sparkSession)
 
     @F.pandas_udf("long")
-    def count(texts: pd.Series) -> pd.Series:
+    @lean_encoding
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encode = encoder(tokenizer, kept_words).encode
-        return pd.Series([len(encode(t)) // 4 for t in texts], dtype="int64")
+        for texts in batches:
+            yield pd.Series([len(encode(t)) // 4 for t in texts], dtype="int64")
 
     return docs.withColumn(to, count(F.col(text)))
 
