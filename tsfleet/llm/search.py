@@ -1,8 +1,9 @@
 """Ranked search for words over whole texts, with upper bounds from hashed max-sketches.
 
-Each document's term counts fold into a small array: a term's hash names a place,
-and the place keeps the largest count. What a query can score at most follows
-from a few look-ups there, as scores grow with the count. So only documents
+Each document's terms fold into two small arrays: a term's hash names places in
+both, and each place keeps the largest value. In the first that is 1 for a term
+that occurs, in the second its count. What a query can score at most follows from
+a few look-ups there, as scores grow with the count. So only documents
 whose bound reaches the scores found so far are scored exactly, highest bounds
 first, and the ranking is the one that scoring every document would give.
 """
@@ -39,14 +40,24 @@ def terms(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_LETTERS).split()
 
 
+def _places(hashes: np.ndarray, width: int) -> list[np.ndarray]:
+    """Three places for each term among ``width``, a power of two."""
+    spread = hashes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return [(spread >> np.uint64(shift) & np.uint64(width - 1)).astype(np.int64) for shift in (7, 15, 23)]
+
+
 def sketch(counts: Counter) -> bytes:
-    """The largest count at each place; there are at least four places for every term, a power of two in all."""
-    width = 1 << max(6, (4 * len(counts) - 1).bit_length())
-    places = np.fromiter(map(zlib.crc32, counts), np.int64, len(counts)) & (width - 1)
-    found = np.minimum(np.fromiter(counts.values(), np.int64, len(counts)), _TOP).astype(np.uint8)
-    folded = np.zeros(width, np.uint8)
-    np.maximum.at(folded, places, found)
-    return folded.tobytes()
+    """Largest values at each place, in two halves: bits for terms that occur, and bytes for their counts.
+
+    There are at least 16 bits and 2 bytes for every term, so few terms share all their places.
+    """
+    width = 1 << max(6, (16 * len(counts) - 1).bit_length())
+    hashes = np.fromiter(map(zlib.crc32, counts), np.int64, len(counts))
+    occurs, largest = np.zeros(width, np.uint8), np.zeros(width // 8, np.uint8)
+    for at in _places(hashes, width):
+        occurs[at] = 1
+    np.maximum.at(largest, hashes & (width // 8 - 1), np.minimum(np.fromiter(counts.values(), np.int64, len(counts)), _TOP).astype(np.uint8))
+    return np.packbits(occurs).tobytes() + largest.tobytes()
 
 
 def build_index(docs: DataFrame) -> DataFrame:
@@ -106,13 +117,17 @@ class Queries:
     def _length(self, n_terms: int) -> int:
         return 100 - LENGTH_SHARE + LENGTH_SHARE * n_terms * self.n_docs // self.n_terms
 
-    def bounds(self, places: bytes, n_terms: int) -> np.ndarray:
+    def bounds(self, folded: bytes, n_terms: int) -> np.ndarray:
         """What the document with this sketch scores at most, for each query."""
-        folded = np.frombuffer(places, np.uint8)
+        occurs, largest = np.frombuffer(folded, np.uint8).reshape(2, -1)
+        occurs = np.unpackbits(occurs)
+        most = largest[self.hashes & (len(largest) - 1)]
+        for at in _places(self.hashes, len(occurs)):
+            most = most * occurs[at]
         count = np.arange(_TOP + 1)
         impact = 1_000_000_000 * count // (1000 * count + 8 * self._length(n_terms))
         impact[_TOP] = 1_000_000
-        return self._sums(impact[folded[self.hashes & (len(folded) - 1)]])
+        return self._sums(impact[most])
 
     def scores(self, text: str, n_terms: int) -> np.ndarray:
         """The document's exact score for each query."""
@@ -156,8 +171,8 @@ def _by_bound(queries: Queries, k: int):
     def bounded(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         best = Best(np.zeros(len(queries.of), np.int64), k)
         for frame in frames:
-            for doc, places, n in zip(frame["doc_id"], frame["sketch"], frame["n_terms"], strict=True):
-                best.add(doc, queries.bounds(places, n))
+            for doc, folded, n in zip(frame["doc_id"], frame["sketch"], frame["n_terms"], strict=True):
+                best.add(doc, queries.bounds(folded, n))
         yield best.rows(queries.of)
 
     return bounded
