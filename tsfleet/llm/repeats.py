@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tsfleet.llm.common import one_row_each, own_columns, read_documents, set_aside, task_count
+from tsfleet.llm.common import one_row_each, read_documents, task_count
 from tsfleet.llm.workers import lean, lean_group
 from tsfleet.session import ship_package
 
@@ -261,14 +261,8 @@ def _without(text: bytes, start: np.ndarray, stop: np.ndarray) -> tuple[bytes, i
     return left, len(text) - len(left), runs
 
 
-def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
-    """``docs`` with ``kept``, the bytes that remain, ``n_removed`` and ``n_spans``, the number of removed runs.
-
-    A byte goes if a string of ``length`` bytes that covers it also starts in a
-    document with a smaller id; all strings are those of the texts as given. Of
-    repeated ids one row stays, a null text is empty, and rows with a null id
-    stay whole and match nothing.
-    """
+def _cut_passages(docs: DataFrame, length: int) -> DataFrame:
+    """``docs`` with ``_cut``: the columns that ``repeated_passages`` adds, and ``left``, the changed text, else null."""
     if length < 2 * WINDOW:
         raise ValueError(f"length must be {2 * WINDOW} at least")
     spark = docs.sparkSession
@@ -288,15 +282,30 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     spans = asked.groupBy("group").applyInPandas(lean_group(_repeated(length)), "doc_id long, start long, stop long")
     spans = spans.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("start", "stop")).alias("_spans"))
 
-    @F.pandas_udf("kept binary, n_removed long, n_spans long")
+    @F.pandas_udf("kept binary, n_removed long, n_spans long, left string")
     def cut(texts: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.DataFrame:
         rows = [(t, 0, 0) if a is None else _without(t, a, z) for t, a, z in zip(texts, starts, stops, strict=True)]
-        return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
+        found = pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
+        return found.assign(left=[kept.decode("utf-8", "ignore") if n else None for kept, n, _ in rows])
+
+    # A filter on the result would otherwise work it out a second time, in Python workers of its own.
+    cut = cut.asNondeterministic()
 
     found = each.join(spans, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
     found = found.unionByName(docs.where("doc_id is null").withColumn("_spans", F.lit(None).cast(found.schema["_spans"].dataType)))
-    found = found.drop("kept", "n_removed", "n_spans")
-    return found.withColumn("_cut", cut(data, F.col("_spans.start"), F.col("_spans.stop"))).select(*[F.col(f"`{c}`") for c in found.columns if c != "_spans"], "_cut.*")
+    return found.withColumn("_cut", cut(data, F.col("_spans.start"), F.col("_spans.stop"))).drop("_spans")
+
+
+def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
+    """``docs`` with ``kept``, the bytes that remain, ``n_removed`` and ``n_spans``, the number of removed runs.
+
+    A byte goes if a string of ``length`` bytes that covers it also starts in a
+    document with a smaller id; all strings are those of the texts as given. Of
+    repeated ids one row stays, a null text is empty, and rows with a null id
+    stay whole and match nothing.
+    """
+    found = _cut_passages(docs.drop("kept", "n_removed", "n_spans"), length)
+    return found.select(*[F.col(f"`{c}`") for c in found.columns if c != "_cut"], "_cut.kept", "_cut.n_removed", "_cut.n_spans")
 
 
 def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -305,18 +314,11 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     Characters that lose some of their bytes go whole. ``n_chars`` follows the
     new text, and documents of which nothing but white space is left go.
     """
-
-    @F.pandas_udf("string")
-    def readable(texts: pd.Series) -> pd.Series:
-        return pd.Series([t.decode("utf-8", "ignore") for t in texts], dtype="object")
-
-    added = ("kept", "n_removed", "n_spans")
-    found = repeated_passages(set_aside(docs, *added), length).withColumn("_left", readable("kept"))
-    found = found.where("n_removed = 0 or trim(_left) != ''")
-    columns = own_columns(docs, *added)
-    columns["text"] = F.when(F.col("n_removed") > 0, F.col("_left")).otherwise(F.col("text")).alias("text")
+    found = _cut_passages(docs, length).where("_cut.left is null or trim(_cut.left) != ''")
+    columns = {c: F.col(f"`{c}`") for c in docs.columns}
+    columns["text"] = F.coalesce("_cut.left", "text").alias("text")
     if "n_chars" in docs.columns:
-        columns["n_chars"] = F.when(F.col("n_removed") > 0, F.length("_left").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")).alias("n_chars")
+        columns["n_chars"] = F.coalesce(F.length("_cut.left").cast(docs.schema["n_chars"].dataType), F.col("n_chars")).alias("n_chars")
     return found.select(*columns.values())
 
 
