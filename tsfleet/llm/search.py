@@ -77,7 +77,8 @@ def build_index(docs: DataFrame) -> DataFrame:
     @lean
     def indexed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: Counter = Counter()
-        for frame in frames:
+        # Results leave in small parts, as a batch of long texts takes much memory already.
+        for frame in (f.iloc[k : k + 1000] for f in frames for k in range(0, len(f), 1000)):
             rows = []
             for doc, text in zip(frame["doc_id"], frame["text"], strict=True):
                 counts = Counter(terms(text))
@@ -210,6 +211,8 @@ def _search(index: DataFrame, queries: Sequence[Counter], k: int) -> DataFrame:
     listed = docs.where("doc_id is not null").withColumn("doc_id", F.col("doc_id").cast("long"))
     # The k documents with the highest bounds are scored first: their scores are the thresholds of the whole corpus.
     likely = _highest(listed.select("doc_id", "n_terms", "sketch").mapInPandas(_by_bound(batch, k), schema), k).select("doc_id").distinct()
+    # Read from files, this small table has a known size, by which Spark spares the texts a shuffle.
+    likely = written(likely, "likely")
     none = np.zeros(len(batch.of), np.int64)
     first = _highest(listed.join(likely, "doc_id", "left_semi").select("doc_id", "text", "n_terms", "sketch").mapInPandas(_by_score(batch, none, k), schema), k)
     reached = {r["query"]: r["value"] for r in first.where(F.col("rank") == k).select("query", "value").collect()}
