@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
@@ -163,3 +163,55 @@ def cross_correlation(pairs: DataFrame, group_cols: Sequence[str], ts: str, min_
 
     ship_package(pairs.sparkSession)
     return spread_by_key(pairs, group_cols).groupBy(*group_cols).applyInPandas(run, schema)
+
+
+def _autocovariances(e: Column, nlags: Column) -> Column:
+    """Sums of products of the centred series ``e`` with itself, 0 to ``nlags`` rows apart, each divided by its length."""
+    n = F.size(e)
+    product = lambda k: F.zip_with(F.slice(e, k + 1, n - k), F.slice(e, F.lit(1), n - k), lambda a, b: a * b)
+    return F.transform(F.sequence(F.lit(0), nlags), lambda k: F.aggregate(product(k), F.lit(0.0), lambda total, x: total + x) / n)
+
+
+def _yule_walker(c: Column) -> Column:
+    """The last coefficient of the Yule-Walker equations of each order 1, 2, ... for autocovariances ``c``.
+
+    Each order's coefficients follow from those of the order before and the
+    prediction error ``v`` that these leave.
+    """
+    none = F.array().cast("array<double>")
+    start = F.struct(none.alias("phi"), F.element_at(c, 1).alias("v"), none.alias("last"))
+
+    def next_order(state: Column, k: Column) -> Column:
+        phi = state["phi"]
+        explained = F.aggregate(F.zip_with(phi, F.reverse(F.slice(c, F.lit(2), k - 1)), lambda p, x: p * x), F.lit(0.0), lambda total, x: total + x)
+        a = F.try_divide(F.element_at(c, k + 1) - explained, state["v"])
+        longer = F.concat(F.zip_with(phi, F.reverse(phi), lambda p, q: p - a * q), F.array(a))
+        return F.struct(longer.alias("phi"), (state["v"] * (1 - a * a)).alias("v"), F.concat(state["last"], F.array(a)).alias("last"))
+
+    orders = F.filter(F.sequence(F.lit(0), F.size(c) - 1), lambda k: k > 0)
+    return F.aggregate(orders, start, next_order, lambda state: state["last"])
+
+
+def correlogram(df: DataFrame, keys: Sequence[str], ts: str, col: str, z: float = 1.96) -> DataFrame:
+    """Autocorrelation and partial autocorrelation up to the lag 10·log10(n), with the constant band z/sqrt(n).
+
+    One grouped pass gathers each series, which is bounded by its calendar, and
+    array expressions do the rest inside the JVM. Rows with a NULL value are
+    left out, and a constant series has NULL correlations.
+    """
+    keys = list(keys)
+    ordered = F.array_sort(F.collect_list(F.struct(F.col(ts).alias("t"), F.col(col).cast("double").alias("y"))))
+    series = df.where(F.col(col).isNotNull()).groupBy(*keys).agg(ordered["y"].alias("y"), F.avg(col).alias("mean"), (F.min(col) < F.max(col)).alias("varies"))
+    n = F.size("y")
+    nlags = F.least(n - 1, F.floor(10 * F.log10(n)).cast("int"))
+    centred = series.select(*keys, "varies", n.alias("n"), nlags.alias("nlags"), F.transform("y", lambda y: y - F.col("mean")).alias("e"))
+    sums = centred.select(*keys, "varies", "n", _autocovariances(F.col("e"), F.col("nlags")).alias("c"))
+    both = sums.select(*keys, "varies", "n", "c", _yule_walker(F.col("c")).alias("partial"))
+    lags = both.select(*keys, "varies", "n", "partial", F.element_at("c", 1).alias("c0"), F.posexplode("c").alias("lag", "ck"))
+    return lags.select(
+        *keys,
+        "lag",
+        F.when(F.col("varies"), F.col("ck") / F.col("c0")).alias("acf"),
+        F.when(F.col("varies") & (F.col("lag") > 0), F.get("partial", F.col("lag") - 1)).alias("pacf"),
+        (F.lit(z) / F.sqrt("n")).alias("band"),
+    )

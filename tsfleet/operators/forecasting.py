@@ -606,3 +606,58 @@ def lstm_per_series(windows: DataFrame, keys: Sequence[str], units: int = 32, le
 
     ship_package(windows.sparkSession)
     return spread_by_key(windows.select(*keys, "i", "x", "y", "split"), keys).groupBy(*keys).applyInPandas(run, schema)
+
+
+def forecasts_on_dated_folds(rows: DataFrame, keys: Sequence[str], ts: str, actual: str, forecasters: dict[str, Callable[[pd.DataFrame, pd.DataFrame], np.ndarray]]) -> DataFrame:
+    """One row per fold, test row and forecaster: ``cutoff``, ``ts``, ``y``, ``yhat``, ``model`` and ``error``.
+
+    ``rows`` comes from :func:`evaluate.dated_folds`. Each series is sent once and
+    cut into its folds where it is fitted. A forecaster takes the training and
+    the test rows and returns a value per test row. If it fails, its fold has NULL forecasts
+    and ``error`` tells why, and all others go on.
+    """
+    keys = list(keys)
+    schema = StructType([*_key_fields(rows, keys), StructField("cutoff", DateType()), rows.schema[ts], StructField("y", DoubleType()), StructField("yhat", DoubleType()), StructField("model", StringType()), StructField("error", StringType())])
+
+    def run(series: pd.DataFrame) -> pd.DataFrame:
+        series = series.sort_values(ts, ignore_index=True)
+        folds = series["tested_by"].explode().dropna()
+        parts = []
+        for cutoff, test in folds.groupby(folds):
+            train, tested = series[series[ts] <= cutoff], series.loc[test.index]
+            for model, forecaster in forecasters.items():
+                error, yhat = None, np.full(len(tested), np.nan)
+                try:
+                    yhat = np.asarray(forecaster(train, tested), dtype=float) + np.zeros(len(tested))
+                except Exception as failure:
+                    error = f"{type(failure).__name__}: {failure}"
+                parts.append(tested[[*keys, ts]].assign(cutoff=cutoff, y=tested[actual].astype(float), yhat=np.where(np.isfinite(yhat), yhat, np.nan), model=model, error=error))
+        return pd.concat(parts)[schema.fieldNames()] if parts else pd.DataFrame(columns=schema.fieldNames())
+
+    ship_package(rows.sparkSession)
+    return spread_by_key(rows, keys).groupBy(*keys).applyInPandas(run, schema)
+
+
+def seasonal_forecasts(df: DataFrame, keys: Sequence[str], ts: str, col: str, horizon: int, season: int = 4, min_n: int = 12) -> DataFrame:
+    """Mean and standard deviation of the next ``horizon`` values of the model of :func:`fit_seasonal_models`; none where the fit fails."""
+    keys = list(keys)
+    schema = StructType([*_key_fields(df, keys), df.schema[ts], StructField("horizon", IntegerType()), StructField("mean", DoubleType()), StructField("sd", DoubleType())])
+
+    def run(series: pd.DataFrame) -> pd.DataFrame:
+        series = series.sort_values(ts)
+        y = series[col].to_numpy(dtype=float)
+        none = pd.DataFrame(columns=schema.fieldNames())
+        if len(y) < min_n or np.ptp(y) == 0:
+            return none
+        try:
+            fit = fit_arima(y, ArimaSpec(p=1, d=1, q=1, sp=1, s=season))
+            mean, sd = forecast(y, None, fit, 1, None, horizon, season) if fit.ok else (None, None)
+        except Exception:
+            return none
+        if mean is None:
+            return none
+        first = series.iloc[[0] * horizon][keys].reset_index(drop=True)
+        return first.assign(**{ts: series[ts].iloc[-1]}, horizon=np.arange(1, horizon + 1, dtype="int32"), mean=mean, sd=sd)[schema.fieldNames()]
+
+    ship_package(df.sparkSession)
+    return spread_by_key(df.select(*keys, ts, col), keys).groupBy(*keys).applyInPandas(run, schema)

@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tsfleet.functions.distributions import chi2_sf_col
 from tsfleet.operators.correlation import lag_product_sums
 from tsfleet.operators.missing import series_window
+from tsfleet.session import ship_package
 
 # Largest Ljung-Box lag considered: ceil(ln n) stays below it for any n under e^24.
 LJUNG_BOX_MAX_LAG = 24
@@ -53,20 +56,48 @@ def jarque_bera(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
     return agg.select(*keys, "n", stat.alias("statistic")).withColumn("p_value", F.exp(-F.col("statistic") / 2.0))
 
 
-def arch_lm(df: DataFrame, keys: Sequence[str], ts: str, col: str, lags: int = 1) -> DataFrame:
-    """Engle's LM test with one lag: regress e_t² on a constant and e_{t-1}²; statistic N·R²."""
-    if lags != 1:
-        raise ValueError("only one lag is supported")
-    keys = list(keys)
-    u = F.col(col) * F.col(col)
-    w = series_window(keys, ts)
-    pairs = df.select(*keys, ts, u.alias("u")).withColumn("u1", F.lag("u", 1).over(w)).where(F.col("u1").isNotNull())
-    agg = pairs.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_used"), F.covar_pop("u", "u1").alias("__c"), F.stddev_pop("u").alias("__su"), F.stddev_pop("u1").alias("__s1")
-    )
-    ok = (F.col("n_used") >= 3) & (F.col("__su") > 0) & (F.col("__s1") > 0)
-    r = F.try_divide(F.col("__c"), F.col("__su") * F.col("__s1"))
-    stat = F.when(ok, F.col("n_used") * r * r)
-    res = agg.select(*keys, F.lit(lags).alias("lags"), "n_used", stat.alias("statistic"))
-    return res.withColumn("p_value", F.when(F.col("statistic").isNotNull(), chi2_sf_col(F.col("statistic"), F.lit(1))))
+def _explained_share():
+    """R² of the first of several variables by the others, from the upper triangle of their covariances."""
+
+    @F.pandas_udf("double")
+    def share(covariances: pd.Series) -> pd.Series:
+        found = []
+        for upper in covariances:
+            size = int((8 * len(upper) + 1) ** 0.5) // 2
+            c = np.zeros((size, size))
+            c[np.triu_indices(size)] = upper
+            c = c + np.triu(c, 1).T
+            varies = np.diag(c) > 0
+            if not varies[0]:
+                found.append(None)
+                continue
+            c = c[np.ix_(varies, varies)]
+            scale = np.sqrt(np.diag(c))
+            r = c / np.outer(scale, scale)
+            found.append(min(max(float(r[0, 1:] @ np.linalg.pinv(r[1:, 1:]) @ r[1:, 0]), 0.0), 1.0))
+        return pd.Series(found, dtype="object").astype("Float64")
 
+    return share
+
+
+def arch_lm(df: DataFrame, keys: Sequence[str], ts: str, col: str, lags: int | Sequence[int] = 1) -> DataFrame:
+    """Engle's LM test: regress e_t² on a constant and its h previous values; statistic N·R² over the N rows that have them all.
+
+    One row per series and h in ``lags``. The regression needs only the
+    covariances of the lagged squares, which one grouped aggregate gives, and one
+    small solve. Fewer than three rows or constant squares give NULLs.
+    """
+    keys, wanted = list(keys), [lags] if isinstance(lags, int) else list(lags)
+    w = series_window(keys, ts)
+    squares = df.select(*keys, ts, (F.col(col) * F.col(col)).alias("u0"))
+    squares = squares.withColumns({f"u{k}": F.lag("u0", k).over(w) for k in range(1, max(wanted) + 1)})
+    aggs = []
+    for h in wanted:
+        used = lambda k, h=h: F.when(F.col(f"u{h}").isNotNull(), F.col(f"u{k}"))
+        upper = [F.covar_pop(used(i), used(j)) for i in range(h + 1) for j in range(i, h + 1)]
+        aggs.append(F.struct(F.lit(h).alias("lags"), F.count(f"u{h}").alias("n_used"), F.array(*upper).alias("c")))
+    each = squares.groupBy(*keys).agg(F.array(*aggs).alias("each")).select(*keys, F.explode("each").alias("t")).select(*keys, "t.*")
+    ship_package(df.sparkSession)
+    share = _explained_share()(F.when(F.col("n_used") >= 3, F.col("c")).otherwise(F.array(F.lit(0.0))))
+    res = each.select(*keys, "lags", "n_used", (F.col("n_used") * share).alias("statistic"))
+    return res.withColumn("p_value", F.when(F.col("statistic").isNotNull(), chi2_sf_col(F.col("statistic"), F.col("lags"))))

@@ -10,14 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tsfleet.session import ship_package, spread_by_key
 from tsfleet.functions.cleaning import safe_log, safe_sqrt
+from tsfleet.functions.power import best_lambda
+from tsfleet.functions.power import yeo_johnson as yeo_johnson_value
 from tsfleet.operators.missing import interpolate, series_window
 
 
@@ -138,79 +136,17 @@ def standardize(df: DataFrame, keys, ts, cols: Sequence[str], train_split: int)
     return res.withColumns(exprs).drop("__pos")
 
 
-def _yeo_johnson_values(x: np.ndarray, lam: float) -> np.ndarray:
-    out = np.empty_like(x)
-    pos = x >= 0
-    if abs(lam) < 1e-12:
-        out[pos] = np.log1p(x[pos])
-    else:
-        out[pos] = (np.power(x[pos] + 1.0, lam) - 1.0) / lam
-    if abs(lam - 2.0) < 1e-12:
-        out[~pos] = -np.log1p(-x[~pos])
-    else:
-        out[~pos] = -(np.power(1.0 - x[~pos], 2.0 - lam) - 1.0) / (2.0 - lam)
-    return out
-
-
-def yeo_johnson_lambda(x: np.ndarray, lo: float = -5.0, hi: float = 5.0) -> float | None:
-    """Maximum-likelihood Yeo-Johnson lambda on [lo, hi], by golden-section search after a grid scan."""
-    x = np.asarray(x, dtype=float)
-    n = len(x)
-    if n < 2 or np.all(x == x[0]):
-        return None
-    const = np.sum(np.sign(x) * np.log1p(np.abs(x)))
-
-    def loglik(lam):
-        v = _yeo_johnson_values(x, lam)
-        var = v.var()
-        if not np.isfinite(var) or var <= 0:
-            return -np.inf
-        return -n / 2.0 * np.log(var) + (lam - 1.0) * const
-
-    grid = np.linspace(lo, hi, 101)
-    vals = np.array([loglik(g) for g in grid])
-    i = int(np.nanargmax(vals))
-    a, b = grid[max(i - 1, 0)], grid[min(i + 1, len(grid) - 1)]
-    phi = (np.sqrt(5.0) - 1.0) / 2.0
-    c, d = b - phi * (b - a), a + phi * (b - a)
-    fc, fd = loglik(c), loglik(d)
-    for _ in range(100):
-        if fc > fd:
-            b, d, fd = d, c, fc
-            c = b - phi * (b - a)
-            fc = loglik(c)
-        else:
-            a, c, fc = c, d, fd
-            d = a + phi * (b - a)
-            fd = loglik(d)
-        if b - a < 1e-10:
-            break
-    return float((a + b) / 2.0)
+def with_power_lambda(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
+    """``df`` with ``lambda``, the Yeo-Johnson exponent of the highest likelihood for its series; NULL for constant ones.
 
-
-def yeo_johnson(df: DataFrame, keys: Sequence[str], ts: str, col: str, out: str = "value") -> DataFrame:
-    """Yeo-Johnson power transform per series with its maximum-likelihood lambda.
-
-    The lambda search is a one-dimensional optimisation over the whole
-    series, so each series goes to one pandas group (series are bounded by
-    their calendar length); everything else stays in Spark.
+    A series is bounded by its calendar, so its values are gathered beside each other.
     """
-    keys = list(keys)
-    schema = StructType(
-        [*[df.schema[k] for k in keys], df.schema[ts], StructField(out, DoubleType()), StructField("lambda", DoubleType())]
-    )
+    values = F.array_sort(F.collect_list(F.col(col).cast("double")))
+    fitted = df.groupBy(*keys).agg(values.alias("__y")).select(*keys, best_lambda(F.col("__y")).alias("lambda"))
+    return df.join(fitted, list(keys))
+
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = pdf[col].to_numpy(dtype=float)
-        lam = yeo_johnson_lambda(x)
-        res = pdf[keys + [ts]].copy()
-        if lam is None:
-            res[out] = np.nan
-            res["lambda"] = np.nan
-        else:
-            res[out] = _yeo_johnson_values(x, lam)
-            res["lambda"] = lam
-        return res
-
-    ship_package(df.sparkSession)
-    return spread_by_key(df.select(*keys, ts, col), keys).groupBy(*keys).applyInPandas(fit, schema)
+def yeo_johnson(df: DataFrame, keys: Sequence[str], ts: str, col: str, out: str = "value") -> DataFrame:
+    """Yeo-Johnson power transform per series with its maximum-likelihood lambda."""
+    fitted = with_power_lambda(df.select(*keys, ts, col), keys, col)
+    return fitted.select(*keys, ts, yeo_johnson_value(F.col(col).cast("double"), F.col("lambda")).alias(out), "lambda")
