@@ -88,3 +88,10 @@ def test_no_test_row_is_dated_up_to_its_cutoff(spark):
     assert good["error"].isna().all() and (good["yhat"] < good["y"]).all()
     assert bad["yhat"].isna().all() and set(bad["error"]) == {"ValueError: made to fail"}
     assert isinstance(found, pd.DataFrame)
+
+
+def test_lag_of_the_trend_test_is_exact_at_cubes():
+    from tsfleet.operators.unitroot import adf_trend
+
+    rng = np.random.default_rng(8)
+    assert [adf_trend(rng.normal(size=n))["lag"] for n in (64, 65, 125, 126, 216, 217)] == [3, 4, 4, 5, 5, 6]

@@ -331,6 +331,7 @@ def walk_forward_arima(
     step_size: int = 15,
     testsize: int = 5,
     z: float = Z_95,
+    min_n: int = 20,
 ) -> DataFrame:
     """Walk-forward forecasts of regression-ARIMA models for every fold and candidate order.
 
@@ -338,7 +339,7 @@ def walk_forward_arima(
     and its fold ends (positions, from :func:`evaluate.fold_ends`) meet in a
     ``cogroup``, and all (fold, order) fits share batched Kalman passes.
     Returns one row per (series, cutoff, order, test row) with y, yhat and a
-    normal interval; a failed fit gives NULL forecasts.
+    normal interval; a failed fit, or one of fewer than ``min_n`` training rows, gives NULL forecasts.
     """
     from tsfleet.models.arima import fit_many
     from tsfleet.operators.evaluate import fold_ends
@@ -380,7 +381,7 @@ def walk_forward_arima(
             lo = max(end_pos - testsize, 0)
             test = series.iloc[lo:end_pos]
             mean = sd = None
-            if fit.ok and n_train > 0:
+            if fit.ok and n_train >= min_n:
                 try:
                     xf = test[xreg].to_numpy(dtype=float) if xreg else None
                     mean, sd = forecast(y[:n_train], X[:n_train] if X is not None else None, fit, d, xf, len(test))
@@ -519,7 +520,7 @@ def fit_trend_seasonal_models(df: DataFrame, keys: Sequence[str], ts: str, targe
 
 def forecast_trend_seasonal(history: DataFrame, future: DataFrame, keys: Sequence[str], ts: str, target: str, regressors=(), holiday_col: str | None = "holiday_name", n_changepoints: int = 30, changepoint_range: float = 0.95) -> DataFrame:
     """Fit on each series' history and return the components of the future rows (trend, yearly, weekly,
-    holidays, additive and multiplicative terms, 80% bounds). History and future meet in a ``cogroup``."""
+    holidays, additive and multiplicative terms, 80% bounds). A series whose fit fails gives no rows. History and future meet in a ``cogroup``."""
     keys = list(keys)
     schema = StructType([*_key_fields(history, keys), StructField("ds", DateType()), *[StructField(c, DoubleType()) for c in TS_COMPONENTS]])
     names = schema.fieldNames()
@@ -530,7 +531,10 @@ def forecast_trend_seasonal(history: DataFrame, future: DataFrame, keys: Sequenc
         if fut.empty or not _has_trend(hist[ts]):
             return pd.DataFrame(columns=names)
         hist = hist.sort_values(ts)
-        m = _fit_ts(hist, ts, target, regressors, holiday_col, n_changepoints, changepoint_range)
+        try:
+            m = _fit_ts(hist, ts, target, regressors, holiday_col, n_changepoints, changepoint_range)
+        except (np.linalg.LinAlgError, ValueError, FloatingPointError):
+            return pd.DataFrame(columns=names)
         fut = fut.sort_values("ds")
         H = _holiday_matrix(fut[holiday_col], m.holiday_names) if holiday_col else np.zeros((len(fut), 0))
         X = fut[list(regressors)].to_numpy(dtype=float) if regressors else None

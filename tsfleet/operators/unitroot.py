@@ -130,12 +130,18 @@ def adf_constant(y: np.ndarray) -> dict:
     return out
 
 
+def _whole_cube_root(n: int) -> int:
+    """The largest k with k³ <= n; a power of 1/3 would fall just short of whole roots."""
+    k = round(n ** (1.0 / 3.0))
+    return k - (k**3 > n)
+
+
 def adf_trend(y: np.ndarray, k: int | None = None) -> dict:
     """ADF with constant and linear trend, fixed lag k = trunc((n-1)^(1/3)), tabulated p-value."""
     y = np.asarray(y, dtype=float)
     n = len(y)
     if k is None:
-        k = int(math.trunc((n - 1) ** (1.0 / 3.0))) if n >= 1 else 0
+        k = _whole_cube_root(n - 1) if n >= 1 else 0
     out = dict(statistic=None, lag=k, p_value=None)
     if n < k + 5:
         return out

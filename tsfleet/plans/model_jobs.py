@@ -30,7 +30,7 @@ def sarimax_model(order=(1, 1, 2), xreg=SARIMAX_XREG) -> forecasting.RegressionA
 
 def sarimax_rows(spark: SparkSession, root: str) -> DataFrame:
     """Model-ready rows with the target and both regressors present, with the log offsets."""
-    mr = inputs.model_ready(spark, root)
+    mr = inputs.model_ready(spark, root, ["PM_CENTRO", "HUMIDITY", "COMMULATIVE_PRECIPITATION"])
     cond = F.col(SARIMAX_TARGET).isNotNull()
     for c in SARIMAX_XREG:
         cond = cond & F.col(c).isNotNull()
@@ -90,7 +90,7 @@ def forecast_sarimax(spark: SparkSession, root: str, horizon: int = 15) -> DataF
     )
     folder = run_folder(spark, "sarimax_forecast")
     written = write_parquet(out, os.path.join(folder, "forecasts"))
-    history = rows.select("area_code", F.col("Date").alias("ds"), F.col(SARIMAX_TARGET).alias("yhat_log"))
+    history = rows.select("area_code", F.col("Date").alias("ds"), SARIMAX_TARGET)
     write_parquet(history.unionByName(written, allowMissingColumns=True), os.path.join(folder, "history_and_forecast"))
     return written.select(*out.columns)
 

@@ -23,9 +23,8 @@ def series_diagnostic_report(spark: SparkSession, root: str, measure: str = "PM_
     """Missing-value count, ADF summary per area; ACF, PACF, ADF and 4-row rolling statistics written per measure and area."""
     from tsfleet.plans.model_ready import model_ready_daily, series_s
 
-    daily = inputs.daily_readings(spark, root).cache()
-
-    s = series_s(model_ready_daily(daily), value=measure).cache()
+    daily = inputs.daily_readings(spark, root, [measure]).cache()
+    s = series_s(model_ready_daily(daily, measures=[measure]), value=measure).cache()
     folder = run_folder(spark, "diagnostic_report")
     tag = F.lit(measure).alias("measure")
     a = correlation.acf(s, KEYS, "Date", "y", 50).select(tag, "*")
@@ -46,7 +45,7 @@ def series_diagnostic_report(spark: SparkSession, root: str, measure: str = "PM_
 
 def seasonality_report(spark: SparkSession, root: str, period: int = 365, nlags: int = 110) -> DataFrame:
     """Status per area ('too_short', 'additive_only' or 'both'); profile, decompositions and 110-lag correlograms written."""
-    mr = inputs.model_ready(spark, root).cache()
+    mr = inputs.model_ready(spark, root, ["PM_CENTRO"]).cache()
     from tsfleet.plans.model_ready import series_s
 
     s = series_s(mr).cache()
@@ -92,35 +91,27 @@ WINDOW_FEATURES = ["SEASON", "month", "HUMIDITY", "WIND_SPEED", "PRECIPITAITON",
 def sequence_windows(spark: SparkSession, root: str, past: int = 1000, step: int = 6, future: int = 100, train_split: int = 1031) -> DataFrame:
     """Strided input windows of the standardized features with a label ``past + future`` rows ahead.
 
-    Each window's row positions (i, i + step, ...) are generated with
-    ``sequence``, the feature rows are fetched by an equi-join on (area,
-    position), and ``collect_list`` rebuilds the window in order. Work and
-    memory grow with the output (``past // step`` rows per window), and the
-    label comes from ``lead`` inside the same partitioning by area.
+    Each area's rows are gathered once, which the calendar bounds, and every
+    window picks its rows from that array by position.
     """
-    from pyspark.sql import Window
-
     std = transform.standardize(
         inputs.model_ready(spark, root).select("area_code", "Date", *LSTM_FEATURES), KEYS, "Date", LSTM_FEATURES, train_split
     )
-    w = Window.partitionBy("area_code").orderBy("Date")
-    n_steps = past // step
-    span = (n_steps - 1) * step
+    span = (past // step - 1) * step
     row = F.array(*[F.col(c) for c in WINDOW_FEATURES])
-    rows = std.select(
-        "area_code",
-        (F.row_number().over(w) - 1).cast("int").alias("i"),
-        F.when(F.forall(row, lambda v: v.isNotNull()), row).alias("row"),
-        F.lead("PM_CENTRO", past + future).over(w).alias("y"),
-    )
-    starts = rows.where(F.col("y").isNotNull()).select("area_code", "i", "y")
-    wanted = starts.select("area_code", "i", "y", F.posexplode(F.sequence(F.col("i"), F.col("i") + span, F.lit(step))).alias("k", "pos"))
-    feats = rows.select("area_code", F.col("i").alias("pos"), "row").where(F.col("row").isNotNull())
-    joined = wanted.join(feats, ["area_code", "pos"])
-    windows = joined.groupBy("area_code", "i", "y").agg(F.sort_array(F.collect_list(F.struct("k", "row"))).alias("__xs"))
-    windows = windows.where(F.size("__xs") == n_steps).withColumn("x", F.transform("__xs", lambda e: e["row"]))
+    usable = F.when(F.forall(row, lambda v: v.isNotNull()), row)
+    ordered = F.array_sort(F.collect_list(F.struct("Date", usable.alias("row"), F.col("PM_CENTRO").alias("y"))))
+    series = std.groupBy("area_code").agg(ordered.alias("rows")).where(F.size("rows") > past + future)
+
+    def window(i):
+        picked = F.transform(F.sequence(i, i + span, F.lit(step)), lambda k: F.get("rows", k)["row"])
+        return F.struct(i.alias("i"), picked.alias("x"), F.get("rows", i + past + future)["y"].alias("y"))
+
+    windows = F.transform(F.sequence(F.lit(0), F.size("rows") - past - future - 1), window)
+    found = series.select("area_code", F.explode(windows).alias("w")).select("area_code", "w.*")
+    found = found.where(F.col("y").isNotNull() & F.forall("x", lambda r: r.isNotNull()))
     split = F.when(F.col("i") + span < train_split, "train").otherwise("validation")
-    return windows.select("area_code", "i", "x", "y", split.alias("split"))
+    return found.select("area_code", "i", "x", "y", split.alias("split"))
 
 
 def fit_lstm(spark: SparkSession, root: str) -> DataFrame:
@@ -148,7 +139,7 @@ def stl_decomposition(spark: SparkSession, root: str) -> DataFrame:
     weekly = decompose.stl(inputs.weekly_pm(spark, root), KEYS, "week_end", "PM_CENTRO", 52).select(
         "area_code", F.lit("weekly").alias("grain"), F.lit(52).alias("period"), F.col("week_end").alias("date"), "y", "seasonal", "trend", "remainder"
     )
-    monthly_rows = hourly_to_monthly(inputs.clean_hourly_rows(spark, root)).where(F.col("PM_CENTRO").isNotNull())
+    monthly_rows = hourly_to_monthly(inputs.clean_hourly_rows(spark, root, ["PM_CENTRO"]), spec={"SEASON": "min", "PM_CENTRO": "mean"}).where(F.col("PM_CENTRO").isNotNull())
     monthly_rows = monthly_rows.select("area_code", F.to_date(F.concat("YM", F.lit("-01"))).alias("month"), "PM_CENTRO")
     monthly = decompose.stl(monthly_rows, KEYS, "month", "PM_CENTRO", 12).select(
         "area_code", F.lit("monthly").alias("grain"), F.lit(12).alias("period"), F.col("month").alias("date"), "y", "seasonal", "trend", "remainder"

@@ -33,11 +33,11 @@ def _with_holidays(df: DataFrame, hol: DataFrame, date_col: str) -> DataFrame:
 
 
 def trend_rows(spark: SparkSession, root: str, regressors=()) -> DataFrame:
-    mr = inputs.model_ready(spark, root)
+    mr = inputs.model_ready(spark, root, ["PM_CENTRO", *regressors])
     cond = F.col(TARGET).isNotNull()
     for c in regressors:
         cond = cond & F.col(c).isNotNull()
-    rows = mr.where(cond).select("area_code", "Date", TARGET, *regressors, "log_pmcentro_offset", "log_humidity_offset")
+    rows = mr.where(cond).select("area_code", "Date", TARGET, *regressors, "log_pmcentro_offset")
     return _with_holidays(rows, area_holidays(spark, root), "Date")
 
 
@@ -53,19 +53,20 @@ def fit_with_regressors(spark: SparkSession, root: str) -> DataFrame:
     return write_parquet(models, os.path.join(run_folder(spark, "trend_seasonal_x"), "models")).select(*models.columns)
 
 
-def forecast_components(spark: SparkSession, root: str, horizon: int = 15) -> DataFrame:
+def forecast_components(spark: SparkSession, root: str, horizon: int = 15, regressors=()) -> DataFrame:
     """15-day forecast of logged daily PM_CENTRO split into trend, yearly, weekly and holiday parts, 80% bounds.
 
-    Future regressors come from the latest issued weather outlook; dates without
-    an outlook get NULL regressors and NULL forecasts.
+    The model is that of ``fit_trend_seasonal``, or with ``regressors`` that of
+    ``fit_with_regressors``. Their future values come from the latest issued
+    weather outlook; dates without one get NULL regressors and NULL forecasts.
     """
-    rows = trend_rows(spark, root, TREND_REGRESSORS)
+    rows = trend_rows(spark, root, regressors)
     last = rows.groupBy("area_code").agg(F.max("Date").alias("__last"))
     days = last.select("area_code", F.explode(F.sequence(F.date_add("__last", 1), F.date_add("__last", horizon))).alias("ds"))
-    outlook = latest_outlook(inputs.raw(spark, root, "weather_outlook")).select("area_code", F.col("target_date").alias("ds"), *TREND_REGRESSORS)
+    outlook = latest_outlook(inputs.raw(spark, root, "weather_outlook")).select("area_code", F.col("target_date").alias("ds"), *regressors)
     future = days.join(outlook, ["area_code", "ds"], "left")
     future = _with_holidays(future, area_holidays(spark, root), "ds")
-    out = forecasting.forecast_trend_seasonal(rows, future, KEYS, "Date", TARGET, TREND_REGRESSORS)
+    out = forecasting.forecast_trend_seasonal(rows, future, KEYS, "Date", TARGET, regressors)
     return write_parquet(out, os.path.join(run_folder(spark, "trend_components"), "forecasts")).select(*out.columns)
 
 
@@ -73,7 +74,7 @@ def backtest_trend_seasonal(spark: SparkSession, root: str) -> DataFrame:
     """Walk-forward backtest of the trend-seasonal model with holidays, scored on the original scale."""
     rows = trend_rows(spark, root).withColumnRenamed(TARGET, "y")
     offsets = rows.groupBy("area_code").agg(F.first("log_pmcentro_offset").alias("__off"))
-    folds = evaluate.walk_forward_folds(rows.drop("log_pmcentro_offset", "log_humidity_offset"), KEYS, "Date", TEST_START, 15, 5)
+    folds = evaluate.walk_forward_folds(rows.drop("log_pmcentro_offset"), KEYS, "Date", TEST_START, 15, 5)
     fc = forecasting.fold_forecasts(folds, KEYS, "Date", forecasting.trend_seasonal_fold_model("Date"), ["holiday_name"], 5)
     fc = fc.join(offsets, "area_code").withColumns({c: F.exp(F.col(c)) - F.col("__off") for c in ("y", "yhat", "yhat_lower", "yhat_upper")}).drop("__off")
     fc = fc.withColumn("model", F.lit("TREND_SEASONAL"))
