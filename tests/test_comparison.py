@@ -95,3 +95,41 @@ def test_lag_of_the_trend_test_is_exact_at_cubes():
 
     rng = np.random.default_rng(8)
     assert [adf_trend(rng.normal(size=n))["lag"] for n in (64, 65, 125, 126, 216, 217)] == [3, 4, 4, 5, 5, 6]
+
+
+def test_drifting_coefficients_are_followed(spark):
+    from tsfleet.operators.varying import drifting_coefficients, log_likelihood
+
+    rng = np.random.default_rng(9)
+    n = 300
+    x = np.column_stack([rng.normal(4, 1, n), rng.exponential(2, n)])
+    path = 0.5 + np.cumsum(rng.normal(0, 0.05, n))
+    y = path * x[:, 0] - 0.1 * x[:, 1] + np.cumsum(rng.normal(0, 0.2, n))
+    rows = [("a", START + timedelta(days=i), float(y[i]), *map(float, x[i])) for i in range(n)]
+    rows += [("short", START + timedelta(days=i), float(i), 1.0, 2.0) for i in range(5)]
+    found = drifting_coefficients(spark.createDataFrame(rows, "area string, day date, y double, x1 double, x2 double"), ["area"], "day", "y", ["x1", "x2"]).toPandas()
+    assert set(found["area"]) == {"a"} and len(found) == 2 * n
+    moving, still = (found[found["regressor"] == c].sort_values("day") for c in ("x1", "x2"))
+    assert np.abs(moving["coef"].to_numpy() - path).mean() < 0.1
+    assert np.corrcoef(moving["coef"], path)[0, 1] > 0.95
+    assert abs(still["coef"].mean() + 0.1) < 0.05 and (still["std_err"] > 0).all()
+    truth = np.array([[0.0, 0.0, 0.0, 0.04, 0.0025, 0.0]])
+    assert moving["loglik"].iloc[0] >= log_likelihood(y, x, truth)[0]
+
+
+def test_likelihood_equals_that_of_the_whole_covariance():
+    from tsfleet.operators.varying import log_likelihood
+
+    rng = np.random.default_rng(10)
+    n, ar, ma, s2, q = 6, 0.4, (-0.8, -0.05), 0.09, (0.01, 0.002)
+    x, y = rng.normal(2, 1, (n, 2)), rng.normal(0, 3, n)
+    weights = [1.0, ar + ma[0], ar * (ar + ma[0]) + ma[1]]
+    weights = np.array(weights + [weights[2] * ar**k for k in range(1, 80)])
+    lagged = [s2 * (weights[: len(weights) - h] * weights[h:]).sum() for h in range(n)]
+    changes = np.array([[lagged[abs(i - j)] if i and j else 0.0 for j in range(n)] for i in range(n)])
+    summed = np.tril(np.ones((n, n)))
+    cov = 100 + summed @ changes @ summed.T
+    for k in range(2):
+        cov = cov + np.outer(x[:, k], x[:, k]) * (100 + q[k] * np.minimum.outer(np.arange(n), np.arange(n)))
+    dense = -0.5 * (n * np.log(2 * np.pi) + np.linalg.slogdet(cov)[1] + y @ np.linalg.solve(cov, y))
+    assert log_likelihood(y, x, np.array([[ar, *ma, s2, *q]]))[0] == pytest.approx(dense)

@@ -237,18 +237,22 @@ def in_sample_predictions(df: DataFrame, keys: Sequence[str], ts: str, model: Re
     return spread_by_key(df.select(*keys, ts, model.target, *model.xreg), keys).groupBy(*keys).applyInPandas(run, schema)
 
 
-def future_forecasts(history: DataFrame, future: DataFrame, keys: Sequence[str], ts: str, model: RegressionArima, horizon: int, z: float = Z_95) -> DataFrame:
+def future_forecasts(history: DataFrame, future: DataFrame, keys: Sequence[str], ts: str, model: RegressionArima, horizon: int, with_effects: bool = False) -> DataFrame:
     """Fit on each series' history and forecast ``horizon`` steps with the future regressors.
 
     History and future rows meet in a ``cogroup`` keyed by series, so the
     future regressors never need a join against the whole history. Future
-    steps with a NULL regressor get NULL forecasts.
+    steps with a NULL regressor get NULL forecasts. ``with_effects`` adds the
+    regressors' coefficients as ``effects``.
     """
     keys = list(keys)
     schema = StructType(
         [*_key_fields(history, keys), StructField("ds", DateType()), StructField("horizon", IntegerType()), StructField("yhat_log", DoubleType()), StructField("sd", DoubleType())]
     )
 
+    if with_effects:
+        schema = schema.add("effects", ArrayType(DoubleType()))
+
     def run(hist: pd.DataFrame, fut: pd.DataFrame) -> pd.DataFrame:
         if hist.empty:
             return pd.DataFrame(columns=schema.fieldNames())
@@ -269,6 +273,8 @@ def future_forecasts(history: DataFrame, future: DataFrame, keys: Sequence[str],
         res = pd.DataFrame({"ds": days, "horizon": np.arange(1, horizon + 1, dtype="int32"), "yhat_log": mean, "sd": sd})
         for key in reversed(keys):
             res.insert(0, key, hist[key].iloc[0])
+        if with_effects:
+            res["effects"] = [list(map(float, fit.beta))] * len(res)
         return res
 
     ship_package(history.sparkSession)

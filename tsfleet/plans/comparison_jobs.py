@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tsfleet.functions.power import yeo_johnson, yeo_johnson_inverse
-from tsfleet.operators import evaluate, forecasting, residual_tests, transform
+from tsfleet.operators import evaluate, forecasting, residual_tests, transform, varying
 from tsfleet.plans import inputs, model_jobs, trend_jobs
 from tsfleet.plans.jobs import TEST_START
 from tsfleet.session import run_folder
@@ -87,3 +87,45 @@ def weekly_power_forecast(spark: SparkSession, root: str, horizon: int = 100) ->
     history = weeks.select("area_code", "week_end", F.lit(0).alias("horizon"), "y", "lambda")
     columns = ["area_code", "week_end", "horizon", "y", "yhat", "yhat_lower", "yhat_upper", "lambda"]
     return write_parquet(history.unionByName(future, allowMissingColumns=True).select(*columns), os.path.join(folder, "forecast")).select(*columns)
+
+
+def driver_effects_over_time(spark: SparkSession, root: str) -> DataFrame:
+    """How the effects of humidity and cumulative precipitation on logged daily PM_CENTRO drift over the years; written."""
+    paths = varying.drifting_coefficients(model_jobs.sarimax_rows(spark, root), KEYS, "Date", model_jobs.SARIMAX_TARGET, model_jobs.SARIMAX_XREG)
+    columns = ["area_code", "Date", "regressor", "coef", "std_err", "drift_sd", "loglik"]
+    return write_parquet(paths, os.path.join(run_folder(spark, "driver_effects"), "paths")).select(*columns)
+
+
+def forecast_interval_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of actual PM_CENTRO values inside the 95% intervals of the regression-ARIMA backtest, per area."""
+    forecasts = model_jobs.sarimax_fold_forecasts(spark, root).where("yhat is not null")
+    inside = F.col("y").between(F.col("yhat_lower"), F.col("yhat_upper"))
+    found = forecasts.groupBy("area_code").agg(
+        F.count(F.lit(1)).alias("n_forecasts"),
+        F.count_if(inside).alias("n_inside"),
+        F.avg(inside.cast("double")).alias("coverage"),
+        F.avg(F.col("yhat_upper") - F.col("yhat_lower")).alias("mean_width"),
+    )
+    areas = inputs.daily_readings(spark, root, []).select("area_code").distinct()
+    return areas.join(found, "area_code", "left").fillna(0, ["n_forecasts", "n_inside"])
+
+
+def weather_scenario_forecast(spark: SparkSession, root: str, factor: float = 0.9, horizon: int = 15) -> DataFrame:
+    """The 15-day forecast under the weather outlook beside that under humidity and precipitation scaled by ``factor``; written.
+
+    Both come from one fitted model. A changed regressor moves the forecast by
+    its coefficient, so the scenario needs no second fit.
+    """
+    folder = run_folder(spark, "weather_scenario")
+    rows = write_parquet(model_jobs.sarimax_rows(spark, root), os.path.join(folder, "rows"))
+    future = model_jobs.outlook_regressors(spark, root, rows)
+    changed = model_jobs.outlook_regressors(spark, root, rows, factor).withColumnsRenamed({c: f"_{c}" for c in model_jobs.SARIMAX_XREG})
+    forecasts = forecasting.future_forecasts(rows, future, KEYS, "Date", model_jobs.sarimax_model(), horizon, with_effects=True)
+    both = forecasts.join(future, ["area_code", "ds"], "left").join(changed, ["area_code", "ds"], "left")
+    both = both.join(rows.groupBy("area_code").agg(F.first("log_pmcentro_offset").alias("_offset")), "area_code")
+    change = sum((F.col("effects")[i] * (F.col(f"_{c}") - F.col(c)) for i, c in enumerate(model_jobs.SARIMAX_XREG)), F.lit(0.0))
+    both = both.withColumn("change_log", F.when(F.col("yhat_log").isNotNull(), change))
+    both = both.withColumns({"yhat_base": F.exp("yhat_log") - F.col("_offset"), "yhat_scenario": F.exp(F.col("yhat_log") + F.col("change_log")) - F.col("_offset")})
+    percent = F.when(F.col("yhat_base") != 0, 100 * (F.try_divide(F.col("yhat_scenario"), F.col("yhat_base")) - 1))
+    columns = ["area_code", "ds", "horizon", "yhat_base", "yhat_scenario", "change_log", "change_pct"]
+    return write_parquet(both.withColumn("change_pct", percent).select(*columns), os.path.join(folder, "forecasts")).select(*columns)

@@ -64,17 +64,19 @@ def model_summary(spark: SparkSession, root: str) -> DataFrame:
     return forecasting.model_summaries(sarimax_rows(spark, root), KEYS, "Date", sarimax_model(), SARIMAX_COEFS)
 
 
+def outlook_regressors(spark: SparkSession, root: str, rows: DataFrame, factor: float = 1.0) -> DataFrame:
+    """Regressors of future dates from the latest outlook, its humidity and precipitation scaled by ``factor`` before any logarithm."""
+    offsets = rows.groupBy("area_code").agg(F.first("log_humidity_offset").alias("off_h"))
+    outlook = latest_outlook(inputs.raw(spark, root, "weather_outlook")).join(offsets, "area_code")
+    humidity = safe_log(F.col("HUMIDITY") * factor, F.col("off_h")).alias("log_humidity")
+    return outlook.select("area_code", F.col("target_date").alias("ds"), humidity, (F.col("COMMULATIVE_PRECIPITATION") * factor).alias("COMMULATIVE_PRECIPITATION"))
+
+
 def forecast_sarimax(spark: SparkSession, root: str, horizon: int = 15) -> DataFrame:
     """15-day forecasts from the issued outlook with 95% intervals; forecasts and history+forecast written."""
     rows = sarimax_rows(spark, root)
-    offsets = rows.groupBy("area_code").agg(F.first("log_pmcentro_offset").alias("off_y"), F.first("log_humidity_offset").alias("off_h"))
-    outlook = latest_outlook(inputs.raw(spark, root, "weather_outlook")).join(offsets, "area_code")
-    future = outlook.select(
-        "area_code",
-        F.col("target_date").alias("ds"),
-        safe_log(F.col("HUMIDITY"), F.col("off_h")).alias("log_humidity"),
-        F.col("COMMULATIVE_PRECIPITATION"),
-    )
+    offsets = rows.groupBy("area_code").agg(F.first("log_pmcentro_offset").alias("off_y"))
+    future = outlook_regressors(spark, root, rows)
     fc = forecasting.future_forecasts(rows, future, KEYS, "Date", sarimax_model(), horizon)
     fc = fc.join(offsets, "area_code")
     lo = F.col("yhat_log") - forecasting.Z_95 * F.col("sd")
@@ -101,16 +103,20 @@ def _original_scale(fc: DataFrame, offsets: DataFrame) -> DataFrame:
     return fc.withColumns(back).drop("__off")
 
 
-def backtest_sarimax(spark: SparkSession, root: str) -> DataFrame:
-    """Walk-forward backtest of the regression-ARIMA model, scored on the original scale."""
+def sarimax_fold_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts of the regression-ARIMA model for every fold, with intervals, on the original scale; written."""
     rows = sarimax_rows(spark, root)
     offsets = rows.groupBy("area_code").agg(F.first("log_pmcentro_offset").alias("__off"))
     fc = forecasting.walk_forward_arima(rows, KEYS, "Date", SARIMAX_TARGET, SARIMAX_XREG, [(1, 1, 2)], TEST_START, 15, 5)
     fc = _original_scale(fc.drop("p", "d", "q"), offsets).withColumn("model", F.lit("SARIMAX"))
     folder = run_folder(spark, "sarimax_backtest")
     fc.write.mode("overwrite").partitionBy("model", "cutoff").parquet(os.path.join(folder, "fold_forecasts"))
-    fc = spark.read.parquet(os.path.join(folder, "fold_forecasts"))
-    metrics = evaluate.backtest_metrics(fc, KEYS, "Date", "log_pmcentro", "SARIMAX", 5)
+    return spark.read.parquet(os.path.join(folder, "fold_forecasts"))
+
+
+def backtest_sarimax(spark: SparkSession, root: str) -> DataFrame:
+    """Walk-forward backtest of the regression-ARIMA model, scored on the original scale."""
+    metrics = evaluate.backtest_metrics(sarimax_fold_forecasts(spark, root), KEYS, "Date", "log_pmcentro", "SARIMAX", 5)
     return metrics.select("area_code", *evaluate.BACKTEST_COLUMNS)
 
 
