@@ -260,3 +260,32 @@ def test_pipeline_stages_run_in_order(spark, data_dir):
         after = stage(spark, docs, data_dir)
         assert after.dtypes == docs.dtypes, name
     assert corpus_pipeline.STAGES[-1][1](spark, docs.limit(0), data_dir).count() == 0
+
+
+def test_events_with_one_number_apply_by_kind_and_text(spark):
+    # Made-up event logs, each with a tie.
+    ties = {1: [("edit", "AAA"), ("edit", "BBB")], 2: [("edit", "final"), ("delta", "draft ")], 3: [("regenerate", None), ("edit", "old")], 4: [("delta", "b"), ("delta", "a")]}
+    rows = [(c, 1, 1, "assistant", kind, text) for c, events in ties.items() for kind, text in events]
+    folded = chat.fold_events(spark.createDataFrame(rows, "conv_id long, seq long, message long, role string, kind string, text string"))
+    assert {r["conv_id"]: r["text"] for r in folded.collect()} == {1: "BBB", 2: "final", 3: "", 4: "ab"}
+
+
+def test_large_ids_beside_null_ones_keep_their_digits(spark, tokenizer, tmp_path):
+    big = (1 << 60) + 1
+    docs = spark.createDataFrame([(big, "one text"), (None, "another")], "doc_id long, text string").coalesce(1)
+    assert {r["doc_id"] for r in packing.cut_pieces(docs, tokenizer, 16, end_id=0).collect()} == {big, None}
+    token_files.write_token_files(docs, str(tmp_path / "ids"), tokenizer, end_id=2)
+    assert {r["doc_id"] for r in token_files.read_token_files(spark, str(tmp_path / "ids")).collect()} == {big, None}
+
+
+def test_packing_keeps_columns_named_like_its_own(spark):
+    pieces = spark.createDataFrame([(5, "a", "b", "c", "d"), (7, "e", "f", "g", "h")], "length long, _item string, _group string, _filled string, _gap string")
+    packed = packing.pack_pieces(pieces, 16)
+    assert sorted(tuple(r)[:5] for r in packed.collect()) == sorted(map(tuple, pieces.collect()))
+
+
+def test_near_copies_without_ids_leave_one(spark):
+    texts = [PROSE, PROSE, "another text of its own", "another text of its own"]
+    docs = spark.createDataFrame([(None, t) for t in texts] + [(3, "a third text"), (None, "a third text")], "doc_id long, text string")
+    left = [tuple(r) for r in simhash.without_near_copies(docs).collect()]
+    assert sorted(left, key=str) == sorted([(None, PROSE), (None, "another text of its own"), (3, "a third text")], key=str)

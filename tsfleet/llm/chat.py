@@ -32,12 +32,14 @@ def fold_events(events: DataFrame) -> DataFrame:
     message takes the largest role that its events name.
     """
     w = Window.partitionBy("conv_id", "message")
+    event = F.struct("seq", "kind", F.coalesce("text", F.lit("")).alias("text"))
     reset = F.col("kind").isin("edit", "regenerate")
     # Only events from the last reset on count. The window and the grouping share one shuffle.
-    current = events.withColumn("_reset", F.max(F.when(reset, F.col("seq"))).over(w)).withColumn("_role", F.max("role").over(w))
-    current = current.where("_reset is null or seq >= _reset")
-    parts = F.array_sort(F.collect_set(F.struct("seq", F.when(reset, 0).otherwise(1).alias("after"), "kind", F.coalesce("text", F.lit("")).alias("text"))))
-    folded = F.array_join(F.transform(F.filter(parts, lambda p: p["kind"] != "regenerate"), lambda p: p["text"]), "")
+    current = events.withColumn("_event", event)
+    current = current.withColumn("_reset", F.max(F.when(reset, F.col("_event"))).over(w)).withColumn("_role", F.max("role").over(w))
+    current = current.where("_reset is null or _event >= _reset")
+    parts = F.filter(F.array_sort(F.collect_set("_event")), lambda p: p["kind"] != "regenerate")
+    folded = F.array_join(F.transform(parts, lambda p: p["text"]), "")
     return current.groupBy("conv_id", "message").agg(F.max("_role").alias("role"), folded.alias("text"))
 
 

@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from tsfleet.llm.common import read_documents, written
+from tsfleet.llm.common import own_columns, read_documents, set_aside, written
 from tsfleet.llm.encoding import KEPT_WORDS, encoder, tokenizer_path
 from tsfleet.llm.workers import lean_encoding, lean_group
 from tsfleet.session import ship_package
 
 #: Pieces that one task packs together. Larger groups leave less unused space, and need more memory.
 GROUP_ITEMS = 50_000
+#: Columns that packing adds for its own use.
+ADDED = ("_item", "_group", "_filled", "_gap")
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, kept_words: int = KEPT_WORDS) -> DataFrame:
@@ -45,7 +47,10 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, kept
             out.insert(0, "doc_id", frame["doc_id"].to_numpy()[out.pop("row").to_numpy(dtype=np.int64)])
             yield out
 
-    return docs.select("doc_id", "text").mapInPandas(lean_encoding(pieces), "doc_id long, piece int, start long, length long, ids_crc32 long")
+    # As text, ids keep all their digits also in batches that hold a null.
+    rows = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
+    found = rows.mapInPandas(lean_encoding(pieces), "doc_id string, piece int, start long, length long, ids_crc32 long")
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
@@ -118,7 +123,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     spark = pieces.sparkSession
     ship_package(spark)
-    kept = pieces.drop("sequence_id", "offset")
+    own = pieces.drop("sequence_id", "offset")
+    kept = set_aside(own, *ADDED)
     columns = [F.col(f"`{c}`") for c in kept.columns]
     todo = written(kept.select(*columns, F.monotonically_increasing_id().alias("_item")), "pieces")
     added = [StructField("sequence_id", LongType()), StructField("offset", LongType()), StructField("_filled", LongType()), StructField("_gap", IntegerType())]
@@ -142,7 +148,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         n, sequences_before = todo.count(), result.where(~last & (F.col("offset") == 0)).count()
         if groups == 1 or not n:
             break
-    return reduce(DataFrame.unionAll, done).select(*columns, "sequence_id", "offset")
+    return reduce(DataFrame.unionAll, done).select(*own_columns(own, *ADDED).values(), "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, root: str, capacity: int = 2048) -> DataFrame:

@@ -96,11 +96,16 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3)
 
 
 def without_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id, with its own columns."""
+    """One document of each group of near copies, the one with the smallest id, with its own columns.
+
+    Rows without an id stay only if no document with an id is near; of those with equal fingerprints one stays.
+    """
     found = near_copies(docs, shingle_words, max_distance)
-    first = found.where("doc_id <=> component_id").select(F.col("doc_id").alias("_first")).distinct()
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["_first"]), "left_semi")
-    return one_row_each(kept)
+    first = found.where("doc_id = component_id").select(F.col("doc_id").alias("_first")).distinct()
+    named = one_row_each(docs.where("doc_id is not null").join(first, F.col("doc_id") == F.col("_first"), "left_semi"))
+    alone = found.where("component_id is null").select(F.col("simhash").alias("_print")).distinct()
+    unnamed = with_simhash(docs.where("doc_id is null"), shingle_words, to="_print").join(alone, "_print", "left_semi").dropDuplicates(["_print"])
+    return named.unionByName(unnamed.drop("_print"))
 
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -78,7 +78,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
             return pd.DataFrame([row], columns=["shard", "block", "first", "n_ids", "bits", "doc_ids", "lengths", "ids"])
 
         for frame in frames:
-            for doc_id, text in zip(frame["doc_id"].astype("object"), frame["text"], strict=True):
+            for doc_id, text in zip(frame["doc_id"], frame["text"], strict=True):
                 doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
                 parts.append(enc.encode(text) + end)
                 held += len(parts[-1]) // 4
@@ -89,6 +89,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
             yield closed()
 
     ordered = docs.select("doc_id", "text").repartitionByRange(task_count(spark), "doc_id").sortWithinPartitions("doc_id")
+    # As text, ids keep all their digits also in batches that hold a null.
+    ordered = ordered.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
     ordered.mapInPandas(blocks, BLOCKS).write.parquet(os.path.join(path, "blocks"))
     # One row per shard, so the running sum is over as many rows as the write had tasks.
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
