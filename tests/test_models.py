@@ -121,8 +121,8 @@ def test_sequence_windows_match_brute_force(spark, monkeypatch):
         assert abs(gy - y) < 1e-9
 
 
-def test_kalman_likelihood_matches_dense_gaussian():
-    """The exact state-space likelihood equals the dense multivariate normal one."""
+def test_arima_likelihood_matches_dense_gaussian():
+    """The exact ARIMA likelihood equals the dense multivariate normal one."""
     import math
 
     from tsfleet.models.arima import ArimaSpec, fit_arima

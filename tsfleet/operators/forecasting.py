@@ -1,15 +1,13 @@
-"""Fleet model fitting: one ARIMA-family fit per series (or per series and fold) in a grouped
+"""Forecasting models of many series: one fit per series (or per series and fold) in a grouped
 pandas UDF, with models, forecasts and metrics kept as Spark tables.
 
 Spark prepares the rows (cleaning, logs, folds) with column expressions and
-windows, shuffles each series to one task, and the Kalman-filter fit runs in
-that task. A series that cannot be fitted yields a 'failed' row; it never
+windows and shuffles each series to one task. A series that cannot be fitted yields a 'failed' row; it never
 stops the job.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -18,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from tsfleet.models.arima import ArimaSpec, coefficient_table, fit_arima, fitted_one_step, forecast
 from tsfleet.session import ship_package, spread_by_key
 
 Z_95 = 1.959964
@@ -28,261 +25,6 @@ def _key_fields(df: DataFrame, keys: Sequence[str]):
     return [df.schema[k] for k in keys]
 
 
-def fit_arma_models(df: DataFrame, keys: Sequence[str], ts: str, col: str, p: int = 4, q: int = 4, min_n: int = 20) -> DataFrame:
-    """ARMA(p, q) with a mean by exact maximum likelihood, one model row per series."""
-    keys = list(keys)
-    schema = StructType(
-        [
-            *_key_fields(df, keys),
-            StructField("n", LongType()),
-            StructField("mu", DoubleType()),
-            StructField("ar", ArrayType(DoubleType())),
-            StructField("ma", ArrayType(DoubleType())),
-            StructField("sigma2", DoubleType()),
-            StructField("loglik", DoubleType()),
-            StructField("aic", DoubleType()),
-            StructField("status", StringType()),
-        ]
-    )
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(ts)
-        y = pdf[col].to_numpy(dtype=float)
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row.update(n=len(y), mu=None, ar=None, ma=None, sigma2=None, loglik=None, aic=None, status="failed")
-        if len(y) >= min_n:
-            try:
-                fit = fit_arima(y, ArimaSpec(p=p, q=q, mean=True), restarts=1, max_iter=600)
-            except Exception:
-                fit = None
-            if fit is not None and fit.ok:
-                row.update(mu=fit.mu, ar=list(fit.phi), ma=list(fit.theta), sigma2=fit.sigma2, loglik=fit.loglik, aic=-2 * fit.loglik + 2 * (p + q + 2), status="ok")
-        return pd.DataFrame([row], columns=schema.fieldNames())
-
-    ship_package(df.sparkSession)
-    return spread_by_key(df.select(*keys, ts, col), keys).groupBy(*keys).applyInPandas(run, schema)
-
-
-def fit_seasonal_models(df: DataFrame, keys: Sequence[str], ts: str, col: str, season: int = 4, min_n: int = 12) -> DataFrame:
-    """Seasonal ARIMA (1,1,1)(1,0,0)_season without trend, one model row per series."""
-    keys = list(keys)
-    schema = StructType(
-        [
-            *_key_fields(df, keys),
-            StructField("n", LongType()),
-            StructField("ar1", DoubleType()),
-            StructField("ma1", DoubleType()),
-            StructField(f"sar{season}", DoubleType()),
-            StructField("sigma2", DoubleType()),
-            StructField("loglik", DoubleType()),
-            StructField("aic", DoubleType()),
-            StructField("status", StringType()),
-        ]
-    )
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(ts)
-        y = pdf[col].to_numpy(dtype=float)
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row.update({"n": len(y), "ar1": None, "ma1": None, f"sar{season}": None, "sigma2": None, "loglik": None, "aic": None, "status": "failed"})
-        if len(y) >= min_n:
-            try:
-                fit = fit_arima(y, ArimaSpec(p=1, d=1, q=1, sp=1, s=season))
-            except Exception:
-                fit = None
-            if fit is not None and fit.ok:
-                row.update({"ar1": fit.phi[0], "ma1": fit.theta[0], f"sar{season}": fit.sphi[0], "sigma2": fit.sigma2, "loglik": fit.loglik, "aic": -2 * fit.loglik + 8, "status": "ok"})
-        return pd.DataFrame([row], columns=schema.fieldNames())
-
-    ship_package(df.sparkSession)
-    return spread_by_key(df.select(*keys, ts, col), keys).groupBy(*keys).applyInPandas(run, schema)
-
-
-class RegressionArima:
-    """Regression on ``xreg`` with ARIMA(p, d, q) errors, no constant (the source's SARIMAX set-up)."""
-
-    def __init__(self, target: str, xreg: Sequence[str], order=(1, 1, 2), min_n: int = 20):
-        self.target, self.xreg, self.order, self.min_n = target, list(xreg), tuple(order), min_n
-
-    @property
-    def spec(self) -> ArimaSpec:
-        p, d, q = self.order
-        return ArimaSpec(p=p, d=d, q=q)
-
-    def fit(self, pdf: pd.DataFrame):
-        if len(pdf) < self.min_n:
-            return None
-        y = pdf[self.target].to_numpy(dtype=float)
-        X = pdf[self.xreg].to_numpy(dtype=float) if self.xreg else None
-        try:
-            fit = fit_arima(y, self.spec, X=X, restarts=1)
-        except Exception:
-            return None
-        return fit if fit.ok else None
-
-    def forecast(self, pdf_train: pd.DataFrame, fit, x_future: np.ndarray, h: int):
-        y = pdf_train[self.target].to_numpy(dtype=float)
-        X = pdf_train[self.xreg].to_numpy(dtype=float) if self.xreg else None
-        return forecast(y, X, fit, self.order[1], x_future, h)
-
-    def n_params(self) -> int:
-        p, _, q = self.order
-        return len(self.xreg) + p + q + 1
-
-
-def fit_regression_models(df: DataFrame, keys: Sequence[str], ts: str, model: RegressionArima, coef_names: Sequence[str]) -> DataFrame:
-    """One model row per series: regression and ARMA coefficients, sigma2, log-likelihood, AIC, status."""
-    keys = list(keys)
-    p, d, q = model.order
-    fields = [StructField(c, DoubleType()) for c in coef_names]
-    schema = StructType(
-        [
-            *_key_fields(df, keys),
-            StructField("n", LongType()),
-            *fields,
-            *[StructField(f"ar{i}", DoubleType()) for i in range(1, p + 1)],
-            *[StructField(f"ma{i}", DoubleType()) for i in range(1, q + 1)],
-            StructField("sigma2", DoubleType()),
-            StructField("loglik", DoubleType()),
-            StructField("aic", DoubleType()),
-            StructField("status", StringType()),
-        ]
-    )
-    names = schema.fieldNames()
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(ts)
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row.update({nm: None for nm in names if nm not in row})
-        row["n"] = len(pdf)
-        row["status"] = "failed"
-        fit = model.fit(pdf)
-        if fit is not None:
-            for c, b in zip(coef_names, fit.beta):
-                row[c] = float(b)
-            for i, a in enumerate(fit.phi, start=1):
-                row[f"ar{i}"] = float(a)
-            for i, m in enumerate(fit.theta, start=1):
-                row[f"ma{i}"] = float(m)
-            row.update(sigma2=fit.sigma2, loglik=fit.loglik, aic=-2 * fit.loglik + 2 * model.n_params(), status="ok")
-        return pd.DataFrame([row], columns=names)
-
-    ship_package(df.sparkSession)
-    return spread_by_key(df.select(*keys, ts, model.target, *model.xreg), keys).groupBy(*keys).applyInPandas(run, schema)
-
-
-def model_summaries(df: DataFrame, keys: Sequence[str], ts: str, model: RegressionArima, coef_names: Sequence[str]) -> DataFrame:
-    """Coefficient table per series: estimate, standard error, z, two-sided p, log-likelihood, AIC and BIC."""
-    keys = list(keys)
-    p, d, q = model.order
-    params = [*coef_names, *[f"ar{i}" for i in range(1, p + 1)], *[f"ma{i}" for i in range(1, q + 1)], "sigma2"]
-    schema = StructType(
-        [
-            *_key_fields(df, keys),
-            StructField("param", StringType()),
-            StructField("coef", DoubleType()),
-            StructField("std_err", DoubleType()),
-            StructField("z", DoubleType()),
-            StructField("p_value", DoubleType()),
-            StructField("loglik", DoubleType()),
-            StructField("aic", DoubleType()),
-            StructField("bic", DoubleType()),
-        ]
-    )
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        from tsfleet.functions.distributions import normal_sf
-
-        pdf = pdf.sort_values(ts)
-        fit = model.fit(pdf)
-        if fit is None:
-            return pd.DataFrame(columns=schema.fieldNames())
-        y = pdf[model.target].to_numpy(dtype=float)
-        X = pdf[model.xreg].to_numpy(dtype=float) if model.xreg else None
-        coef, se = coefficient_table(y, X, fit, d)
-        k = model.n_params()
-        aic = -2 * fit.loglik + 2 * k
-        bic = -2 * fit.loglik + k * math.log(len(y))
-        z = coef / se
-        pv = 2.0 * normal_sf(np.abs(z))
-        res = pd.DataFrame({"param": params, "coef": coef, "std_err": se, "z": z, "p_value": pv, "loglik": fit.loglik, "aic": aic, "bic": bic})
-        for key in reversed(keys):
-            res.insert(0, key, pdf[key].iloc[0])
-        return res
-
-    ship_package(df.sparkSession)
-    return spread_by_key(df.select(*keys, ts, model.target, *model.xreg), keys).groupBy(*keys).applyInPandas(run, schema)
-
-
-def in_sample_predictions(df: DataFrame, keys: Sequence[str], ts: str, model: RegressionArima) -> DataFrame:
-    """One-step-ahead predictions and residuals of each series' fitted model (first d rows NULL)."""
-    keys = list(keys)
-    schema = StructType([*_key_fields(df, keys), df.schema[ts], StructField(model.target, DoubleType()), StructField("fitted", DoubleType()), StructField("resid", DoubleType())])
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(ts)
-        fit = model.fit(pdf)
-        if fit is None:
-            return pd.DataFrame(columns=schema.fieldNames())
-        y = pdf[model.target].to_numpy(dtype=float)
-        X = pdf[model.xreg].to_numpy(dtype=float) if model.xreg else None
-        fitted = fitted_one_step(y, X, fit, model.order[1])
-        res = pdf[[*keys, ts]].copy()
-        res[model.target] = y
-        res["fitted"] = fitted
-        res["resid"] = y - fitted
-        return res
-
-    ship_package(df.sparkSession)
-    return spread_by_key(df.select(*keys, ts, model.target, *model.xreg), keys).groupBy(*keys).applyInPandas(run, schema)
-
-
-def future_forecasts(history: DataFrame, future: DataFrame, keys: Sequence[str], ts: str, model: RegressionArima, horizon: int, with_effects: bool = False) -> DataFrame:
-    """Fit on each series' history and forecast ``horizon`` steps with the future regressors.
-
-    History and future rows meet in a ``cogroup`` keyed by series, so the
-    future regressors never need a join against the whole history. Future
-    steps with a NULL regressor get NULL forecasts. ``with_effects`` adds the
-    regressors' coefficients as ``effects``.
-    """
-    keys = list(keys)
-    schema = StructType(
-        [*_key_fields(history, keys), StructField("ds", DateType()), StructField("horizon", IntegerType()), StructField("yhat_log", DoubleType()), StructField("sd", DoubleType())]
-    )
-
-    if with_effects:
-        schema = schema.add("effects", ArrayType(DoubleType()))
-
-    def run(hist: pd.DataFrame, fut: pd.DataFrame) -> pd.DataFrame:
-        if hist.empty:
-            return pd.DataFrame(columns=schema.fieldNames())
-        hist = hist.sort_values(ts)
-        fit = model.fit(hist)
-        if fit is None:
-            return pd.DataFrame(columns=schema.fieldNames())
-        last = pd.Timestamp(hist[ts].iloc[-1])
-        days = [(last + pd.Timedelta(days=h)).date() for h in range(1, horizon + 1)]
-        fut = fut.copy()
-        fut["ds"] = pd.to_datetime(fut["ds"]).dt.date
-        fut = fut.drop_duplicates("ds").set_index("ds")
-        xf = np.array([[fut.at[dd, c] if dd in fut.index else np.nan for c in model.xreg] for dd in days], dtype=float)
-        mean, sd = model.forecast(hist, fit, np.nan_to_num(xf), horizon)
-        bad = np.isnan(xf).any(axis=1)
-        mean = np.where(bad, np.nan, mean)
-        sd = np.where(bad, np.nan, sd)
-        res = pd.DataFrame({"ds": days, "horizon": np.arange(1, horizon + 1, dtype="int32"), "yhat_log": mean, "sd": sd})
-        for key in reversed(keys):
-            res.insert(0, key, hist[key].iloc[0])
-        if with_effects:
-            res["effects"] = [list(map(float, fit.beta))] * len(res)
-        return res
-
-    ship_package(history.sparkSession)
-    h = spread_by_key(history.select(*keys, ts, model.target, *model.xreg), keys).groupBy(*keys)
-    f = spread_by_key(future.select(*keys, "ds", *model.xreg), keys).groupBy(*keys)
-    return h.cogroup(f).applyInPandas(run, schema)
-
-
 def fold_forecasts(folds: DataFrame, keys: Sequence[str], ts: str, model_fn: Callable, extra_cols: Sequence[str], testsize: int, out_fields=()) -> DataFrame:
     """Fit on each fold's training rows and forecast its test rows.
 
@@ -326,90 +68,6 @@ def fold_forecasts(folds: DataFrame, keys: Sequence[str], ts: str, model_fn: Cal
     return spread_by_key(folds.select(*keys, "cutoff", ts, "split", "y", *extra_cols), [*keys, "cutoff"]).groupBy(*keys, "cutoff").applyInPandas(run, schema)
 
 
-def walk_forward_arima(
-    rows: DataFrame,
-    keys: Sequence[str],
-    ts: str,
-    target: str,
-    xreg: Sequence[str],
-    specs: Sequence[tuple[int, int, int]],
-    test_start_date,
-    step_size: int = 15,
-    testsize: int = 5,
-    z: float = Z_95,
-    min_n: int = 20,
-) -> DataFrame:
-    """Walk-forward forecasts of regression-ARIMA models for every fold and candidate order.
-
-    Folds are prefixes of one series, so each series is one group: its rows
-    and its fold ends (positions, from :func:`evaluate.fold_ends`) meet in a
-    ``cogroup``, and all (fold, order) fits share batched Kalman passes.
-    Returns one row per (series, cutoff, order, test row) with y, yhat and a
-    normal interval; a failed fit, or one of fewer than ``min_n`` training rows, gives NULL forecasts.
-    """
-    from tsfleet.models.arima import fit_many
-    from tsfleet.operators.evaluate import fold_ends
-
-    keys = list(keys)
-    xreg = list(xreg)
-    base, ends = fold_ends(rows.select(*keys, ts, target, *xreg), keys, ts, test_start_date, step_size, testsize)
-    schema = StructType(
-        [
-            *_key_fields(rows, keys),
-            StructField("cutoff", DateType()),
-            StructField("p", IntegerType()),
-            StructField("d", IntegerType()),
-            StructField("q", IntegerType()),
-            rows.schema[ts],
-            StructField("y", DoubleType()),
-            StructField("yhat", DoubleType()),
-            StructField("yhat_lower", DoubleType()),
-            StructField("yhat_upper", DoubleType()),
-        ]
-    )
-    names = schema.fieldNames()
-
-    def run(series: pd.DataFrame, folds: pd.DataFrame) -> pd.DataFrame:
-        if series.empty or folds.empty:
-            return pd.DataFrame(columns=names)
-        series = series.sort_values("__pos").reset_index(drop=True)
-        y = series[target].to_numpy(dtype=float)
-        X = series[xreg].to_numpy(dtype=float) if xreg else None
-        tasks, meta = [], []
-        for fr in folds.itertuples(index=False):
-            n_train = int(fr.end_pos) - testsize
-            for p, d, q in specs:
-                tasks.append((ArimaSpec(p=p, d=d, q=q), max(n_train, 0)))
-                meta.append((fr.cutoff, int(fr.end_pos), n_train, p, d, q))
-        fits = fit_many(y, X, tasks, max_iter=300)
-        out = []
-        for fit, (cutoff, end_pos, n_train, p, d, q) in zip(fits, meta):
-            lo = max(end_pos - testsize, 0)
-            test = series.iloc[lo:end_pos]
-            mean = sd = None
-            if fit.ok and n_train >= min_n:
-                try:
-                    xf = test[xreg].to_numpy(dtype=float) if xreg else None
-                    mean, sd = forecast(y[:n_train], X[:n_train] if X is not None else None, fit, d, xf, len(test))
-                except Exception:
-                    mean = sd = None
-            for j, tr in enumerate(test.itertuples(index=False)):
-                row = {k: getattr(tr, k) for k in keys}
-                m = None if mean is None else float(mean[j])
-                s = None if sd is None else float(sd[j])
-                row.update(cutoff=cutoff, p=p, d=d, q=q, y=float(getattr(tr, target)), yhat=m)
-                row[ts] = getattr(tr, ts)
-                row["yhat_lower"] = None if m is None else m - z * s
-                row["yhat_upper"] = None if m is None else m + z * s
-                out.append(row)
-        return pd.DataFrame(out, columns=names)
-
-    ship_package(rows.sparkSession)
-    g_rows = spread_by_key(base, keys).groupBy(*keys)
-    g_folds = spread_by_key(ends.select(*keys, "cutoff", "end_pos"), keys).groupBy(*keys)
-    return g_rows.cogroup(g_folds).applyInPandas(run, schema)
-
-
 def feature_importance(df: DataFrame, keys: Sequence[str], target: str, features: Sequence[str], n_estimators: int = 100, max_depth: int = 5, max_features: int = 10, seed: int = 0) -> DataFrame:
     """Random-forest impurity importance of ``features`` for ``target``, one forest per series.
 
@@ -646,28 +304,3 @@ def forecasts_on_dated_folds(rows: DataFrame, keys: Sequence[str], ts: str, actu
 
     ship_package(rows.sparkSession)
     return spread_by_key(rows, keys).groupBy(*keys).applyInPandas(run, schema)
-
-
-def seasonal_forecasts(df: DataFrame, keys: Sequence[str], ts: str, col: str, horizon: int, season: int = 4, min_n: int = 12) -> DataFrame:
-    """Mean and standard deviation of the next ``horizon`` values of the model of :func:`fit_seasonal_models`; none where the fit fails."""
-    keys = list(keys)
-    schema = StructType([*_key_fields(df, keys), df.schema[ts], StructField("horizon", IntegerType()), StructField("mean", DoubleType()), StructField("sd", DoubleType())])
-
-    def run(series: pd.DataFrame) -> pd.DataFrame:
-        series = series.sort_values(ts)
-        y = series[col].to_numpy(dtype=float)
-        none = pd.DataFrame(columns=schema.fieldNames())
-        if len(y) < min_n or np.ptp(y) == 0:
-            return none
-        try:
-            fit = fit_arima(y, ArimaSpec(p=1, d=1, q=1, sp=1, s=season))
-            mean, sd = forecast(y, None, fit, 1, None, horizon, season) if fit.ok else (None, None)
-        except Exception:
-            return none
-        if mean is None:
-            return none
-        first = series.iloc[[0] * horizon][keys].reset_index(drop=True)
-        return first.assign(**{ts: series[ts].iloc[-1]}, horizon=np.arange(1, horizon + 1, dtype="int32"), mean=mean, sd=sd)[schema.fieldNames()]
-
-    ship_package(df.sparkSession)
-    return spread_by_key(df.select(*keys, ts, col), keys).groupBy(*keys).applyInPandas(run, schema)

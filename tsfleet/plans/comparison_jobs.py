@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tsfleet.functions.power import yeo_johnson, yeo_johnson_inverse
-from tsfleet.operators import evaluate, forecasting, residual_tests, transform, varying
+from tsfleet.models.arima import fit_arima, forecast
+from tsfleet.operators import arima_fits, evaluate, forecasting, residual_tests, transform, varying
 from tsfleet.plans import inputs, model_jobs, trend_jobs
 from tsfleet.plans.jobs import TEST_START
 from tsfleet.session import run_folder
@@ -38,11 +39,11 @@ def _mean_of_week(train: pd.DataFrame, test: pd.DataFrame) -> np.ndarray:
 
 
 def _sarimax(train: pd.DataFrame, test: pd.DataFrame) -> np.ndarray:
-    model = model_jobs.sarimax_model()
-    fit = model.fit(train)
+    y, X = train[model_jobs.SARIMAX_TARGET].to_numpy(float), train[model_jobs.SARIMAX_XREG].to_numpy(float)
+    fit = fit_arima(y, model_jobs.SARIMAX_SPEC, X) if len(y) >= arima_fits.MIN_ROWS else None
     if fit is None:
         raise ValueError("the model can't be fitted to these rows")
-    mean, _ = model.forecast(train, fit, test[model.xreg].to_numpy(float), len(test))
+    mean, _ = forecast(y, X, fit, model_jobs.SARIMAX_SPEC, test[model_jobs.SARIMAX_XREG].to_numpy(float), len(test))
     return np.exp(mean) - test["log_pmcentro_offset"].to_numpy(float)
 
 
@@ -80,9 +81,11 @@ def weekly_power_forecast(spark: SparkSession, root: str, horizon: int = 100) ->
     folder = run_folder(spark, "power_forecast")
     weeks = transform.with_power_lambda(inputs.weekly_pm(spark, root).withColumnRenamed("PM_CENTRO", "y"), KEYS, "y")
     weeks = write_parquet(weeks.withColumn("value", yeo_johnson(F.col("y"), F.col("lambda"))), os.path.join(folder, "weeks"))
-    ahead = forecasting.seasonal_forecasts(weeks.where("value is not null"), KEYS, "week_end", "value", horizon)
+    known = weeks.where("value is not null")
+    fits = arima_fits.fit_series(known, KEYS, "week_end", "value", model_jobs.SEASONAL_SPEC, min_n=12)
+    ahead = arima_fits.future_forecasts(known, fits, KEYS, "week_end", "value", horizon)
     ahead = ahead.join(weeks.groupBy("area_code").agg(F.first("lambda").alias("lambda")), "area_code")
-    back = lambda steps: yeo_johnson_inverse(F.col("mean") + steps * forecasting.Z_95 * F.col("sd"), F.col("lambda"))
+    back = lambda steps: yeo_johnson_inverse(F.col("mean_ahead") + steps * forecasting.Z_95 * F.col("sd_ahead"), F.col("lambda"))
     future = ahead.select("area_code", F.date_add("week_end", F.col("horizon") * 7).alias("week_end"), "horizon", back(0).alias("yhat"), back(-1).alias("yhat_lower"), back(1).alias("yhat_upper"), "lambda")
     history = weeks.select("area_code", "week_end", F.lit(0).alias("horizon"), "y", "lambda")
     columns = ["area_code", "week_end", "horizon", "y", "yhat", "yhat_lower", "yhat_upper", "lambda"]
@@ -117,10 +120,11 @@ def weather_scenario_forecast(spark: SparkSession, root: str, factor: float = 0.
     its coefficient, so the scenario needs no second fit.
     """
     folder = run_folder(spark, "weather_scenario")
-    rows = write_parquet(model_jobs.sarimax_rows(spark, root), os.path.join(folder, "rows"))
+    rows, fits = model_jobs.fitted_sarimax(spark, root, folder)
     future = model_jobs.outlook_regressors(spark, root, rows)
     changed = model_jobs.outlook_regressors(spark, root, rows, factor).withColumnsRenamed({c: f"_{c}" for c in model_jobs.SARIMAX_XREG})
-    forecasts = forecasting.future_forecasts(rows, future, KEYS, "Date", model_jobs.sarimax_model(), horizon, with_effects=True)
+    forecasts = arima_fits.future_forecasts(rows, fits, KEYS, "Date", model_jobs.SARIMAX_TARGET, horizon, model_jobs.SARIMAX_XREG, future)
+    forecasts = forecasts.select("area_code", "ds", "horizon", F.col("mean_ahead").alias("yhat_log"), F.col("beta").alias("effects"))
     both = forecasts.join(future, ["area_code", "ds"], "left").join(changed, ["area_code", "ds"], "left")
     both = both.join(rows.groupBy("area_code").agg(F.first("log_pmcentro_offset").alias("_offset")), "area_code")
     change = sum((F.col("effects")[i] * (F.col(f"_{c}") - F.col(c)) for i, c in enumerate(model_jobs.SARIMAX_XREG)), F.lit(0.0))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tsfleet.functions.cleaning import safe_log
-from tsfleet.operators import evaluate, forecasting
+from tsfleet.models.arima import ArimaSpec
+from tsfleet.operators import arima_fits, evaluate, forecasting
 from tsfleet.operators.correlation import acf
 from tsfleet.plans import inputs
 from tsfleet.plans.jobs import TEST_START, latest_outlook
@@ -22,10 +23,8 @@ KEYS = ["area_code"]
 SARIMAX_TARGET = "log_pmcentro"
 SARIMAX_XREG = ["log_humidity", "COMMULATIVE_PRECIPITATION"]
 SARIMAX_COEFS = ["b_log_humidity", "b_commulative_precipitation"]
-
-
-def sarimax_model(order=(1, 1, 2), xreg=SARIMAX_XREG) -> forecasting.RegressionArima:
-    return forecasting.RegressionArima(SARIMAX_TARGET, xreg, order)
+SARIMAX_SPEC = ArimaSpec(1, 1, 2)
+SEASONAL_SPEC = ArimaSpec(1, 1, 1, sp=1, s=4)
 
 
 def sarimax_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -37,31 +36,54 @@ def sarimax_rows(spark: SparkSession, root: str) -> DataFrame:
     return mr.where(cond).select("area_code", "Date", SARIMAX_TARGET, *SARIMAX_XREG, "log_pmcentro_offset", "log_humidity_offset")
 
 
-def fit_arma(spark: SparkSession, root: str) -> DataFrame:
-    """ARMA(4,4) with mean per area on weekly PM_CENTRO; the model table is written."""
-    models = forecasting.fit_arma_models(inputs.weekly_pm(spark, root), KEYS, "week_end", "PM_CENTRO", 4, 4)
-    return write_parquet(models, os.path.join(run_folder(spark, "arma"), "models")).select(*models.columns)
+def fit_arma(spark: SparkSession, root: str, starts: int = 32) -> DataFrame:
+    """ARMA(4,4) with mean per area on weekly PM_CENTRO; the model table is written.
+
+    The likelihood of so many coefficients has many peaks, hence more starting points than elsewhere.
+    """
+    folder = run_folder(spark, "arma")
+    weeks = write_parquet(inputs.weekly_pm(spark, root), os.path.join(folder, "weeks"))
+    fits = arima_fits.fit_series(weeks, KEYS, "week_end", "PM_CENTRO", ArimaSpec(4, 0, 4, mean=True), starts=starts)
+    models = fits.select("area_code", "n", F.when(F.col("loglik").isNotNull(), F.col("mu")).alias("mu"), F.col("phi").alias("ar"), F.col("theta").alias("ma"), "sigma2", "loglik", "aic", "status")
+    return write_parquet(models, os.path.join(folder, "models")).select(*models.columns)
 
 
 def fit_sarima(spark: SparkSession, root: str) -> DataFrame:
     """Seasonal ARIMA (1,1,1)(1,0,0)_4 per area on weekly PM_CENTRO; the model table is written."""
-    models = forecasting.fit_seasonal_models(inputs.weekly_pm(spark, root), KEYS, "week_end", "PM_CENTRO", 4)
-    return write_parquet(models, os.path.join(run_folder(spark, "sarima"), "models")).select(*models.columns)
+    folder = run_folder(spark, "sarima")
+    weeks = write_parquet(inputs.weekly_pm(spark, root), os.path.join(folder, "weeks"))
+    fits = arima_fits.fit_series(weeks, KEYS, "week_end", "PM_CENTRO", SEASONAL_SPEC, min_n=12)
+    models = fits.select("area_code", "n", F.col("phi")[0].alias("ar1"), F.col("theta")[0].alias("ma1"), F.col("sphi")[0].alias("sar4"), "sigma2", "loglik", "aic", "status")
+    return write_parquet(models, os.path.join(folder, "models")).select(*models.columns)
+
+
+def fitted_sarimax(spark: SparkSession, root: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The regression-ARIMA model's rows, and its fit to each area; both written to ``folder``."""
+    rows = write_parquet(sarimax_rows(spark, root), os.path.join(folder, "rows"))
+    fits = arima_fits.fit_series(rows, KEYS, "Date", SARIMAX_TARGET, SARIMAX_SPEC, SARIMAX_XREG)
+    return rows, write_parquet(fits, os.path.join(folder, "fits"))
 
 
 def fit_sarimax(spark: SparkSession, root: str) -> DataFrame:
     """Regression on log humidity and cumulative precipitation with ARIMA(1,1,2) errors per area; written."""
-    models = forecasting.fit_regression_models(sarimax_rows(spark, root), KEYS, "Date", sarimax_model(), SARIMAX_COEFS)
-    return write_parquet(models, os.path.join(run_folder(spark, "sarimax"), "models")).select(*models.columns)
+    folder = run_folder(spark, "sarimax")
+    _, fits = fitted_sarimax(spark, root, folder)
+    effects = [F.col("beta")[i].alias(c) for i, c in enumerate(SARIMAX_COEFS)]
+    errors = [F.col("phi")[0].alias("ar1"), F.col("theta")[0].alias("ma1"), F.col("theta")[1].alias("ma2")]
+    models = fits.select("area_code", "n", *effects, *errors, "sigma2", "loglik", "aic", "status")
+    return write_parquet(models, os.path.join(folder, "models")).select(*models.columns)
 
 
 def fitted_residuals(spark: SparkSession, root: str) -> DataFrame:
-    res = forecasting.in_sample_predictions(sarimax_rows(spark, root), KEYS, "Date", sarimax_model())
-    return res.select("area_code", "Date", "log_pmcentro", "fitted", "resid")
+    """One-step-ahead predictions and residuals of each area's regression-ARIMA model."""
+    rows, fits = fitted_sarimax(spark, root, run_folder(spark, "sarimax_residuals"))
+    return arima_fits.in_sample_predictions(rows, fits, KEYS, "Date", SARIMAX_TARGET, SARIMAX_XREG)
 
 
 def model_summary(spark: SparkSession, root: str) -> DataFrame:
-    return forecasting.model_summaries(sarimax_rows(spark, root), KEYS, "Date", sarimax_model(), SARIMAX_COEFS)
+    """Coefficient table of each area's regression-ARIMA model."""
+    rows, fits = fitted_sarimax(spark, root, run_folder(spark, "sarimax_summary"))
+    return arima_fits.coefficient_tables(rows, fits, KEYS, "Date", SARIMAX_TARGET, SARIMAX_XREG, SARIMAX_COEFS)
 
 
 def outlook_regressors(spark: SparkSession, root: str, rows: DataFrame, factor: float = 1.0) -> DataFrame:
@@ -74,11 +96,12 @@ def outlook_regressors(spark: SparkSession, root: str, rows: DataFrame, factor:
 
 def forecast_sarimax(spark: SparkSession, root: str, horizon: int = 15) -> DataFrame:
     """15-day forecasts from the issued outlook with 95% intervals; forecasts and history+forecast written."""
-    rows = sarimax_rows(spark, root)
+    folder = run_folder(spark, "sarimax_forecast")
+    rows, fits = fitted_sarimax(spark, root, folder)
     offsets = rows.groupBy("area_code").agg(F.first("log_pmcentro_offset").alias("off_y"))
     future = outlook_regressors(spark, root, rows)
-    fc = forecasting.future_forecasts(rows, future, KEYS, "Date", sarimax_model(), horizon)
-    fc = fc.join(offsets, "area_code")
+    fc = arima_fits.future_forecasts(rows, fits, KEYS, "Date", SARIMAX_TARGET, horizon, SARIMAX_XREG, future)
+    fc = fc.withColumnsRenamed({"mean_ahead": "yhat_log", "sd_ahead": "sd"}).join(offsets, "area_code")
     lo = F.col("yhat_log") - forecasting.Z_95 * F.col("sd")
     hi = F.col("yhat_log") + forecasting.Z_95 * F.col("sd")
     out = fc.select(
@@ -90,7 +113,6 @@ def forecast_sarimax(spark: SparkSession, root: str, horizon: int = 15) -> DataF
         (F.exp(lo) - F.col("off_y")).alias("yhat_lower"),
         (F.exp(hi) - F.col("off_y")).alias("yhat_upper"),
     )
-    folder = run_folder(spark, "sarimax_forecast")
     written = write_parquet(out, os.path.join(folder, "forecasts"))
     history = rows.select("area_code", F.col("Date").alias("ds"), SARIMAX_TARGET)
     write_parquet(history.unionByName(written, allowMissingColumns=True), os.path.join(folder, "history_and_forecast"))
@@ -105,11 +127,11 @@ def _original_scale(fc: DataFrame, offsets: DataFrame) -> DataFrame:
 
 def sarimax_fold_forecasts(spark: SparkSession, root: str) -> DataFrame:
     """Forecasts of the regression-ARIMA model for every fold, with intervals, on the original scale; written."""
-    rows = sarimax_rows(spark, root)
+    folder = run_folder(spark, "sarimax_backtest")
+    rows = write_parquet(sarimax_rows(spark, root), os.path.join(folder, "rows"))
     offsets = rows.groupBy("area_code").agg(F.first("log_pmcentro_offset").alias("__off"))
-    fc = forecasting.walk_forward_arima(rows, KEYS, "Date", SARIMAX_TARGET, SARIMAX_XREG, [(1, 1, 2)], TEST_START, 15, 5)
+    fc = arima_fits.walk_forward(rows, KEYS, "Date", SARIMAX_TARGET, SARIMAX_XREG, [SARIMAX_SPEC], TEST_START, 15, 5)
     fc = _original_scale(fc.drop("p", "d", "q"), offsets).withColumn("model", F.lit("SARIMAX"))
-    folder = run_folder(spark, "sarimax_backtest")
     fc.write.mode("overwrite").partitionBy("model", "cutoff").parquet(os.path.join(folder, "fold_forecasts"))
     return spark.read.parquet(os.path.join(folder, "fold_forecasts"))
 
@@ -121,25 +143,16 @@ def backtest_sarimax(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Candidate error orders searched by order_search: p in 0..3, d in 0..2, q in 0..2.
-ORDER_GRID = [(p, d, q) for p in range(4) for d in range(3) for q in range(3)]
+ORDER_GRID = [ArimaSpec(p, d, q) for p in range(4) for d in range(3) for q in range(3)]
 
 
 def order_search(spark: SparkSession, root: str) -> DataFrame:
-    """Backtest every ARIMA(p,d,q) error order with log humidity as the only regressor; mean MAPE and the best order.
-
-    All (fold, order) fits of one area share batched likelihood passes in one
-    task, so rows are never replicated once per candidate.
-    """
-    rows = sarimax_rows(spark, root)
+    """Backtest every ARIMA(p,d,q) error order with log humidity as the only regressor; mean MAPE and the best order."""
+    folder = run_folder(spark, "order_search")
+    rows = write_parquet(sarimax_rows(spark, root), os.path.join(folder, "rows"))
     offsets = rows.groupBy("area_code").agg(F.first("log_pmcentro_offset").alias("__off"))
-    # One task per area and differencing order: the orders of a task share their differenced data.
-    parts = [
-        forecasting.walk_forward_arima(rows, KEYS, "Date", SARIMAX_TARGET, ["log_humidity"], [o for o in ORDER_GRID if o[1] == d], TEST_START, 15, 5)
-        for d in sorted({o[1] for o in ORDER_GRID})
-    ]
-    fc = parts[0]
-    for part in parts[1:]:
-        fc = fc.unionByName(part)
+    fc = arima_fits.walk_forward(rows, KEYS, "Date", SARIMAX_TARGET, ["log_humidity"], ORDER_GRID, TEST_START, 15, 5)
+    fc = write_parquet(fc, os.path.join(folder, "fold_forecasts"))
     fc = _original_scale(fc, offsets)
     per_fold = evaluate.backtest_metrics(
         fc.withColumn("__order", F.struct("p", "d", "q")), KEYS + ["__order"], "Date", "log_pmcentro", "SARIMAX", 5
