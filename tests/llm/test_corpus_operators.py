@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -187,6 +188,29 @@ def test_a_frequent_line_burdens_no_group(spark, monkeypatch):
     assert got[0] == texts[0] and not any(got[i] for i in range(1, 1200, 2)) and len(got[2]) == 80
 
 
+def test_whole_copies_go_as_one_passage(spark):
+    rows = [(5, PROSE), (3, PROSE), (9, PROSE), (9, "other words"), (4, "short"), (6, "short"), (7, PROSE), (None, PROSE)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    copies = repeats.whole_copies(docs.where("doc_id is not null").withColumn("text", F.col("text").cast("binary")), 50)
+    assert sorted(map(tuple, copies.collect())) == [(5, len(PROSE)), (7, len(PROSE))]
+    got = {r["doc_id"]: (bytes(r["kept"]).decode(), r["n_removed"], r["n_spans"]) for r in repeats.repeated_passages(docs).collect()}
+    gone, whole = ("", len(PROSE), 1), (PROSE, 0, 0)
+    assert got == {3: whole, 5: gone, 7: gone, 9: ("other words", 0, 0) if "other words" < PROSE else gone, 4: ("short", 0, 0), 6: ("short", 0, 0), None: whole}
+
+
+def test_phrases_take_little_room_in_a_shuffle():
+    rng = np.random.default_rng(3)
+    words = ["".join(map(chr, rng.integers(97, 123, rng.integers(3, 9)))) for _ in range(2000)]
+    pages = pd.DataFrame({"doc_id": range(300), "text": [" ".join(rng.choice(words, 300)).encode() for _ in range(300)]})
+    keys = [(repeats.phrases(t, 50)[0] >> np.uint64(32)).astype("<u4").view("<i4") for t in pages["text"]]
+    ask = repeats._ask_phrases(50, 4, np.zeros(0, np.uint64))
+    (plain,), (sent,) = ask(iter([pages.assign(keys=keys)])), repeats._with_pressed_numbers(ask)(iter([pages.assign(keys=keys)]))
+    numbers = {c: np.frombuffer(b"".join(plain[c]), "<i8") for c in ("slice", "docs", "start", "stop")}
+    assert all((repeats.unpressed_numbers(sent[c]) == numbers[c]).all() for c in ("slice", "docs", "start"))
+    assert (repeats.unpressed_numbers(sent["size"]) == numbers["stop"] - numbers["start"]).all()
+    assert sum(len(x) for c in ("slice", "docs", "start", "size") for x in sent[c]) < 5 * len(numbers["docs"])
+
+
 def test_fingerprints_merge_and_contain():
     words = [f"w{i}" for i in range(4000)]
     a, b = " ".join(words[:3000]), " ".join(words[1000:])

@@ -13,10 +13,11 @@ the strings of such phrases are dealt out one by one instead.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,29 @@ SAMPLE, MANY_PHRASES = 0.01, 50
 #: Phrases that are compared before they are dealt out. More leave less to deal, and need more memory.
 BATCH_PHRASES = 300_000
 _FACTOR = 0x9E3779B97F4A7C15
+#: Phrases overlap and most of them go through a shuffle, so they are pressed harder than Spark would.
+_CODEC = pa.Codec("zstd", compression_level=6)
+
+
+def pressed(data: bytes) -> bytes:
+    """``data`` compressed, after its length."""
+    return len(data).to_bytes(8, "little") + _CODEC.compress(data, asbytes=True)
+
+
+def unpressed(data: bytes) -> bytes:
+    return _CODEC.decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True)
+
+
+def pressed_numbers(values: np.ndarray) -> bytes:
+    """Whole numbers as differences of neighbours, equal bytes of each side by side: little is left of ids in order."""
+    steps = np.diff(np.asarray(values, "<i8"), prepend=np.int64(0))
+    return pressed(steps.view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def unpressed_numbers(parts: Iterable[bytes]) -> np.ndarray:
+    """The numbers of all ``parts`` in a row."""
+    steps = (np.frombuffer(unpressed(part), np.uint8).reshape(8, -1).T.copy().view("<i8")[:, 0] for part in parts)
+    return np.concatenate([np.zeros(0, np.int64), *map(np.cumsum, steps)])
 
 
 def _rolling(data: np.ndarray) -> np.ndarray:
@@ -97,7 +121,7 @@ def _ask_keys(length: int, groups: int):
                 group = (docs[part] if is_known else keys[part]) % (np.int64(groups) if is_known else np.uint64(groups))
                 order = np.lexsort((docs[part], group))
                 d, k, g = docs[part][order], (keys[part][order] >> np.uint64(32)).astype("<u4"), group[order]
-                rows += [(number, is_known, d[at].astype("<i8").tobytes(), k[at].tobytes()) for number, at in _grouped(g)]
+                rows += [(number, is_known, pressed_numbers(d[at]), k[at].tobytes()) for number, at in _grouped(g)]
             yield pd.DataFrame(rows, columns=["group", "known", "docs", "keys"])
 
     return ask
@@ -108,7 +132,7 @@ def _shared_keys(frame: pd.DataFrame) -> pd.DataFrame:
     out = []
     for known in (False, True):
         part = frame[frame["known"] == known]
-        docs, keys = np.frombuffer(b"".join(part["docs"]), "<i8"), np.frombuffer(b"".join(part["keys"]), "<u4")
+        docs, keys = unpressed_numbers(part["docs"]), np.frombuffer(b"".join(part["keys"]), "<u4")
         if not known:
             distinct = np.unique(np.stack([docs, keys.astype(np.int64)]), axis=1)
             docs, keys = distinct[0], distinct[1].astype("<u4")
@@ -169,7 +193,7 @@ def _ask_phrases(length: int, groups: int, crowded: np.ndarray):
         out = []
         for (group, known), entries in rows.items():
             *numbers, texts = zip(*entries, strict=True)
-            out.append((group, known, *(np.array(x, "<i8").tobytes() for x in numbers), zlib.compress(b"".join(texts), 1)))
+            out.append((group, known, *(np.array(x, "<i8").tobytes() for x in numbers), pressed(b"".join(texts))))
         return pd.DataFrame(out, columns=["group", "known", "slice", "docs", "start", "stop", "text"])
 
     def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -191,6 +215,18 @@ def _ask_phrases(length: int, groups: int, crowded: np.ndarray):
     return ask
 
 
+def _with_pressed_numbers(step: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The phrases that ``step`` deals out, with their numbers pressed and ``size`` in place of ``stop``."""
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in step(frames):
+            numbers = {c: [np.frombuffer(x, "<i8") for x in frame[c]] for c in ("slice", "docs", "start", "stop")}
+            numbers["size"] = [z - a for a, z in zip(numbers["start"], numbers.pop("stop"), strict=True)]
+            yield frame.drop(columns="stop").assign(**{c: list(map(pressed_numbers, x)) for c, x in numbers.items()})
+
+    return run
+
+
 def earliest(text: bytes, starts: np.ndarray, docs: np.ndarray, length: int) -> np.ndarray:
     """The smallest document that has the string of ``length`` bytes at each start, from the sorted order of all of them."""
     words = np.ndarray(len(text) - 7, ">u8", text, strides=(1,))
@@ -211,17 +247,18 @@ def _repeated(length: int):
     def spans(frame: pd.DataFrame) -> pd.DataFrame:
         """The strings that an earlier document has too, as runs of their starts."""
         known = frame[frame["known"]]
-        docs, start, stop = (np.frombuffer(b"".join(known[c]), "<i8") for c in ("docs", "start", "stop"))
-        out = [(docs, start, stop)]
+        docs, start, size = (unpressed_numbers(known[c]) for c in ("docs", "start", "size"))
+        out = [(docs, start, start + size)]
         asked = frame[~frame["known"]]
-        slices, docs, start, stop = (np.frombuffer(b"".join(asked[c]), "<i8") for c in ("slice", "docs", "start", "stop"))
-        text = np.frombuffer(b"".join(map(zlib.decompress, asked["text"])), np.uint8)
-        of_byte = np.repeat(slices.astype(np.uint8), stop - start + length - 1)
+        slices, docs, start, size = (unpressed_numbers(asked[c]) for c in ("slice", "docs", "start", "size"))
+        text = np.frombuffer(b"".join(map(unpressed, asked["text"])), np.uint8)
+        of_byte = np.repeat(slices.astype(np.uint8), size + length - 1)
         for s in np.unique(slices):
             pick = slices == s
-            out.append(_repeated_runs(text[of_byte == s].tobytes(), docs[pick], start[pick], stop[pick], length))
+            out.append(_repeated_runs(text[of_byte == s].tobytes(), docs[pick], start[pick], start[pick] + size[pick], length))
         docs, start, stop = map(np.concatenate, zip(*out, strict=True))
-        return pd.DataFrame({"doc_id": docs, "start": start, "stop": stop + length - 1})
+        # Both ends share a number, which takes a quarter of the room in a list.
+        return pd.DataFrame({"doc_id": docs, "span": (start << 32) | (stop + length - 1)})
 
     return spans
 
@@ -261,6 +298,18 @@ def _without(text: bytes, start: np.ndarray, stop: np.ndarray) -> tuple[bytes, i
     return left, len(text) - len(left), runs
 
 
+def whole_copies(docs: DataFrame, length: int) -> DataFrame:
+    """Documents (``doc_id``, ``size`` in bytes) whose text of ``length`` bytes or more is also that of a smaller id.
+
+    ``docs`` has texts as bytes. Ids that come with several texts are left out, on both sides.
+    """
+    texts = docs.where(F.octet_length("text") >= length).select("doc_id", F.octet_length("text").cast("long").alias("size"), F.unhex(F.sha2("text", 256)).alias("digest"))
+    mixed = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id")
+    texts = texts.join(mixed, "doc_id", "left_anti")
+    copies = texts.groupBy("digest", "size").agg(F.min("doc_id").alias("first"), F.collect_list("doc_id").alias("docs")).where(F.size("docs") > 1)
+    return copies.select("first", "size", F.explode("docs").alias("doc_id")).where("doc_id > first").select("doc_id", "size")
+
+
 def _cut_passages(docs: DataFrame, length: int) -> DataFrame:
     """``docs`` with ``_cut``: the columns that ``repeated_passages`` adds, and ``left``, the changed text, else null."""
     if length < 2 * WINDOW:
@@ -270,21 +319,26 @@ def _cut_passages(docs: DataFrame, length: int) -> DataFrame:
     groups = task_count(spark)
     data = F.coalesce("text", F.lit("")).cast("binary")
     named = docs.where("doc_id is not null")
-    asked = named.select("doc_id", data.alias("text")).mapInPandas(lean(_ask_keys(length, groups)), "group long, known boolean, docs binary, keys binary")
-    shared = asked.groupBy("group").applyInPandas(lean_group(_shared_keys), "doc_id long, key int").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
+    copies = whole_copies(named.select("doc_id", data.alias("text")), length)
 
-    # Both joins read one shuffle of the documents by id. Rows without an id take no part in
-    # it: the first join would leave them out and the second not, which takes two shuffles.
+    # All joins read one shuffle of the documents by id. Rows without an id take no part in
+    # it: the first join would leave them out and the last not, which takes two shuffles.
     each = one_row_each(named)
-    asked = each.join(shared, "doc_id").select("doc_id", data.alias("text"), "keys")
+    texts = each.select("doc_id", data.alias("text"))
+
+    # A copy of a whole text goes as one passage. What it shares is its first document's to tell.
+    asked = texts.join(copies, "doc_id", "left_anti").mapInPandas(lean(_ask_keys(length, groups)), "group long, known boolean, docs binary, keys binary")
+    shared = asked.groupBy("group").applyInPandas(lean_group(_shared_keys), "doc_id long, key int").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
+    asked = texts.join(shared, "doc_id")
     crowded = crowded_keys(named.select(data.alias("text")), length)
-    asked = asked.mapInPandas(lean(_ask_phrases(length, groups, crowded)), "group long, known boolean, slice binary, docs binary, start binary, stop binary, text binary")
-    spans = asked.groupBy("group").applyInPandas(lean_group(_repeated(length)), "doc_id long, start long, stop long")
-    spans = spans.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("start", "stop")).alias("_spans"))
+    asked = asked.mapInPandas(lean(_with_pressed_numbers(_ask_phrases(length, groups, crowded))), "group long, known boolean, slice binary, docs binary, start binary, size binary, text binary")
+    spans = asked.groupBy("group").applyInPandas(lean_group(_repeated(length)), "doc_id long, span long")
+    spans = spans.unionByName(copies.withColumnRenamed("size", "span"))
+    spans = spans.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list("span").alias("_spans"))
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long, left string")
-    def cut(texts: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.DataFrame:
-        rows = [(t, 0, 0) if a is None else _without(t, a, z) for t, a, z in zip(texts, starts, stops, strict=True)]
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        rows = [(t, 0, 0) if s is None else _without(t, s >> 32, s & 0xFFFFFFFF) for t, s in zip(texts, spans, strict=True)]
         found = pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
         return found.assign(left=[kept.decode("utf-8", "ignore") if n else None for kept, n, _ in rows])
 
@@ -293,7 +347,7 @@ def _cut_passages(docs: DataFrame, length: int) -> DataFrame:
 
     found = each.join(spans, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
     found = found.unionByName(docs.where("doc_id is null").withColumn("_spans", F.lit(None).cast(found.schema["_spans"].dataType)))
-    return found.withColumn("_cut", cut(data, F.col("_spans.start"), F.col("_spans.stop"))).drop("_spans")
+    return found.withColumn("_cut", cut(data, F.col("_spans"))).drop("_spans")
 
 
 def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
