@@ -5,6 +5,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from helpers import assert_frames_match, duck
@@ -74,3 +75,15 @@ def test_holiday_effects_cover_every_date_and_name(spark, sf01):
     assert got.where("effect != 0").select("area_code", "ds").distinct().count() > 0
     past = got.where("effect != 0 and ds <= '2015-12-31'").select("area_code", "ds", "holiday_name")
     assert past.exceptAll(hits).count() == 0
+
+
+def test_holiday_columns_need_no_regrouping(spark, sf001, monkeypatch, tmp_path):
+    # A pivot would hold every date of a task with all its holidays in memory.
+    monkeypatch.setattr(GroupedData, "pivot", None)
+    monkeypatch.setattr(history_jobs, "run_folder", lambda *_: str(tmp_path))
+    got = history_jobs.forecast_components_by_holiday(spark, sf001)
+    wide = spark.read.option("header", True).csv(str(tmp_path / "forecast"))
+    each = {(r["area_code"], str(r["ds"]), r["holiday_name"]): r["effect"] for r in got.collect()}
+    rows = [r.asDict() for r in wide.collect()]
+    found = {(r["area_code"], r["ds"], c[: -len("_effect")]): float(v) for r in rows for c, v in r.items() if c.endswith("_effect") and v is not None}
+    assert found == each and len(rows) == got.select("area_code", "ds").distinct().count() > 0

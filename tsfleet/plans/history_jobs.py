@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tsfleet.operators import calendar_ops, forecasting, frames
@@ -99,18 +99,24 @@ def forecast_components_by_holiday(spark: SparkSession, root: str, periods: int
     """
     folder = run_folder(spark, "holiday_effects")
     models = write_parquet(forecasting.fit_trend_seasonal_models(trend_jobs.trend_rows(spark, root), KEYS, "Date", trend_jobs.TARGET), os.path.join(folder, "models"))
-    models = models.where("status = 'ok'")
-    fitted = models.select("area_code", F.explode(F.map_from_arrays("holiday_names", "holiday_effects")).alias("holiday_name", "_fitted"))
-    holidays = trend_jobs.area_holidays(spark, root)
-    named = holidays.select("area_code", "holiday_name").distinct().join(models.select("area_code"), "area_code", "left_semi")
-    named = named.join(fitted, ["area_code", "holiday_name"], "left")
+    fitted = models.where("status = 'ok'").select("area_code", F.map_from_arrays("holiday_names", "holiday_effects").alias("_fitted"))
+    dates = trend_jobs.calendar_dates(spark, root)
+    named = dates.groupBy("calendar_code").agg(F.array_sort(F.collect_set("holiday_name")).alias("_names"))
+    areas = fitted.join(trend_jobs.area_calendars(spark, root), "area_code").join(F.broadcast(named), "calendar_code")
     days = calendar_ops.future_frame(inputs.daily_readings(spark, root, []), KEYS, "date", periods).select("area_code", "ds")
-    hits = holidays.select("area_code", F.col("date").alias("ds"), "holiday_name", F.lit(True).alias("_hit"))
-    effect = F.when(F.col("_hit"), F.coalesce("_fitted", F.lit(0.0))).otherwise(0.0)
-    effects = days.join(named, "area_code").join(hits, ["area_code", "ds", "holiday_name"], "left").select("area_code", "ds", "holiday_name", effect.alias("effect"))
+    hits = dates.select("calendar_code", F.col("date").alias("ds"), F.col("holiday_name").alias("_hit"))
+    days = days.join(areas, "area_code").join(F.broadcast(hits), ["calendar_code", "ds"], "left")
+    # At most one holiday falls on a date, so a row per date says all; the others follow from it without a shuffle.
+    on_day = F.when(F.col("_hit").isNotNull(), F.coalesce(F.col("_fitted")[F.col("_hit")], F.lit(0.0)))
+    days = write_parquet(days.select("area_code", "ds", "_names", "_hit", on_day.alias("_effect")), os.path.join(folder, "days"))
+
+    def effect(name: Column) -> Column:
+        return F.when(F.col("_hit") == name, F.col("_effect")).otherwise(0.0)
+
+    effects = days.select("*", F.explode("_names").alias("holiday_name")).select("area_code", "ds", "holiday_name", effect(F.col("holiday_name")).alias("effect"))
     effects = write_parquet(effects.withColumns({"effect_lower": F.col("effect"), "effect_upper": F.col("effect")}), os.path.join(folder, "effects"))
     # Calendars are a fixed table of a few hundred rows.
     names = sorted(r[0] for r in inputs.raw(spark, root, "holidays").select("holiday_name").distinct().collect() if r[0] is not None)
-    wide = effects.groupBy("area_code", "ds").pivot("holiday_name", names).agg(*[F.first(c).alias(c) for c in ("effect", "effect_lower", "effect_upper")])
-    write_csv(wide, os.path.join(folder, "forecast"))
+    wide = [F.when(F.array_contains("_names", n), effect(F.lit(n))).alias(f"{n}_{c}") for n in names for c in ("effect", "effect_lower", "effect_upper")]
+    write_csv(days.select("area_code", "ds", *wide), os.path.join(folder, "forecast"))
     return effects

@@ -19,13 +19,22 @@ TARGET = "log_pmcentro"
 TREND_REGRESSORS = ["HUMIDITY", "TEMPERATURE", "WIND_SPEED", "COMMULATIVE_PRECIPITATION"]
 
 
-def area_holidays(spark: SparkSession, root: str) -> DataFrame:
-    """(area_code, date, holiday_name) for every holiday of each area's calendar (small, fixed-size tables)."""
+def area_calendars(spark: SparkSession, root: str) -> DataFrame:
+    """(area_code, calendar_code) of every area."""
     areas = inputs.raw(spark, root, "areas").select("area_code", "network_code")
     nets = inputs.raw(spark, root, "networks").select("network_code", "calendar_code")
+    return areas.join(F.broadcast(nets), "network_code").select("area_code", "calendar_code")
+
+
+def calendar_dates(spark: SparkSession, root: str) -> DataFrame:
+    """(calendar_code, date, holiday_name) of every holiday, a small table of fixed size."""
     hol = inputs.raw(spark, root, "holidays").select("calendar_code", F.col("holiday_date").alias("date"), "holiday_name")
-    hol = hol.dropDuplicates(["calendar_code", "date"])
-    return areas.join(F.broadcast(nets), "network_code").join(F.broadcast(hol), "calendar_code").select("area_code", "date", "holiday_name")
+    return hol.dropDuplicates(["calendar_code", "date"])
+
+
+def area_holidays(spark: SparkSession, root: str) -> DataFrame:
+    """(area_code, date, holiday_name) for every holiday of each area's calendar."""
+    return area_calendars(spark, root).join(F.broadcast(calendar_dates(spark, root)), "calendar_code").select("area_code", "date", "holiday_name")
 
 
 def _with_holidays(df: DataFrame, hol: DataFrame, date_col: str) -> DataFrame:
