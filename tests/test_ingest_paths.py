@@ -38,6 +38,7 @@ def test_watermark_rollup_matches_brute_force(spark, sf001):
     state = tempfile.mkdtemp(prefix="wm-test-")
     src = hourly.hourly_stream(spark, os.path.join(sf001, "air_hourly.parquet"))
     got = hourly.run_daily_rollup_stream(spark, src, state).toPandas()
+    assert set(upsert.current_table(spark, state).columns) == {"area_code", "ts", "row_no", "PM_CENTRO", "received_at", "ym"}
     from tsfleet.operators.ingest import valid_hourly
 
     v = valid_hourly(inputs.raw(spark, sf001, "air_hourly")).dropDuplicates(["row_no"]).toPandas()

@@ -80,7 +80,8 @@ def run_daily_rollup_stream(spark: SparkSession, source: DataFrame, state: str)
             return
         batch = upsert.new_batch(spark, state)
         prev = upsert.high_water_mark(spark, state)
-        valid = valid_hourly(batch_df).dropDuplicates(["row_no"]).cache()
+        # The rollup needs one measure, and all of these columns are shuffled, sorted and kept.
+        valid = valid_hourly(batch_df, ["PM_CENTRO"]).drop("network_code", "SEASON").dropDuplicates(["row_no"]).cache()
         flagged = late_flags(valid, prev).cache()
         dropped = flagged.where("late").select("row_no", "area_code", F.to_date("ts").alias("date"))
         dropped.write.parquet(os.path.join(state, "dropped", f"batch={batch}"))
