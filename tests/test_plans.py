@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tsfleet.plans import jobs
+from tsfleet.plans import inputs, jobs
 
 PYTHON_NODES = re.compile(r"ArrowEvalPython|BatchEvalPython|FlatMapGroupsInPandas|MapInPandas|FlatMapCoGroupsInPandas")
 
@@ -38,6 +38,13 @@ def test_relational_jobs_have_no_python_stage(spark, sf001, name):
     assert not PYTHON_NODES.search(_plan(df))
 
 
+def test_tasks_of_whole_areas_follow_the_feed(spark, sf001, monkeypatch):
+    monkeypatch.setattr(inputs, "ROWS_PER_TASK", 100)
+    tasks = inputs.raw(spark, sf001, "air_hourly").count() // 100 + 1
+    shuffles = re.findall(r"hashpartitioning\(([^)]*), (\d+)\)", _plan(jobs.interpolate_gaps(spark, sf001)))
+    assert [(re.sub(r"#\d+", "", key), int(n)) for key, n in shuffles] == [("area_code", tasks)]
+
+
 @pytest.mark.parametrize(
     "name, absent",
     [
