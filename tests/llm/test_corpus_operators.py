@@ -1,6 +1,7 @@
 """Corpus operators on small tables with null, empty, long and repeated rows."""
 
 import os
+import re
 
 import numpy as np
 import pandas as pd
@@ -188,6 +189,15 @@ def test_a_frequent_line_burdens_no_group(spark, monkeypatch):
     assert got[0] == texts[0] and not any(got[i] for i in range(1, 1200, 2)) and len(got[2]) == 80
 
 
+def test_texts_with_other_columns_are_shuffled_once(spark, tmp_path):
+    path = str(tmp_path / "docs")
+    spark.createDataFrame([(i, f"{PROSE} {i}", "en") for i in range(4)], "doc_id long, text string, lang string").write.parquet(path)
+    found = repeats.without_repeats(spark.read.parquet(path))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"ReusedExchange \[doc_id#\d+L?, text#\d+, lang#\d+\]", plan)) == 2
+
+
 def test_whole_copies_go_as_one_passage(spark):
     rows = [(5, PROSE), (3, PROSE), (9, PROSE), (9, "other words"), (4, "short"), (6, "short"), (7, PROSE), (None, PROSE)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -322,9 +322,11 @@ def _cut_passages(docs: DataFrame, length: int) -> DataFrame:
     copies = whole_copies(named.select("doc_id", data.alias("text")), length)
 
     # All joins read one shuffle of the documents by id. Rows without an id take no part in
-    # it: the first join would leave them out and the last not, which takes two shuffles.
+    # it: the first join would leave them out and the last not, which takes two shuffles. So
+    # would texts without the other columns, hence their hash, which nothing else needs.
     each = one_row_each(named)
-    texts = each.select("doc_id", data.alias("text"))
+    others = [F.col(f"`{f.name}`") for f in named.schema if f.name not in ("doc_id", "text") and "map<" not in f.dataType.simpleString()]
+    texts = each.select("doc_id", data.alias("text"), F.hash(*others, F.lit(0)).alias("others"))
 
     # A copy of a whole text goes as one passage. What it shares is its first document's to tell.
     asked = texts.join(copies, "doc_id", "left_anti").mapInPandas(lean(_ask_keys(length, groups)), "group long, known boolean, docs binary, keys binary")
