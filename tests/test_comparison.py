@@ -133,3 +133,14 @@ def test_likelihood_equals_that_of_the_whole_covariance():
         cov = cov + np.outer(x[:, k], x[:, k]) * (100 + q[k] * np.minimum.outer(np.arange(n), np.arange(n)))
     dense = -0.5 * (n * np.log(2 * np.pi) + np.linalg.slogdet(cov)[1] + y @ np.linalg.solve(cov, y))
     assert log_likelihood(y, x, np.array([[ar, *ma, s2, *q]]))[0] == pytest.approx(dense)
+
+
+def test_searches_for_drift_share_their_passes_over_the_rows(monkeypatch):
+    from tsfleet.operators import varying
+
+    rng, widths, likelihood = np.random.default_rng(11), [], varying.log_likelihood
+    monkeypatch.setattr(varying, "log_likelihood", lambda y, x, params: widths.append(len(params)) or likelihood(y, x, params))
+    x = rng.normal(3, 1, (60, 2))
+    params, value = varying.fitted(x @ [0.5, -0.2] + np.cumsum(rng.normal(0, 0.2, 60)), x)
+    assert np.isfinite(value) and len(params) == 6
+    assert widths[0] == len(varying.STARTS) and np.mean(widths) > 12

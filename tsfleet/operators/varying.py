@@ -1,19 +1,21 @@
 """Regression with coefficients that drift over time, one fit per series.
 
-Spark tries several starting points for every series, each as a row of its own,
-and keeps the one that ends at the highest likelihood. The likelihood is that of
-a Kalman filter whose state holds the coefficients and the ARIMA(1,1,2) error.
+Every series is a row, searched from several starting points; the highest
+likelihood that a search ends at counts. The likelihood is that of a Kalman filter
+whose state holds the coefficients and the ARIMA(1,1,2) error. One pass over the
+rows of a series serves all parameters that its searches ask for.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Generator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tsfleet.models.arima import run_together
 from tsfleet.session import ship_package, spread_by_key
 
 #: Variance of each coefficient and of the error before the first row.
@@ -65,20 +67,20 @@ def log_likelihood(y: np.ndarray, x: np.ndarray, params: np.ndarray, keep: list
     return -total / 2
 
 
-def highest(f: Callable[[np.ndarray], np.ndarray], start: np.ndarray, tolerance: float = 1e-7) -> tuple[np.ndarray, float]:
-    """A local maximum of ``f``, which takes many points at once, by quasi-Newton steps until they gain nothing."""
+def highest(start: np.ndarray, tolerance: float = 1e-7) -> Generator[np.ndarray, np.ndarray, tuple[np.ndarray, float]]:
+    """A local maximum near ``start`` by quasi-Newton steps until they gain nothing; yields points and is sent their values."""
     size, h = len(start), 1e-4
     at, inverse, lengths = start, np.eye(len(start)), 2.0 ** -np.arange(0, 24, 2)
 
-    def slope(x: np.ndarray) -> np.ndarray:
-        around = f(np.concatenate([x + h * np.eye(size), x - h * np.eye(size)]))
+    def slope(x: np.ndarray):
+        around = yield np.concatenate([x + h * np.eye(size), x - h * np.eye(size)])
         return (around[:size] - around[size:]) / (2 * h)
 
-    value, gradient, fresh = f(at[None])[0], slope(at), True
+    value, gradient, fresh = (yield at[None])[0], (yield from slope(at)), True
     while True:
         way = inverse @ gradient
         way *= min(1.0, 2.0 / max(np.abs(way).max(), 1e-300))
-        tried = f(at + lengths[:, None] * way)
+        tried = yield at + lengths[:, None] * way
         best = int(np.nanargmax(tried))
         gain = tried[best] - value
         if not gain > tolerance:
@@ -88,7 +90,7 @@ def highest(f: Callable[[np.ndarray], np.ndarray], start: np.ndarray, tolerance:
             continue
         moved = lengths[best] * way
         at, value, before = at + moved, tried[best], gradient
-        gradient = slope(at)
+        gradient = yield from slope(at)
         bend = before - gradient
         if (curve := moved @ bend) > 1e-12:
             left = np.eye(size) - np.outer(moved, bend) / curve
@@ -96,21 +98,34 @@ def highest(f: Callable[[np.ndarray], np.ndarray], start: np.ndarray, tolerance:
         fresh = False
 
 
-def _fitted(y: np.ndarray, x: np.ndarray, start: Sequence[float]) -> tuple[np.ndarray, float]:
-    """Parameters and log-likelihood that a search from ``start`` ends at."""
+def _search(y: np.ndarray, x: np.ndarray, start: Sequence[float]):
+    """Where a search from ``start`` ends and its log-likelihood; None if it breaks off."""
+    first = np.array([*np.arctanh(start[:3]), np.log(max(np.diff(y).var(), 1e-12)), *[start[3]] * x.shape[1]])
+    try:
+        free, value = yield from highest(first)
+    except ValueError:  # no step has a likelihood
+        return None
+    # A coefficient whose drift gains nothing stands still.
+    for k in range(4, len(free)):
+        still = np.where(np.arange(len(free)) == k, 0.0, free)
+        if (without := (yield still[None])[0]) >= value - 1e-6:
+            free, value = still, float(without)
+    return free, value
+
+
+def fitted(y: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, float] | None:
+    """Parameters and log-likelihood of the best fit over all ``STARTS``; None if there is none."""
     scale = 0.05 * y.std() / np.maximum(np.sqrt((x * x).mean(axis=0)), 1e-12)
 
     def params(free: np.ndarray) -> np.ndarray:
         ar, r1, r2 = np.tanh(free[:, :3]).T
         return np.column_stack([ar, -r1 * (1 - r2), -r2, np.exp(np.clip(free[:, 3], -60, 60)), (free[:, 4:] * scale) ** 2])
 
-    first = np.array([*np.arctanh(start[:3]), np.log(max(np.diff(y).var(), 1e-12)), *[start[3]] * x.shape[1]])
-    free, value = highest(lambda z: log_likelihood(y, x, params(z)), first)
-    # A coefficient whose drift gains nothing stands still.
-    for k in range(4, len(free)):
-        still = np.where(np.arange(len(free)) == k, 0.0, free)
-        if (without := log_likelihood(y, x, params(still[None]))[0]) >= value - 1e-6:
-            free, value = still, float(without)
+    ends = run_together([_search(y, x, start) for start in STARTS], lambda free: log_likelihood(y, x, params(free)))
+    ends = [end for end in ends if end is not None and np.isfinite(end[1])]
+    if not ends:
+        return None
+    free, value = max(ends, key=lambda end: end[1])
     return params(free[None])[0], value
 
 
@@ -142,14 +157,14 @@ def drifting_coefficients(df: DataFrame, keys: Sequence[str], ts: str, target: s
     series = df.groupBy(*keys).agg(ordered.alias("rows")).where(F.size("rows") >= min_n)
 
     @F.pandas_udf("params array<double>, loglik double")
-    def fit(ys: pd.Series, xs: pd.Series, starts: pd.Series) -> pd.DataFrame:
+    def fit(ys: pd.Series, xs: pd.Series) -> pd.DataFrame:
         found = []
-        for y, x, start in zip(ys, xs, starts, strict=True):
+        for y, x in zip(ys, xs, strict=True):
             try:
-                params, value = _fitted(np.asarray(y), np.stack(x), start)
-                found.append((params.tolist(), value) if np.isfinite(value) else (None, None))
+                best = fitted(np.asarray(y), np.stack(x))
             except (np.linalg.LinAlgError, ValueError, FloatingPointError):
-                found.append((None, None))
+                best = None
+            found.append((None, None) if best is None else (best[0].tolist(), best[1]))
         return pd.DataFrame(found, columns=["params", "loglik"])
 
     @F.pandas_udf("array<struct<coef: array<double>, std_err: array<double>>>")
@@ -162,10 +177,8 @@ def drifting_coefficients(df: DataFrame, keys: Sequence[str], ts: str, target: s
 
     # Otherwise each use of a result would work it out again.
     fit, paths = fit.asNondeterministic(), paths.asNondeterministic()
-    starts = series.withColumn("start", F.explode(F.array(*[F.array(*map(F.lit, s)) for s in STARTS])))
-    tried = spread_by_key(starts, [*keys, "start"]).withColumn("fit", fit("rows.y", "rows.x", "start"))
-    best = tried.where("fit.loglik is not null").groupBy(*keys).agg(F.max_by("fit", "fit.loglik").alias("fit"))
-    known = series.join(best, keys).withColumn("path", paths("rows.y", "rows.x", "fit.params"))
+    known = spread_by_key(series, keys).withColumn("fit", fit("rows.y", "rows.x")).where("fit.loglik is not null")
+    known = known.withColumn("path", paths("rows.y", "rows.x", "fit.params"))
     rows = known.select(*keys, "fit", F.explode(F.arrays_zip(F.col("rows.t").alias("t"), F.col("path").alias("path"))).alias("r"))
     each = F.explode(F.array(*[F.struct(F.lit(c).alias("regressor"), F.col("r.path.coef")[i].alias("coef"), F.col("r.path.std_err")[i].alias("std_err"), F.sqrt(F.col("fit.params")[4 + i]).alias("drift_sd")) for i, c in enumerate(regressors)]))
     return rows.select(*keys, F.col("r.t").alias(ts), F.col("fit.loglik").alias("loglik"), each.alias("e")).select(*keys, ts, "e.*", "loglik")
