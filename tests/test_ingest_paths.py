@@ -6,8 +6,9 @@ import tempfile
 import pandas as pd
 from pyspark.sql import functions as F
 
-from tsfleet.operators.ingest import CLEAN_HOURLY_COLUMNS
+from tsfleet.operators.ingest import CLEAN_HOURLY_COLUMNS, clean_hourly
 from tsfleet.plans import inputs, jobs
+from tsfleet.sources.schemas import AIR_HOURLY
 from tsfleet.streaming import hourly, upsert
 
 
@@ -101,3 +102,26 @@ def test_streams_read_tables_of_several_files_and_resume(spark, sf001):
         pd.testing.assert_frame_equal(once.sort_values(keys, ignore_index=True), again.sort_values(keys, ignore_index=True))
     assert len(upsert.applied_batches(spark, state)) == 1
     assert _rows(jobs.stream_hourly_ingest(spark, folder)) == _rows(inputs.clean_hourly_rows(spark, sf001))
+
+
+def test_upsert_reads_the_feed_equally_often_for_few_and_many_batches(spark):
+    hour = F.timestamp_seconds(F.lit(1577836800) + F.col("id") * 6 * 3600).cast("timestamp_ntz")
+    parts = {"YEAR": F.year(hour), "MONTH": F.month(hour), "DAY": F.dayofmonth(hour), "HOUR": F.when(F.col("id") % 50 == 7, 24).otherwise(F.hour(hour))}
+    made = {"row_no": F.col("id"), "area_code": F.lit("A"), "network_code": F.lit("N"), "PM_CENTRO": F.col("id") / 2, "received_at": hour + F.expr("INTERVAL 20 MINUTES"), **parts}
+    feed = spark.range(240).select(*[made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in AIR_HOURLY])
+    reads = []
+    for batch_days, batches in ((30, 2), (10, 6)):
+        read = spark.sparkContext.accumulator(0)
+
+        def count(frames, read=read):
+            for frame in frames:
+                read.add(len(frame))
+                yield frame
+
+        state = tempfile.mkdtemp(prefix="upsert-reads-")
+        got = upsert.upsert_in_batches(spark, feed.mapInPandas(count, feed.schema), state, batch_days=batch_days)
+        assert _rows(got) == _rows(clean_hourly(feed))
+        assert upsert.quarantine_table(spark, state).count() == 5
+        assert len(upsert.applied_batches(spark, state)) == batches
+        reads.append(read.value)
+    assert reads[0] == reads[1] > 0
